@@ -1,0 +1,68 @@
+"""A table updated in place as a sequence of immutable parquet versions.
+
+Plain parquet folders cannot be updated in place. A ``VersionedTable`` keeps
+each state of the table in its own folder and records commits in a small
+log; readers take the newest committed version, so a writer that dies half
+way never exposes a partial table, and a retried write simply commits again.
+Only Spark's reader and writer are used, so it works on any shared file
+system. (Where a table format such as Delta Lake is available, its MERGE
+plays the same role.)
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LOG_SCHEMA = "version long, folder string, note string, committed_at timestamp"
+
+
+class VersionedTable:
+    """Versions live in ``<path>/data/<version>-<token>``; commits in ``<path>/_log``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _log_path(self) -> str:
+        return os.path.join(self.path, "_log")
+
+    def _commits(self) -> list:
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path())
+            return log.orderBy(F.col("version").desc()).limit(1).collect()
+        except Exception as exc:  # no commit written yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
+    def latest_version(self) -> int:
+        rows = self._commits()
+        return int(rows[0]["version"]) if rows else 0
+
+    def exists(self) -> bool:
+        return self.latest_version() > 0
+
+    def read(self) -> DataFrame:
+        """The newest committed state."""
+        rows = self._commits()
+        if not rows:
+            raise FileNotFoundError(f"no committed version in {self.path}")
+        return self.spark.read.parquet(rows[0]["folder"])
+
+    def commit(self, df: DataFrame, note: str = "") -> int:
+        """Write ``df`` as the next version and record the commit."""
+        version = self.latest_version() + 1
+        folder = os.path.join(self.path, "data", f"{version:08d}-{uuid.uuid4().hex[:8]}")
+        df.write.mode("errorifexists").parquet(folder)
+        entry = self.spark.createDataFrame(
+            [(version, folder, note, None)], _LOG_SCHEMA
+        ).withColumn("committed_at", F.current_timestamp())
+        entry.coalesce(1).write.mode("errorifexists").json(
+            os.path.join(self._log_path(), f"{version:08d}-{int(time.time() * 1000)}")
+        )
+        return version
