@@ -83,11 +83,18 @@ def provider_patient_pairs(claims: DataFrame) -> DataFrame:
     )
 
 
-def claim_rollup(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
-    """Counts, sums, means and the patient count per provider."""
-    pairs = provider_patient_pairs(claims).join(
-        patient_totals(beneficiaries), on="BeneID", how="left"
-    )
+def merge_pair_measures(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two pair-measure tables (all measures are sums, except a max)."""
+    both = a.unionByName(b)
+    sums = [c for c in a.columns if c not in ("Provider", "BeneID", "amount_max")]
+    return both.groupBy("Provider", "BeneID").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("amount_max").alias("amount_max")
+    ).select(*a.columns)
+
+
+def claim_rollup(pairs: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """Counts, sums, means and the patient count per provider, from pair measures."""
+    pairs = pairs.join(patient_totals(beneficiaries), on="BeneID", how="left")
     fan = F.coalesce(F.col("bene_rows"), F.lit(1))
 
     def fanned(c: str):
@@ -125,25 +132,32 @@ def physician_long(claims: DataFrame) -> DataFrame:
     )
 
 
-def physician_counts(claims: DataFrame) -> DataFrame:
+def _role_bit():
+    bit = F.when(F.col("role") == "attending", F.lit(ROLE_BITS["attending"]))
+    bit = bit.when(F.col("role") == "operating", F.lit(ROLE_BITS["operating"]))
+    return bit.otherwise(F.lit(ROLE_BITS["other"]))
+
+
+def physician_roles(claims: DataFrame) -> DataFrame:
+    """(Provider, physician, roles): a bit mask of the roles each physician held."""
+    return physician_long(claims).groupBy("Provider", "physician").agg(F.bit_or(_role_bit()).alias("roles"))
+
+
+def merge_physician_roles(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy("Provider", "physician").agg(F.bit_or("roles").alias("roles"))
+
+
+def physician_counts(roles: DataFrame) -> DataFrame:
     """Distinct physicians per provider in each role and over all roles.
 
     Physician IDs compare exactly (no trimming); one ID in two roles counts
     once in ``all_roles``.
     """
-    bit = F.when(F.col("role") == "attending", F.lit(ROLE_BITS["attending"]))
-    bit = bit.when(F.col("role") == "operating", F.lit(ROLE_BITS["operating"]))
-    bit = bit.otherwise(F.lit(ROLE_BITS["other"]))
-    masks = (
-        physician_long(claims)
-        .groupBy("Provider", "physician")
-        .agg(F.bit_or(bit).alias("roles"))
-    )
 
     def has(role: str):
         return F.count_if((F.col("roles").bitwiseAND(F.lit(ROLE_BITS[role]))) != 0)
 
-    return masks.groupBy("Provider").agg(
+    return roles.groupBy("Provider").agg(
         has("attending").alias("attending"),
         has("operating").alias("operating"),
         has("other").alias("other"),
@@ -151,22 +165,16 @@ def physician_counts(claims: DataFrame) -> DataFrame:
     )
 
 
-def provider_features(
-    inpatient: DataFrame,
-    outpatient: DataFrame,
-    beneficiaries: DataFrame,
-    variant: str = "scoring",
+def features_from_state(
+    pairs: DataFrame, roles: DataFrame, beneficiaries: DataFrame, variant: str = "scoring"
 ) -> DataFrame:
-    """One feature row per non-NULL provider.
+    """Provider features from pair measures and physician role masks.
 
-    ``variant="scoring"`` gives ``inpatient_ratio`` (inpatient / all claims);
-    ``"exploration"`` gives ``inpatient_outpatient_ratio`` (inpatient per
-    outpatient claim). Ratios are NULL when their denominator is 0.
+    The two inputs are the additive state of the rollup: merging a new batch
+    into them and recomputing gives the same features as a full rebuild.
     """
-    claims = provider_claims(inpatient, outpatient)
-    rollup = claim_rollup(claims, beneficiaries)
-    physicians = physician_counts(claims)
-    joined = rollup.join(physicians, on="Provider", how="left")
+    rollup = claim_rollup(pairs, beneficiaries)
+    joined = rollup.join(physician_counts(roles), on="Provider", how="left")
     total = F.col("total_claims")
     inpatient_n = F.col("inpatient_claims")
     outpatient_n = total - inpatient_n
@@ -175,7 +183,7 @@ def provider_features(
         "exploration": F.try_divide(inpatient_n, outpatient_n).alias("inpatient_outpatient_ratio"),
     }[variant]
     zero = F.lit(0).cast("bigint")
-    out = joined.select(
+    return joined.select(
         "Provider",
         "total_claims",
         "total_reimbursement",
@@ -195,7 +203,24 @@ def provider_features(
         ratio,
         F.coalesce(F.col("all_roles"), zero).alias("unique_total_physicians"),
     )
-    return out
+
+
+def provider_features(
+    inpatient: DataFrame,
+    outpatient: DataFrame,
+    beneficiaries: DataFrame,
+    variant: str = "scoring",
+) -> DataFrame:
+    """One feature row per non-NULL provider.
+
+    ``variant="scoring"`` gives ``inpatient_ratio`` (inpatient / all claims);
+    ``"exploration"`` gives ``inpatient_outpatient_ratio`` (inpatient per
+    outpatient claim). Ratios are NULL when their denominator is 0.
+    """
+    claims = provider_claims(inpatient, outpatient)
+    return features_from_state(
+        provider_patient_pairs(claims), physician_roles(claims), beneficiaries, variant
+    )
 
 
 def physician_role_counts(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
@@ -203,7 +228,7 @@ def physician_role_counts(inpatient: DataFrame, outpatient: DataFrame) -> DataFr
     claims = provider_claims(inpatient, outpatient)
     providers = claims.select("Provider").distinct()
     zero = F.lit(0).cast("bigint")
-    return providers.join(physician_counts(claims), "Provider", "left").select(
+    return providers.join(physician_counts(physician_roles(claims)), "Provider", "left").select(
         "Provider",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("attending", "operating", "other", "all_roles")],
     )

@@ -54,3 +54,12 @@ def physician_role_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct physicians per provider by role and over all roles."""
     feed = load_feed(spark, data_dir)
     return feature_ops.physician_role_counts(feed.inpatient, feed.outpatient)
+
+
+def provider_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display card (JSON) for every provider with claims."""
+    from ..operators import reports
+
+    feed = load_feed(spark, data_dir)
+    table = feature_ops.provider_features(feed.inpatient, feed.outpatient, feed.beneficiaries)
+    return reports.provider_card(table)

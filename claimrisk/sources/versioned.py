@@ -33,7 +33,7 @@ class VersionedTable:
 
     def _commits(self) -> list:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path())
+            log = self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True).json(self._log_path())
             return log.orderBy(F.col("version").desc()).limit(1).collect()
         except Exception as exc:  # no commit written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -47,22 +47,42 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest_version() > 0
 
-    def read(self) -> DataFrame:
-        """The newest committed state."""
+    def last_note(self) -> str | None:
+        rows = self._commits()
+        return rows[0]["note"] if rows else None
+
+    def read(self, part: str | None = None) -> DataFrame:
+        """The newest committed state (or one named part of it)."""
         rows = self._commits()
         if not rows:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        return self.spark.read.parquet(rows[0]["folder"])
+        folder = rows[0]["folder"]
+        return self.spark.read.parquet(os.path.join(folder, part) if part else folder)
 
-    def commit(self, df: DataFrame, note: str = "") -> int:
-        """Write ``df`` as the next version and record the commit."""
+    def begin(self) -> tuple[int, str]:
+        """Number and fresh folder of the next version (nothing is visible yet)."""
         version = self.latest_version() + 1
-        folder = os.path.join(self.path, "data", f"{version:08d}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(folder)
+        return version, os.path.join(self.path, "data", f"{version:08d}-{uuid.uuid4().hex[:8]}")
+
+    def publish(self, version: int, folder: str, note: str = "") -> None:
+        """Make a fully written version folder the current state."""
         entry = self.spark.createDataFrame(
             [(version, folder, note, None)], _LOG_SCHEMA
         ).withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("errorifexists").json(
             os.path.join(self._log_path(), f"{version:08d}-{int(time.time() * 1000)}")
         )
+
+    def commit(self, data: DataFrame | dict[str, DataFrame], note: str = "") -> int:
+        """Write the next version and record the commit.
+
+        ``data`` is one table, or several named parts that become visible
+        together (readers see either all of a version or none of it).
+        """
+        version, folder = self.begin()
+        parts = data if isinstance(data, dict) else {None: data}
+        for name, df in parts.items():
+            target = os.path.join(folder, name) if name else folder
+            df.write.mode("errorifexists").parquet(target)
+        self.publish(version, folder, note)
         return version
