@@ -85,3 +85,31 @@ def positions(
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
     ranked = running_sums(ones, partition_cols, bucket, order_cols, ["_one"], prefix="_cum")
     return ranked.withColumn(name, F.col("_cum_one") - F.lit(1)).drop("_one", "_cum_one")
+
+
+def running_max_before(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    bucket: Column,
+    order_col: str,
+    value_col: str,
+    name: str = "max_before",
+) -> DataFrame:
+    """Largest ``value_col`` over rows whose ``order_col`` is strictly smaller.
+
+    Rows that tie on ``order_col`` do not see each other. Computed like
+    ``running_sums``: bucket maxima, their running maximum over the small
+    bucket table, then a window inside each bucket over distinct order values.
+    """
+    parts = list(partition_cols)
+    per_value = df.groupBy(*parts, order_col).agg(F.max(value_col).alias("_m")).withColumn("_bucket", bucket)
+    totals = per_value.groupBy(*parts, "_bucket").agg(F.max("_m").alias("_bm"))
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*parts, "_bucket", F.max("_bm").over(before).alias("_off"))
+    inside = (
+        Window.partitionBy(*parts, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    prior = per_value.join(F.broadcast(offsets), on=[*parts, "_bucket"], how="inner").select(
+        *parts, order_col, F.greatest(F.col("_off"), F.max("_m").over(inside)).alias(name)
+    )
+    return df.join(prior, on=[*parts, order_col], how="left")

@@ -174,3 +174,19 @@ def feature_columns(variant: str = "scoring") -> list[str]:
     """Provider feature columns in order for the given variant."""
     ratio = {"scoring": "inpatient_ratio", "exploration": "inpatient_outpatient_ratio"}[variant]
     return FEATURES_HEAD + [ratio] + FEATURES_TAIL
+
+
+def _claim_records() -> T.StructType:
+    """Claim rows of both tables in one layout, tagged with their source table."""
+    head = [
+        "BeneID", "ClaimID", "ClaimStartDt", "ClaimEndDt", "Provider", "InscClaimAmtReimbursed",
+        "DeductibleAmtPaid", "AttendingPhysician", "OperatingPhysician", "OtherPhysician",
+        "AdmissionDt", "DischargeDt", "ReceivedAt",
+    ]
+    by_name = {f.name: f for f in INPATIENT_CLAIMS.fields}
+    rest = [f for f in INPATIENT_CLAIMS.fields if f.name not in head]
+    return T.StructType([T.StructField("source", S, True)] + [by_name[c] for c in head] + rest)
+
+
+# The claim-record layout of the arrival stream (and of current-claims tables).
+CLAIM_RECORDS = _claim_records()
