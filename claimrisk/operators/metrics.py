@@ -95,8 +95,8 @@ def average_precision(df: DataFrame, score: str = SCORE, label: str = LABEL, gro
     """
     keyed, keys = _keyed(df, groups)
     walked = _walk(keyed, score, label, keys)
-    precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")).cast("double")
-    gain = F.col("pos") / F.col("P").cast("double")
+    precision = F.try_divide(F.col("cum_pos").cast("double"), F.col("cum_pos") + F.col("cum_neg"))
+    gain = F.try_divide(F.col("pos").cast("double"), F.col("P"))
     out = walked.groupBy(*keys).agg(F.when(F.first("P") > 0, F.sum(gain * precision)).alias("average_precision"))
     return _unkeyed(out, groups)
 

@@ -139,8 +139,9 @@ def correlation_matrix(df: DataFrame, features: Sequence[str] | None = None) ->
     One global aggregation of co-moments (no shuffle beyond one row per task).
     NULL when a pair has fewer than two complete rows or a constant side.
     """
-    df = with_inpatient_ratio(df)
     feats = list(features or exploration_features())
+    if "inpatient_ratio" in feats:
+        df = with_inpatient_ratio(df)
     aggs, rows = [], []
     for i, a in enumerate(feats):
         for j in range(i + 1, len(feats)):
