@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import columns as C
+from ..session import materialize
 from .ordering import hash_bucket, positions
 
 FEATURES = schemas.MODEL_FEATURES
@@ -252,7 +253,7 @@ _PAIR = ["Provider", "vid", "vec", "same", "cProvider", "cvid", "cvec", "dist"]
 def _window_pairs(queries: DataFrame, candidates: DataFrame, direction: Sequence[float]) -> DataFrame:
     """Each query with the candidates within WINDOW positions of it along a projection."""
     cand = candidates.withColumn("ckey", _key("cvec", direction))
-    ordered = positions(cand, [], _key_bins(cand, "ckey"), [F.col("ckey"), F.col("cProvider")], "pos")
+    ordered = materialize(positions(cand, [], _key_bins(cand, "ckey"), [F.col("ckey"), F.col("cProvider")], "pos"))
     located = queries.join(
         ordered.select(F.col("cProvider").alias("Provider"), F.col("pos").alias("qpos")), "Provider", "inner"
     )
@@ -312,10 +313,11 @@ def nearest_neighbours(
         "Provider", F.explode(F.sequence(F.lit(0), F.col("same") - F.lit(1))).alias("slot"), F.col("vec").alias("nvec")
     )
     queries = own.where(F.col("same") < F.lit(k)).select("Provider", "vid", "vec", "same")
-    candidates = _candidates(points, k)
+    candidates = materialize(_candidates(points, k))
     if exact:
         direction = _projection(dim, seed, 0)
-        pairs = _band_pairs(queries, candidates, _window_pairs(queries, candidates, direction), k, direction)
+        window = materialize(_window_pairs(queries, candidates, direction))
+        pairs = _band_pairs(queries, candidates, window, k, direction)
     else:
         pairs = None
         for p in range(projections):
@@ -326,7 +328,7 @@ def nearest_neighbours(
         "_r", F.row_number().over(Window.partitionBy("Provider").orderBy("dist", "cProvider"))
     ).where(F.col("_r") <= F.lit(k) - F.col("same"))
     others = ranked.select("Provider", (F.col("same") + F.col("_r") - F.lit(1)).alias("slot"), F.col("cvec").alias("nvec"))
-    return same_slots.unionByName(others)
+    return materialize(same_slots.unionByName(others))
 
 
 def smote(
@@ -344,7 +346,7 @@ def smote(
     minority neighbours y and a step u in [0, 1) from seeded draws of j, and
     equals x + u * (y - x). Needs at least k + 1 minority rows.
     """
-    base = df.select("Provider", *[F.col(c).cast("double") for c in features], F.col("label").cast("int"))
+    base = materialize(df.select("Provider", *[F.col(c).cast("double") for c in features], F.col("label").cast("int")))
     counts = class_counts(base)
     out = base.withColumn("synthetic", F.lit(False))
     if len(counts) < 2:
@@ -356,7 +358,7 @@ def smote(
         return out
     if m < k + 1:
         raise ValueError(f"SMOTE needs at least {k + 1} minority rows, found {m}")
-    points = minority_points(base, features, minority)
+    points = materialize(minority_points(base, features, minority))
     neighbours = nearest_neighbours(points, len(features), seed, k, exact)
     drawn = points.withColumn("_draw", C.seeded_hash(seed, F.col("Provider")))
     ranked = positions(drawn, [], hash_bucket(F.col("_draw")), [F.col("_draw"), F.col("Provider")], "rank")
