@@ -136,33 +136,32 @@ def overview_kpis(df: DataFrame, roster: DataFrame, label: str = LABEL) -> DataF
 def correlation_matrix(df: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """Absolute Pearson correlation of every feature pair over pairwise-complete rows.
 
-    One global aggregation of co-moments (no shuffle beyond one row per task).
-    NULL when a pair has fewer than two complete rows or a constant side.
+    Each row is expanded to its feature pairs and the co-moments are
+    aggregated per pair; partial aggregation leaves at most one row per pair
+    and task before the shuffle, and the three aggregates stay in generated
+    code. NULL when a pair has fewer than two complete rows or a constant side.
     """
     feats = list(features or exploration_features())
     if "inpatient_ratio" in feats:
         df = with_inpatient_ratio(df)
-    aggs, rows = [], []
-    for i, a in enumerate(feats):
-        for j in range(i + 1, len(feats)):
-            b = feats[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            k = f"{i}_{j}"
-            aggs += [
-                F.regr_sxy(y, x).alias(f"sxy_{k}"),
-                F.regr_sxx(y, x).alias(f"sxx_{k}"),
-                F.regr_syy(y, x).alias(f"syy_{k}"),
-            ]
-            rows.append(f"'{a}', '{b}', {i + 1}, {j + 1}, sxy_{k}, sxx_{k}, syy_{k}")
-    moments = df.agg(*aggs)
-    long = moments.selectExpr(
-        f"stack({len(rows)}, {', '.join(rows)}) AS (feature_a, feature_b, position_a, position_b, sxy, sxx, syy)"
+    pairs = [(i, j) for i in range(len(feats)) for j in range(i + 1, len(feats))]
+    values = F.array(*[F.col(c).cast("double") for c in feats])
+    pair_list = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b")) for i, j in pairs])
+    long = df.select(values.alias("v")).select(F.explode(pair_list).alias("p"), "v").select(
+        F.col("p.a").alias("a"),
+        F.col("p.b").alias("b"),
+        F.element_at("v", F.col("p.a") + F.lit(1)).alias("x"),
+        F.element_at("v", F.col("p.b") + F.lit(1)).alias("y"),
     )
-    return long.select(
-        "feature_a",
-        "feature_b",
-        F.col("position_a").cast("int"),
-        F.col("position_b").cast("int"),
+    moments = long.groupBy("a", "b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")
+    )
+    names = F.array(*[F.lit(c) for c in feats])
+    return moments.select(
+        F.element_at(names, F.col("a") + F.lit(1)).alias("feature_a"),
+        F.element_at(names, F.col("b") + F.lit(1)).alias("feature_b"),
+        (F.col("a") + F.lit(1)).cast("int").alias("position_a"),
+        (F.col("b") + F.lit(1)).cast("int").alias("position_b"),
         F.abs(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))).alias("corr"),
     )
 
