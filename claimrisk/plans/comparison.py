@@ -60,10 +60,11 @@ def _run(jobs: list[tuple]) -> list:
 def cross_validation_scores(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Held-out probabilities of every model in every fold (model, fold, Provider, label, probability)."""
     folded = materialize(sampling.stratified_folds(train, k=k, seed=seed))
-    prepared = {}
-    for f in range(k):
-        fit_rows = folded.where(F.col("fold") != f).drop("fold")
-        prepared[f] = (_prepared(fit_rows, seed), folded.where(F.col("fold") == f).drop("fold"))
+
+    def prepare(f: int):
+        return _prepared(folded.where(F.col("fold") != f).drop("fold"), seed), folded.where(F.col("fold") == f).drop("fold")
+
+    prepared = dict(zip(range(k), _run([(prepare, f) for f in range(k)])))
 
     def one(f: int, name: str) -> DataFrame:
         rows, scaler = prepared[f][0][name]
@@ -77,14 +78,19 @@ def cross_validation_scores(train: DataFrame, k: int = 5, seed: int = 42) -> Dat
     return result
 
 
-def cross_validate(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """Unweighted fold means of ROC-AUC, average precision and F1 (> 0.5), rounded to 4 places."""
+def fold_metrics(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """ROC-AUC, average precision and F1 (> 0.5) of every model on every held-out fold."""
     scores = cross_validation_scores(train, k, seed)
     groups = ["model", "fold"]
     auc = metrics.roc_auc(scores, "probability", groups=groups).select(*groups, "roc_auc")
     ap = metrics.average_precision(scores, "probability", groups=groups)
     f1 = metrics.decision_counts(scores, "default_class", groups=groups).select(*groups, "f1")
-    per_fold = auc.join(ap, groups).join(f1, groups)
+    return auc.join(ap, groups).join(f1, groups)
+
+
+def cross_validate(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Unweighted fold means of ROC-AUC, average precision and F1 (> 0.5), rounded to 4 places."""
+    per_fold = fold_metrics(train, k, seed)
     means = per_fold.groupBy("model").agg(
         *[F.avg(c).alias(c) for c in ("roc_auc", "average_precision", "f1")]
     )
@@ -169,6 +175,24 @@ def best_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout(train, valid).best
 
 
+def holdout_roc_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of each of the three models on the validation part."""
+    train, valid = _parts(spark, data_dir)
+    return metrics.roc_curve(holdout(train, valid).scores, "probability", groups=["model"])
+
+
+def best_model_top_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten importances of the best holdout model (absolute coefficients for the linear model)."""
+    train, valid = _parts(spark, data_dir)
+    return holdout(train, valid).best_top_features
+
+
+def cross_validation_fold_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fold metrics behind the cross-validated means, unrounded."""
+    train, _ = _parts(spark, data_dir)
+    return fold_metrics(train)
+
+
 def best_model_confusion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, valid = _parts(spark, data_dir)
     return holdout(train, valid).best_confusion

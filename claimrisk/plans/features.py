@@ -63,3 +63,9 @@ def provider_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = load_feed(spark, data_dir)
     table = feature_ops.provider_features(feed.inpatient, feed.outpatient, feed.beneficiaries)
     return reports.provider_card(table)
+
+
+def approx_provider_distincts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider rollup with sketch-based distinct counts (exact for small counts)."""
+    feed = load_feed(spark, data_dir)
+    return feature_ops.approx_provider_distincts(feed.inpatient, feed.outpatient)
