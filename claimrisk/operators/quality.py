@@ -1,8 +1,8 @@
 """Checks on the raw feed before it is used: defects, duplicates, labels, coverage.
 
 Every check is an aggregation over the whole feed. Row identity for repeat
-detection is a 128-bit content digest, so only (key, digest) pairs are
-shuffled instead of whole rows.
+detection is a 96-bit content fingerprint within each claim or patient ID,
+so only (key, fingerprint) pairs are shuffled instead of whole rows.
 """
 
 from __future__ import annotations

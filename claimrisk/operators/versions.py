@@ -4,7 +4,7 @@ Claims are re-sent and corrected over time. The current row of a claim is
 its version with the greatest ``ReceivedAt``. Choosing it is an aggregation
 (``max_by``) rather than a sorted window, so it combines partially on the map
 side: a claim delivered a million times still ends in one small task.
-Ties on ``ReceivedAt`` are broken by a digest of the row, which makes the
+Ties on ``ReceivedAt`` are broken by a hash of the row, which makes the
 choice repeatable (any tied row is a correct answer).
 """
 
@@ -36,8 +36,13 @@ CURRENT_HEAD = [
 
 
 def row_digest(columns: list[str]) -> Column:
-    """128-bit digest of a row's content; NULL fields are part of the content."""
-    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in columns]))))
+    """96-bit fingerprint of a row's content from two native hashes (NULLs included).
+
+    Used to tell rows apart within one claim or patient ID, where a clash
+    of both hashes between different rows is vanishingly unlikely.
+    """
+    cols = [F.col(c) for c in columns]
+    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
 
 
 def claim_rows(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def latest_versions(rows: DataFrame, priority: Column | None = None) -> DataFram
     order = [F.col("ReceivedAt")]
     if priority is not None:
         order.append(priority)
-    order.append(row_digest(cols))
+    order.append(F.xxhash64(*[F.col(c) for c in cols]))
     best = keyed.groupBy(*KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_row")
     )

@@ -85,7 +85,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` to a fresh parquet folder in shared storage.
+
+    Unlike an RDD checkpoint of an uncached plan, the plan runs once; the
+    reopened table is what later steps and retries after a lost executor read.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
