@@ -346,7 +346,7 @@ def smote(
     minority neighbours y and a step u in [0, 1) from seeded draws of j, and
     equals x + u * (y - x). Needs at least k + 1 minority rows.
     """
-    base = materialize(df.select("Provider", *[F.col(c).cast("double") for c in features], F.col("label").cast("int")))
+    base = materialize(df.select("Provider", F.col("label").cast("int"), *[F.col(c).cast("double") for c in features]))
     counts = class_counts(base)
     out = base.withColumn("synthetic", F.lit(False))
     if len(counts) < 2:
@@ -375,8 +375,8 @@ def smote(
     synth_vec = F.zip_with("vec", "nvec", lambda x, y: x + F.col("u") * (y - x))
     synthetic = joined.select(synth_vec.alias("_v")).select(
         F.lit(None).cast("string").alias("Provider"),
-        *[F.col("_v")[i].alias(c) for i, c in enumerate(features)],
         F.lit(minority).cast("int").alias("label"),
+        *[F.col("_v")[i].alias(c) for i, c in enumerate(features)],
         F.lit(True).alias("synthetic"),
     )
     return out.unionByName(synthetic)

@@ -6,6 +6,8 @@ shared storage (they feed several aggregations), and runs one report.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as feature_ops
@@ -13,6 +15,8 @@ from ..operators import profile
 from ..session import materialize
 from ..sources.tables import load_feed
 
+log = logging.getLogger(__name__)
+
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled exploration table with inpatient_ratio appended, checkpointed."""
@@ -58,8 +62,13 @@ def correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collinearity pruning; the class balance and summaries are computed alongside."""
-    return profile.select_features(labelled_features(spark, data_dir)).selection
+    """Collinearity pruning, with the class balance and per-class summaries reported."""
+    chosen = profile.select_features(labelled_features(spark, data_dir))
+    for row in chosen.class_balance.collect():
+        log.info("class %s: %d providers (%.2f%% fraud among labelled)", row["label"], row["rows"], row["fraud_pct"] or 0.0)
+    for row in chosen.summary.collect():
+        log.info("class %s %s: mean %s median %s std %s", row["label"], row["metric"], row["mean"], row["median"], row["std"])
+    return chosen.selection
 
 
 def box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:

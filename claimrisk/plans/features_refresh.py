@@ -14,7 +14,6 @@ applied is skipped, so replaying a batch after a failure changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import features as feature_ops
 from ..session import fresh_path

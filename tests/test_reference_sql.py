@@ -2,7 +2,6 @@
 data set and on the copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimrisk.plans import exploration, features, quality
 from claimrisk.sqlref import reference_sql
@@ -82,4 +81,3 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Provider)]" in plan
     assert "ClmDiagnosisCode_1" not in plan and "ReceivedAt" not in plan
-    assert F is not None

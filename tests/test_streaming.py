@@ -4,7 +4,6 @@ stream stopped half way and restarted ends in the same state."""
 import datetime as dt
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from claimrisk import schemas
@@ -118,4 +117,3 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
     for c in full.columns[1:]:
         bad = joined.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) & (F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) > 1e-9))
         assert bad.count() == 0, c
-    assert pytest is not None
