@@ -27,6 +27,20 @@ SEED = 42
 # Model matrices -------------------------------------------------------------
 
 
+def drop_features(df: DataFrame, columns: Sequence[str], strict: bool = True) -> DataFrame:
+    """Drop the given feature columns; ``strict`` requires every one to exist."""
+    if strict:
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"cannot drop absent columns: {missing}")
+    return df.drop(*columns)
+
+
+def impute_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Missing feature values read as 0."""
+    return df.fillna(0, subset=list(columns))
+
+
 def feature_matrix(df: DataFrame, features: Sequence[str] = FEATURES) -> list[Column]:
     """The features as doubles with NULL read as 0."""
     return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]

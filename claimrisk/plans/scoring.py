@@ -31,11 +31,12 @@ class ScoringInputs:
 def scoring_inputs(spark: SparkSession, data_dir: str) -> ScoringInputs:
     feed = load_feed(spark, data_dir)
     table = materialize(feature_ops.provider_features(feed.inpatient, feed.outpatient, feed.beneficiaries))
-    kept = table.drop(*schemas.COLLINEAR_DROP_LIST)
+    kept = sampling.drop_features(table, schemas.COLLINEAR_DROP_LIST, strict=True)
     items = materialize(sampling.items(sampling.training_matrix(kept, feed.labels)))
     sampling.require_valid_labels(items)
     split = materialize(sampling.stratified_split(items))
-    return ScoringInputs(table, items, split, sampling.scoring_matrix(feed.roster, kept))
+    roster_features = sampling.drop_features(table, schemas.COLLINEAR_DROP_LIST, strict=False)
+    return ScoringInputs(table, items, split, sampling.scoring_matrix(feed.roster, roster_features))
 
 
 def _fit_both(inputs: ScoringInputs):
@@ -87,10 +88,10 @@ def risk_report(spark: SparkSession, data_dir: str, threshold: float = reports.T
     partial, final = _fit_both(inputs)
     scores = reports.score_table(models.predict(final, inputs.roster), threshold=threshold)
     kept = inputs.features.select("Provider", *sampling.FEATURES)
-    table = (
-        scores.join(kept, "Provider", "left")
-        .join(reports.risk_band(scores), "Provider")
-        .select("Provider", *sampling.FEATURES, "Probability", "Predicted_Class", "risk_pct", "risk_band")
+    table = materialize(
+        scores.join(kept, "Provider", "left").select(
+            "Provider", *sampling.FEATURES, "Probability", "Predicted_Class", *reports.risk_columns()
+        )
     )
     return RiskReport(table, models.feature_importances(final), _validation(partial, inputs))
 
