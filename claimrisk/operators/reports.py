@@ -57,14 +57,18 @@ def percent_text(fraction: Column, places: int = 1) -> Column:
     return F.format_string(f"%.{places}f%%", pct)
 
 
-def risk_band(scores: DataFrame) -> DataFrame:
-    """Risk percentage text ('32.0%') and HIGH / LOW band per scored provider."""
+def risk_columns() -> list[Column]:
+    """``risk_pct`` ('32.0%') and ``risk_band`` (HIGH / LOW) from Probability and Predicted_Class."""
     p4 = C.round_half_even(F.col("Probability"), 4)
-    return scores.select(
-        "Provider",
+    return [
         percent_text(p4).alias("risk_pct"),
         F.when(F.col("Predicted_Class") == 1, F.lit("HIGH")).otherwise(F.lit("LOW")).alias("risk_band"),
-    )
+    ]
+
+
+def risk_band(scores: DataFrame) -> DataFrame:
+    """Risk percentage text and HIGH or LOW band per scored provider."""
+    return scores.select("Provider", *risk_columns())
 
 
 def money_text(amount: Column) -> Column:
