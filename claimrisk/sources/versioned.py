@@ -86,3 +86,59 @@ class VersionedTable:
             df.write.mode("errorifexists").parquet(target)
         self.publish(version, folder, note)
         return version
+
+
+_APPEND_SCHEMA = "batch long, folder string, committed_at timestamp"
+
+
+class AppendLog:
+    """An append-only table written one batch at a time, each batch exactly once.
+
+    Batch ``n`` lands in its own folder and becomes visible when its commit
+    record is written; appending a batch id that is already committed does
+    nothing, so a replayed micro-batch is never counted twice. Rows carry a
+    ``batch`` column. Writing costs the size of the batch, not of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _log(self):
+        try:
+            return self.spark.read.schema(_APPEND_SCHEMA).option("recursiveFileLookup", True).json(
+                os.path.join(self.path, "_log")
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def committed(self, batch: int) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch") == batch).limit(1).count() > 0
+
+    def append(self, df: DataFrame, batch: int) -> bool:
+        """Write one batch; False when that batch id was already committed."""
+        if self.committed(batch):
+            return False
+        folder = os.path.join(self.path, "data", f"batch-{batch:012d}-{uuid.uuid4().hex[:8]}")
+        df.withColumn("batch", F.lit(batch).cast("long")).write.mode("errorifexists").parquet(folder)
+        entry = self.spark.createDataFrame([(batch, folder, None)], _APPEND_SCHEMA).withColumn(
+            "committed_at", F.current_timestamp()
+        )
+        entry.coalesce(1).write.mode("errorifexists").json(
+            os.path.join(self.path, "_log", f"{batch:012d}-{uuid.uuid4().hex[:8]}")
+        )
+        return True
+
+    def read(self, schema) -> DataFrame:
+        """Every committed row (one commit per batch id; later duplicates are ignored)."""
+        log = self._log()
+        folders = []
+        if log is not None:
+            first = log.groupBy("batch").agg(F.min_by("folder", "committed_at").alias("folder"))
+            folders = [r["folder"] for r in first.collect()]
+        if not folders:
+            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long")).limit(0)
+        return self.spark.read.parquet(*folders)

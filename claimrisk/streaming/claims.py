@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
+from ..functions import columns as C
+from ..operators import features as feature_ops
 from ..operators import versions
-from ..plans.features_refresh import ProviderFeatureStore
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import AppendLog, VersionedTable
 
 
 def claim_record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -30,38 +31,26 @@ def claim_record_stream(spark: SparkSession, folder: str, files_per_batch: int =
     )
 
 
-def _applied(table: VersionedTable, batch_id: int) -> bool:
-    note = table.last_note()
-    return note not in (None, "") and int(note) >= batch_id
-
-
-def _empty_current(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.CLAIM_RECORDS)
-
-
 class ClaimIngest:
-    """Keeps a current-claims table (latest version per claim) up to date from the stream.
+    """Keeps the current claims (latest version per claim) from the stream.
 
-    Each commit holds two parts that become visible together: ``current``
-    (one row per source and ClaimID) and ``quarantine`` (every record that
-    arrived without a ClaimID so far).
+    Each micro-batch appends only its own latest row per claim to a change
+    log, and records without a ClaimID to a quarantine log, so a batch costs
+    its own size. The current table is the latest row per claim over all
+    committed changes - the latest of the batches' latest rows is the latest
+    of all rows - and ``compact`` stores it as a snapshot to restart from.
     """
 
-    def __init__(self, spark: SparkSession, table_path: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = VersionedTable(spark, table_path)
+        self.changes = AppendLog(spark, f"{path}/changes")
+        self.held = AppendLog(spark, f"{path}/quarantine")
+        self.snapshots = VersionedTable(spark, f"{path}/snapshots")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        if _applied(self.table, batch_id):
-            return
         batch = batch.select(*schemas.CLAIM_RECORDS.fieldNames())
-        if self.table.exists():
-            current, held = self.table.read("current"), self.table.read("quarantine")
-        else:
-            current = held = _empty_current(self.spark)
-        merged = versions.upsert_claims(current, batch.where(F.col("ClaimID").isNotNull()))
-        held = held.unionByName(batch.where(F.col("ClaimID").isNull()))
-        self.table.commit({"current": merged, "quarantine": held}, note=str(batch_id))
+        self.held.append(batch.where(F.col("ClaimID").isNull()), batch_id)
+        self.changes.append(versions.latest_versions(batch), batch_id)
 
     def start(self, records: DataFrame, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
         writer = records.writeStream.foreachBatch(self._merge).option("checkpointLocation", checkpoint)
@@ -70,40 +59,169 @@ class ClaimIngest:
         return writer.start()
 
     def current(self) -> DataFrame:
-        return self.table.read("current")
+        """Latest row per (source, ClaimID) over the snapshot and later changes."""
+        names = schemas.CLAIM_RECORDS.fieldNames()
+        changes = self.changes.read(schemas.CLAIM_RECORDS)
+        if self.snapshots.exists():
+            done = int(self.snapshots.last_note())
+            changes = self.snapshots.read().unionByName(changes.where(F.col("batch") > done))
+        return versions.latest_versions(changes.select(*names, "batch"), priority=F.col("batch")).select(*names)
+
+    def compact(self) -> None:
+        """Store the current table as a snapshot covering every committed batch."""
+        changes = self.changes.read(schemas.CLAIM_RECORDS)
+        last = changes.agg(F.max("batch")).first()[0]
+        if last is not None:
+            snapshot = self.current().withColumn("batch", F.lit(last).cast("long"))
+            self.snapshots.commit(snapshot, note=str(last))
 
     def quarantined(self) -> DataFrame:
-        return self.table.read("quarantine")
+        return self.held.read(schemas.CLAIM_RECORDS).drop("batch")
+
+
+def _claims_from_records(records: DataFrame) -> DataFrame:
+    """Claim records with a provider, flagged inpatient or not, pruned to rollup columns."""
+    return records.where(F.col("Provider").isNotNull()).withColumn(
+        "is_inpatient", (F.col("source") == "inpatient").cast("int")
+    )
+
+
+def claim_contributions(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each claim's additive share of its provider's rollup (see ``features.claim_rollup``).
+
+    With patients reduced to one row per BeneID, a claim matching k patient
+    rows contributes k times; unmatched claims count once with no patient
+    terms. Summing these per provider gives every rollup quantity except
+    the distinct counts.
+    """
+    j = claims.join(patients, "BeneID", "left")
+    fan = F.coalesce(F.col("bene_rows"), F.lit(1)).cast("long")
+    amount = F.col("InscClaimAmtReimbursed")
+    stay = C.length_of_stay()
+    start = F.unix_date("ClaimStartDt").cast("long")
+    has_start = F.col("ClaimStartDt").isNotNull()
+    return j.select(
+        "Provider",
+        (fan * F.col("ClaimID").isNotNull().cast("long")).alias("claim_ids"),
+        (fan * amount).alias("amount"),
+        (fan * amount.isNotNull().cast("long")).alias("amount_rows"),
+        amount.alias("amount_max"),
+        (fan * F.col("DeductibleAmtPaid")).alias("deductible"),
+        (fan * F.col("is_inpatient")).alias("inpatient"),
+        (fan * C.attending_is_operating()).alias("attending_operating"),
+        F.when(has_start, F.col("dob_rows") * start - F.col("dob_days")).alias("age_days"),
+        F.when(has_start, F.col("dob_rows")).alias("age_pairs"),
+        F.col("conditions").alias("conditions"),
+        F.col("bene_rows").alias("condition_rows"),
+        (fan * stay).alias("stay_days"),
+        (fan * stay.isNotNull().cast("long")).alias("stay_rows"),
+    )
+
+
+SUM_COLUMNS = [
+    "claim_ids", "amount", "amount_rows", "deductible", "inpatient", "attending_operating",
+    "age_days", "age_pairs", "conditions", "condition_rows", "stay_days", "stay_rows",
+]
+DISTINCT_KINDS = ["patient", "attending", "operating", "other", "any"]
+
 
+def first_sightings(claims: DataFrame) -> DataFrame:
+    """(Provider, kind, value): patients, physicians per role and physicians in any role."""
+    patients = claims.select("Provider", F.lit("patient").alias("kind"), F.col("BeneID").alias("value"))
+    long = feature_ops.physician_long(claims)
+    roles = long.select("Provider", F.col("role").alias("kind"), F.col("physician").alias("value"))
+    anyone = long.select("Provider", F.lit("any").alias("kind"), F.col("physician").alias("value"))
+    return patients.unionByName(roles).unionByName(anyone).where(F.col("value").isNotNull())
 
-def records_as_tables(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split claim records back into (inpatient rows, outpatient rows)."""
-    inpatient = records.where(F.col("source") == "inpatient").drop("source")
-    outpatient = records.where(F.col("source") == "outpatient").drop("source", "AdmissionDt", "DischargeDt", "DiagnosisGroupCode")
-    return inpatient, outpatient
+
+class QueryGroup:
+    """Several streaming queries started together and awaited together."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
 
 
 class StreamingProviderFeatures:
     """Keeps the provider feature table current as claim records stream in.
 
-    Every micro-batch is merged into the rollup's additive state and only the
-    providers it touches are recomputed (see ``ProviderFeatureStore``).
-    """
+    Two streaming queries over the same records, each holding its state in
+    Spark's state store and appending only what changed per micro-batch:
 
-    def __init__(self, spark: SparkSession, path: str, beneficiaries: DataFrame):
-        self.store = ProviderFeatureStore(spark, path, beneficiaries)
-        if not self.store.table.exists():
-            empty = spark.createDataFrame([], schemas.CLAIM_RECORDS)
-            self.store.initialize(*records_as_tables(empty), batch_id=-1)
+    * a per-provider aggregation of every claim's additive contribution
+      (update mode: providers whose sums changed), and
+    * ``dropDuplicates`` on (provider, kind, value), emitting each patient or
+      physician the first time it appears with a provider, counted per batch.
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.apply_batch(*records_as_tables(batch), batch_id=batch_id)
+    Neither rewrites earlier state, so a batch costs its own size; the
+    feature table is assembled from the latest sums and the summed
+    first sightings when read.
+    """
 
-    def start(self, records: DataFrame, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
-        writer = records.writeStream.foreachBatch(self._merge).option("checkpointLocation", checkpoint)
+    def __init__(self, spark: SparkSession, path: str, beneficiaries: DataFrame):
+        self.spark = spark
+        self.patients = feature_ops.patient_totals(beneficiaries)
+        self.sums = AppendLog(spark, f"{path}/sums")
+        self.sightings = AppendLog(spark, f"{path}/sightings")
+
+    def _sums(self, batch: DataFrame, batch_id: int) -> None:
+        self.sums.append(batch, batch_id)
+
+    def _sightings(self, batch: DataFrame, batch_id: int) -> None:
+        self.sightings.append(batch.groupBy("Provider", "kind").agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    def start(self, records: DataFrame, checkpoint: str, trigger_once: bool = False) -> QueryGroup:
+        claims = _claims_from_records(records)
+        sums = claim_contributions(claims, self.patients).groupBy("Provider").agg(
+            *[F.sum(c).alias(c) for c in SUM_COLUMNS], F.max("amount_max").alias("amount_max")
+        )
+        firsts = first_sightings(claims).dropDuplicates(["Provider", "kind", "value"])
+        writers = [
+            sums.writeStream.outputMode("update").foreachBatch(self._sums).option("checkpointLocation", f"{checkpoint}/sums"),
+            firsts.writeStream.outputMode("append").foreachBatch(self._sightings).option(
+                "checkpointLocation", f"{checkpoint}/sightings"
+            ),
+        ]
         if trigger_once:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+            writers = [w.trigger(availableNow=True) for w in writers]
+        return QueryGroup([w.start() for w in writers])
 
     def features(self) -> DataFrame:
-        return self.store.features()
+        """The scoring feature table as of the last committed micro-batch."""
+        sums_schema = "Provider string, " + ", ".join(f"{c} long" for c in SUM_COLUMNS) + ", amount_max long"
+        log = self.sums.read(sums_schema)
+        cols = [c for c in log.columns if c not in ("Provider", "batch")]
+        latest = log.groupBy("Provider").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s")).select("Provider", "_s.*")
+        seen = self.sightings.read("Provider string, kind string, n long")
+        counts = seen.groupBy("Provider").pivot("kind", DISTINCT_KINDS).agg(F.sum("n"))
+        joined = latest.join(counts, "Provider", "left")
+        zero = F.lit(0).cast("bigint")
+        total = F.col("claim_ids")
+        inpatient_n = F.coalesce(F.col("inpatient"), zero)
+        return joined.select(
+            "Provider",
+            total.alias("total_claims"),
+            F.coalesce(F.col("amount"), zero).alias("total_reimbursement"),
+            F.try_divide(F.col("amount"), F.col("amount_rows")).alias("mean_reimbursement"),
+            F.col("amount_max").alias("max_reimbursement"),
+            F.coalesce(F.col("deductible"), zero).alias("total_deductible"),
+            inpatient_n.alias("inpatient_claims"),
+            F.coalesce(F.col("patient"), zero).alias("unique_patients"),
+            F.coalesce(F.col("attending"), zero).alias("unique_attending_physicians"),
+            F.coalesce(F.col("operating"), zero).alias("unique_operating_physicians"),
+            F.coalesce(F.col("other"), zero).alias("unique_other_physicians"),
+            F.coalesce(F.col("attending_operating"), zero).alias("attending_is_operating_count"),
+            (F.try_divide(F.col("age_days"), F.col("age_pairs")) / F.lit(C.DAYS_PER_YEAR)).alias("avg_patient_age"),
+            F.try_divide(F.col("conditions"), F.col("condition_rows")).alias("avg_chronic_conditions"),
+            F.try_divide(F.col("stay_days"), F.col("stay_rows")).alias("avg_length_of_stay"),
+            (total - inpatient_n).alias("outpatient_claims"),
+            F.try_divide(inpatient_n, total).alias("inpatient_ratio"),
+            F.coalesce(F.col("any"), zero).alias("unique_total_physicians"),
+        )

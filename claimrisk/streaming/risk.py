@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import AppendLog
 
 SCORE_SCHEMA = (
     "Provider string, amount_sum long, Probability double, Predicted_Class int, "
@@ -62,8 +62,10 @@ def running_scorer(probability: Callable[[np.ndarray], np.ndarray], threshold: f
 class StreamingRiskScores:
     """Current score per roster provider plus the alerts raised so far.
 
-    Each commit holds ``scores`` (latest row per provider) and ``alerts``
-    (one row per provider at the moment it was first flagged).
+    Each micro-batch appends the providers whose score changed to a score
+    log and the newly flagged ones to an alert log (see ``AppendLog``), so a
+    batch costs its own size; the current score is a provider's row from its
+    latest batch.
     """
 
     def __init__(
@@ -75,7 +77,8 @@ class StreamingRiskScores:
         threshold: float,
     ):
         self.spark = spark
-        self.table = VersionedTable(spark, path)
+        self.score_log = AppendLog(spark, f"{path}/scores")
+        self.alert_log = AppendLog(spark, f"{path}/alerts")
         self.roster = roster.select("Provider").distinct()
         self.probability = probability
         self.threshold = threshold
@@ -92,16 +95,8 @@ class StreamingRiskScores:
         )
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        note = self.table.last_note()
-        if note not in (None, "") and int(note) >= batch_id:
-            return
-        if self.table.exists():
-            scores, alerts = self.table.read("scores"), self.table.read("alerts")
-        else:
-            scores = alerts = self.spark.createDataFrame([], SCORE_SCHEMA)
-        scores = scores.join(batch.select("Provider"), "Provider", "left_anti").unionByName(batch)
-        alerts = alerts.unionByName(batch.where(F.col("newly_flagged")))
-        self.table.commit({"scores": scores, "alerts": alerts}, note=str(batch_id))
+        self.alert_log.append(batch.where(F.col("newly_flagged")), batch_id)
+        self.score_log.append(batch, batch_id)
 
     def start(self, records: DataFrame, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
         writer = self.scored(records).writeStream.foreachBatch(self._merge).option("checkpointLocation", checkpoint)
@@ -110,13 +105,17 @@ class StreamingRiskScores:
         return writer.outputMode("update").start()
 
     def alerts(self) -> DataFrame:
-        return self.table.read("alerts").select("Provider", "flagged_at", "Probability")
+        return self.alert_log.read(SCORE_SCHEMA).select("Provider", "flagged_at", "Probability")
 
     def final_scores(self) -> DataFrame:
         """Every roster provider: Probability, Predicted_Class and flagged_at (NULL if never)."""
         base = float(self.probability(np.array([0.0]))[0])
-        scores = self.table.read("scores") if self.table.exists() else self.spark.createDataFrame([], SCORE_SCHEMA)
-        joined = self.roster.join(scores, "Provider", "left")
+        log = self.score_log.read(SCORE_SCHEMA)
+        cols = [c for c in log.columns if c not in ("Provider", "batch")]
+        latest = log.groupBy("Provider").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s")).select(
+            "Provider", "_s.*"
+        )
+        joined = self.roster.join(latest, "Provider", "left")
         return joined.select(
             "Provider",
             F.coalesce(F.col("Probability"), F.lit(base)).alias("Probability"),

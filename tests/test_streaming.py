@@ -61,9 +61,12 @@ def test_ingest_keeps_latest_and_quarantines(spark, tmp_path):
     current = {(r.source, r.ClaimID): r.InscClaimAmtReimbursed for r in job.current().collect()}
     assert current == {("outpatient", "C1"): 150, ("inpatient", "C1"): 900, ("outpatient", "C2"): 80000, ("outpatient", "C3"): 10}
     assert [r.Provider for r in job.quarantined().collect()] == ["P3"]
-    version = job.table.latest_version()
+    before = job.changes.read(schemas.CLAIM_RECORDS).count()
     job._merge(_record(spark, ARRIVALS[0]), 0)
-    assert job.table.latest_version() == version
+    assert job.changes.read(schemas.CLAIM_RECORDS).count() == before
+    snapshot_before = job.current()
+    job.compact()
+    assert job.current().exceptAll(snapshot_before).count() == 0
 
 
 def test_watermark_drops_only_late_records(spark, tmp_path):
@@ -117,3 +120,29 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
     for c in full.columns[1:]:
         bad = joined.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) & (F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) > 1e-9))
         assert bad.count() == 0, c
+
+
+def test_streaming_features_equal_batch_rollup(spark, small_dir, tmp_path):
+    from claimrisk.streaming.claims import StreamingProviderFeatures
+
+    feed = load_feed(spark, small_dir)
+    records = versions.claim_rows(feed.inpatient, feed.outpatient)
+    cuts = [dt.datetime(2009, 5, 1), dt.datetime(2009, 10, 1)]
+    parts = [
+        records.where(F.col("ReceivedAt") < F.lit(cuts[0])),
+        records.where((F.col("ReceivedAt") >= F.lit(cuts[0])) & (F.col("ReceivedAt") < F.lit(cuts[1]))),
+        records.where(F.col("ReceivedAt") >= F.lit(cuts[1])),
+    ]
+    folder, checkpoint = str(tmp_path / "arrivals"), str(tmp_path / "checkpoint")
+    job = StreamingProviderFeatures(spark, str(tmp_path / "store"), feed.beneficiaries)
+    for group in (parts[:1], parts[1:]):
+        for part in group:
+            part.coalesce(1).write.mode("append").parquet(folder)
+        job.start(claim_record_stream(spark, folder), checkpoint, trigger_once=True).awaitTermination()
+    full = feature_ops.provider_features(feed.inpatient, feed.outpatient, feed.beneficiaries)
+    got = job.features()
+    assert got.columns == full.columns and got.count() == full.count()
+    joined = got.alias("a").join(full.alias("b"), "Provider")
+    for c in full.columns[1:]:
+        bad = joined.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) & (F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) > 1e-9))
+        assert bad.count() == 0, c
