@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..session import materialize
 from .ordering import positions, running_sums, score_band
 
 SCORE, LABEL = "score", "label"
@@ -41,8 +42,13 @@ def score_counts(df: DataFrame, score: str = SCORE, label: str = LABEL, groups:
 
 
 def _walk(df: DataFrame, score: str, label: str, groups: list[str]) -> DataFrame:
-    """Distinct scores from high to low with cumulative counts and class totals."""
-    counts = score_counts(df, score, label, groups)
+    """Distinct scores from high to low with cumulative counts and class totals.
+
+    The per-score counts are stored once: every later step (totals, running
+    sums, neighbours on the curve) reads that small table instead of
+    re-deriving it from the scored items.
+    """
+    counts = materialize(score_counts(df, score, label, groups), "score_counts")
     walked = running_sums(
         counts,
         groups,
@@ -110,7 +116,7 @@ def roc_curve(df: DataFrame, score: str = SCORE, label: str = LABEL, groups: Seq
     """
     keyed, keys = _keyed(df, groups)
     out_groups, groups = groups, keys
-    walked = _walk(keyed, score, label, groups)
+    walked = materialize(_walk(keyed, score, label, groups), "score_walk")
     ranked = positions(walked, groups, score_band(F.col("score"), descending=True), [F.col("score").desc()], "idx")
     nxt = ranked.select(
         *groups,
