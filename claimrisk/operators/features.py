@@ -83,15 +83,6 @@ def provider_patient_pairs(claims: DataFrame) -> DataFrame:
     )
 
 
-def merge_pair_measures(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two pair-measure tables (all measures are sums, except a max)."""
-    both = a.unionByName(b)
-    sums = [c for c in a.columns if c not in ("Provider", "BeneID", "amount_max")]
-    return both.groupBy("Provider", "BeneID").agg(
-        *[F.sum(c).alias(c) for c in sums], F.max("amount_max").alias("amount_max")
-    ).select(*a.columns)
-
-
 def claim_rollup(pairs: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """Counts, sums, means and the patient count per provider, from pair measures."""
     pairs = pairs.join(patient_totals(beneficiaries), on="BeneID", how="left")
@@ -143,10 +134,6 @@ def physician_roles(claims: DataFrame) -> DataFrame:
     return physician_long(claims).groupBy("Provider", "physician").agg(F.bit_or(_role_bit()).alias("roles"))
 
 
-def merge_physician_roles(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy("Provider", "physician").agg(F.bit_or("roles").alias("roles"))
-
-
 def physician_counts(roles: DataFrame) -> DataFrame:
     """Distinct physicians per provider in each role and over all roles.
 
@@ -170,8 +157,8 @@ def features_from_state(
 ) -> DataFrame:
     """Provider features from pair measures and physician role masks.
 
-    The two inputs are the additive state of the rollup: merging a new batch
-    into them and recomputing gives the same features as a full rebuild.
+    Pair measures and role masks are the rollup's pre-aggregated inputs;
+    this turns them into the feature columns.
     """
     rollup = claim_rollup(pairs, beneficiaries)
     joined = rollup.join(physician_counts(roles), on="Provider", how="left")
@@ -309,3 +296,101 @@ def approx_provider_distincts(inpatient: DataFrame, outpatient: DataFrame, rsd:
             F.when(F.col(name) <= EXACT_BELOW, F.coalesce(F.col(f"_exact_{name}"), F.lit(0))).otherwise(F.col(name)),
         ).drop(f"_exact_{name}")
     return out.select(*[F.col(c).cast("bigint") if c != "Provider" else F.col(c) for c in sketch.columns])
+
+
+def claim_contributions(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each claim's additive share of its provider's rollup (see ``features.claim_rollup``).
+
+    With patients reduced to one row per BeneID, a claim matching k patient
+    rows contributes k times; unmatched claims count once with no patient
+    terms. Summing these per provider gives every rollup quantity except
+    the distinct counts.
+    """
+    j = claims.join(patients, "BeneID", "left")
+    fan = F.coalesce(F.col("bene_rows"), F.lit(1)).cast("long")
+    amount = F.col("InscClaimAmtReimbursed")
+    stay = C.length_of_stay()
+    start = F.unix_date("ClaimStartDt").cast("long")
+    has_start = F.col("ClaimStartDt").isNotNull()
+    return j.select(
+        "Provider",
+        (fan * F.col("ClaimID").isNotNull().cast("long")).alias("claim_ids"),
+        (fan * amount).alias("amount"),
+        (fan * amount.isNotNull().cast("long")).alias("amount_rows"),
+        amount.alias("amount_max"),
+        (fan * F.col("DeductibleAmtPaid")).alias("deductible"),
+        (fan * F.col("is_inpatient")).alias("inpatient"),
+        (fan * C.attending_is_operating()).alias("attending_operating"),
+        F.when(has_start, F.col("dob_rows") * start - F.col("dob_days")).alias("age_days"),
+        F.when(has_start, F.col("dob_rows")).alias("age_pairs"),
+        F.col("conditions").alias("conditions"),
+        F.col("bene_rows").alias("condition_rows"),
+        (fan * stay).alias("stay_days"),
+        (fan * stay.isNotNull().cast("long")).alias("stay_rows"),
+    )
+
+
+SUM_COLUMNS = [
+    "claim_ids", "amount", "amount_rows", "deductible", "inpatient", "attending_operating",
+    "age_days", "age_pairs", "conditions", "condition_rows", "stay_days", "stay_rows",
+]
+DISTINCT_KINDS = ["patient", "attending", "operating", "other", "any"]
+
+
+def first_sightings(claims: DataFrame) -> DataFrame:
+    """(Provider, kind, value): patients, physicians per role and physicians in any role."""
+    patients = claims.select("Provider", F.lit("patient").alias("kind"), F.col("BeneID").alias("value"))
+    long = physician_long(claims)
+    roles = long.select("Provider", F.col("role").alias("kind"), F.col("physician").alias("value"))
+    anyone = long.select("Provider", F.lit("any").alias("kind"), F.col("physician").alias("value"))
+    return patients.unionByName(roles).unionByName(anyone).where(F.col("value").isNotNull())
+
+
+SUMS_SCHEMA = "Provider string, " + ", ".join(f"{c} long" for c in SUM_COLUMNS) + ", amount_max long"
+SIGHTINGS_SCHEMA = "Provider string, kind string, n long"
+
+
+def provider_sums(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per-provider totals of the claims' contributions (plus the largest amount)."""
+    return claim_contributions(claims, patients).groupBy("Provider").agg(
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS], F.max("amount_max").alias("amount_max")
+    )
+
+
+def add_provider_sums(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two per-provider sum tables (sums add, the maximum is kept)."""
+    return a.unionByName(b).groupBy("Provider").agg(
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS], F.max("amount_max").alias("amount_max")
+    )
+
+
+def features_from_logs(sums: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Provider features from logged per-provider sums (latest batch wins) and
+    logged counts of first sightings per (provider, kind) (added up)."""
+    cols = [c for c in sums.columns if c not in ("Provider", "batch")]
+    latest = sums.groupBy("Provider").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s")).select("Provider", "_s.*")
+    counts = sightings.groupBy("Provider").pivot("kind", DISTINCT_KINDS).agg(F.sum("n"))
+    joined = latest.join(counts, "Provider", "left")
+    zero = F.lit(0).cast("bigint")
+    total = F.col("claim_ids")
+    inpatient_n = F.coalesce(F.col("inpatient"), zero)
+    return joined.select(
+        "Provider",
+        total.alias("total_claims"),
+        F.coalesce(F.col("amount"), zero).alias("total_reimbursement"),
+        F.try_divide(F.col("amount"), F.col("amount_rows")).alias("mean_reimbursement"),
+        F.col("amount_max").alias("max_reimbursement"),
+        F.coalesce(F.col("deductible"), zero).alias("total_deductible"),
+        inpatient_n.alias("inpatient_claims"),
+        F.coalesce(F.col("patient"), zero).alias("unique_patients"),
+        F.coalesce(F.col("attending"), zero).alias("unique_attending_physicians"),
+        F.coalesce(F.col("operating"), zero).alias("unique_operating_physicians"),
+        F.coalesce(F.col("other"), zero).alias("unique_other_physicians"),
+        F.coalesce(F.col("attending_operating"), zero).alias("attending_is_operating_count"),
+        (F.try_divide(F.col("age_days"), F.col("age_pairs")) / F.lit(C.DAYS_PER_YEAR)).alias("avg_patient_age"),
+        F.try_divide(F.col("conditions"), F.col("condition_rows")).alias("avg_chronic_conditions"),
+        F.try_divide(F.col("stay_days"), F.col("stay_rows")).alias("avg_length_of_stay"),
+        (total - inpatient_n).alias("outpatient_claims"),
+        F.try_divide(inpatient_n, total).alias("inpatient_ratio"),
+        F.coalesce(F.col("any"), zero).alias("unique_total_physicians"),
+    )

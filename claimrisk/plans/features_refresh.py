@@ -1,80 +1,70 @@
 """Keeping the provider feature table current as claim batches arrive.
 
-The store holds the rollup's additive state (pair measures and physician
-role masks, see ``operators.features``) next to the feature table, all three
-committed together as one version. A batch is merged into the state, and
-only the providers it touches are recomputed and upserted; every other
-feature row is carried over unchanged. The result equals a full rebuild
-over all rows received so far.
+Every rollup quantity except the distinct counts is a sum of per-claim
+contributions (``operators.features.claim_contributions``), and distinct
+counts grow only when a patient or physician is seen with a provider for the
+first time. The store therefore keeps two append-only logs:
 
-Each batch carries an id; a batch whose id is not newer than the last one
-applied is skipped, so replaying a batch after a failure changes nothing.
+* per-provider sums: a batch appends new totals for just the providers it
+  touches (their previous totals plus the batch's contributions), and
+* sightings: a batch appends the (provider, kind, value) sightings that were
+  not stored before.
+
+Providers without a batch row keep their rows untouched, and the feature
+table - assembled from the latest sums and the counted sightings - equals a
+full rebuild over every row received. Appending a batch id twice changes
+nothing, so a retried batch is safe.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import features as feature_ops
 from ..session import fresh_path
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import AppendLog
+
+SEEN_SCHEMA = "Provider string, kind string, value string"
 
 
 class ProviderFeatureStore:
-    """Provider features plus the state needed to refresh them incrementally."""
+    """Provider features plus the additive state needed to refresh them."""
 
-    def __init__(self, spark: SparkSession, path: str, beneficiaries: DataFrame, variant: str = "scoring"):
-        self.table = VersionedTable(spark, path)
-        self.beneficiaries = beneficiaries
-        self.variant = variant
+    def __init__(self, spark: SparkSession, path: str, beneficiaries: DataFrame):
+        self.spark = spark
+        self.patients = feature_ops.patient_totals(beneficiaries)
+        self.sums = AppendLog(spark, f"{path}/sums")
+        self.seen = AppendLog(spark, f"{path}/sightings")
 
     def features(self) -> DataFrame:
-        return self.table.read("features")
-
-    def last_batch(self) -> int:
-        note = self.table.last_note()
-        return int(note) if note not in (None, "") else -1
+        counts = self.seen.read(SEEN_SCHEMA).groupBy("Provider", "kind").agg(F.count(F.lit(1)).alias("n"))
+        return feature_ops.features_from_logs(self.sums.read(feature_ops.SUMS_SCHEMA), counts)
 
     def initialize(self, inpatient: DataFrame, outpatient: DataFrame, batch_id: int = 0) -> None:
         """Build the store from a first set of claim rows."""
         claims = feature_ops.provider_claims(inpatient, outpatient)
-        pairs = feature_ops.provider_patient_pairs(claims)
-        roles = feature_ops.physician_roles(claims)
-        self._commit_state(pairs, roles, None, batch_id)
-
-    def _commit_state(self, pairs: DataFrame, roles: DataFrame, touched: DataFrame | None, batch_id: int) -> None:
-        spark = self.table.spark
-        version, folder = self.table.begin()
-        # The merged state is written first; the feature step reads it back.
-        pairs.write.parquet(f"{folder}/pairs")
-        roles.write.parquet(f"{folder}/roles")
-        pairs = spark.read.parquet(f"{folder}/pairs")
-        roles = spark.read.parquet(f"{folder}/roles")
-        if touched is None:
-            features = feature_ops.features_from_state(pairs, roles, self.beneficiaries, self.variant)
-        else:
-            fresh = feature_ops.features_from_state(
-                pairs.join(touched, "Provider", "left_semi"),
-                roles.join(touched, "Provider", "left_semi"),
-                self.beneficiaries,
-                self.variant,
-            )
-            kept = self.features().join(touched, "Provider", "left_anti")
-            features = kept.unionByName(fresh)
-        features.write.parquet(f"{folder}/features")
-        self.table.publish(version, folder, note=str(batch_id))
+        self.seen.append(feature_ops.first_sightings(claims).distinct(), batch_id)
+        self.sums.append(feature_ops.provider_sums(claims, self.patients), batch_id)
 
     def apply_batch(self, inpatient: DataFrame, outpatient: DataFrame, batch_id: int) -> bool:
-        """Merge a claim batch and refresh the providers it touches; False if already applied."""
-        if batch_id <= self.last_batch():
+        """Fold a claim batch into the store; False if that batch was already applied."""
+        if self.sums.committed(batch_id):
             return False
         claims = feature_ops.provider_claims(inpatient, outpatient)
-        batch_pairs = feature_ops.provider_patient_pairs(claims)
-        batch_roles = feature_ops.physician_roles(claims)
-        touched = claims.select("Provider").distinct()
-        pairs = feature_ops.merge_pair_measures(self.table.read("pairs"), batch_pairs)
-        roles = feature_ops.merge_physician_roles(self.table.read("roles"), batch_roles)
-        self._commit_state(pairs, roles, touched, batch_id)
+        batch_sums = feature_ops.provider_sums(claims, self.patients)
+        stored = self.sums.read(feature_ops.SUMS_SCHEMA).where(F.col("batch") < batch_id)
+        cols = [c for c in batch_sums.columns if c != "Provider"]
+        previous = (
+            stored.join(batch_sums.select("Provider"), "Provider", "left_semi")
+            .groupBy("Provider")
+            .agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s"))
+            .select("Provider", "_s.*")
+        )
+        known = self.seen.read(SEEN_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
+        fresh = feature_ops.first_sightings(claims).distinct().join(known, ["Provider", "kind", "value"], "left_anti")
+        self.seen.append(fresh, batch_id)
+        self.sums.append(feature_ops.add_provider_sums(previous, batch_sums), batch_id)
         return True
 
 

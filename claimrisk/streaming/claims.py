@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
-from ..functions import columns as C
 from ..operators import features as feature_ops
 from ..operators import versions
 from ..sources.versioned import AppendLog, VersionedTable
@@ -86,54 +85,6 @@ def _claims_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def claim_contributions(claims: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each claim's additive share of its provider's rollup (see ``features.claim_rollup``).
-
-    With patients reduced to one row per BeneID, a claim matching k patient
-    rows contributes k times; unmatched claims count once with no patient
-    terms. Summing these per provider gives every rollup quantity except
-    the distinct counts.
-    """
-    j = claims.join(patients, "BeneID", "left")
-    fan = F.coalesce(F.col("bene_rows"), F.lit(1)).cast("long")
-    amount = F.col("InscClaimAmtReimbursed")
-    stay = C.length_of_stay()
-    start = F.unix_date("ClaimStartDt").cast("long")
-    has_start = F.col("ClaimStartDt").isNotNull()
-    return j.select(
-        "Provider",
-        (fan * F.col("ClaimID").isNotNull().cast("long")).alias("claim_ids"),
-        (fan * amount).alias("amount"),
-        (fan * amount.isNotNull().cast("long")).alias("amount_rows"),
-        amount.alias("amount_max"),
-        (fan * F.col("DeductibleAmtPaid")).alias("deductible"),
-        (fan * F.col("is_inpatient")).alias("inpatient"),
-        (fan * C.attending_is_operating()).alias("attending_operating"),
-        F.when(has_start, F.col("dob_rows") * start - F.col("dob_days")).alias("age_days"),
-        F.when(has_start, F.col("dob_rows")).alias("age_pairs"),
-        F.col("conditions").alias("conditions"),
-        F.col("bene_rows").alias("condition_rows"),
-        (fan * stay).alias("stay_days"),
-        (fan * stay.isNotNull().cast("long")).alias("stay_rows"),
-    )
-
-
-SUM_COLUMNS = [
-    "claim_ids", "amount", "amount_rows", "deductible", "inpatient", "attending_operating",
-    "age_days", "age_pairs", "conditions", "condition_rows", "stay_days", "stay_rows",
-]
-DISTINCT_KINDS = ["patient", "attending", "operating", "other", "any"]
-
-
-def first_sightings(claims: DataFrame) -> DataFrame:
-    """(Provider, kind, value): patients, physicians per role and physicians in any role."""
-    patients = claims.select("Provider", F.lit("patient").alias("kind"), F.col("BeneID").alias("value"))
-    long = feature_ops.physician_long(claims)
-    roles = long.select("Provider", F.col("role").alias("kind"), F.col("physician").alias("value"))
-    anyone = long.select("Provider", F.lit("any").alias("kind"), F.col("physician").alias("value"))
-    return patients.unionByName(roles).unionByName(anyone).where(F.col("value").isNotNull())
-
-
 class QueryGroup:
     """Several streaming queries started together and awaited together."""
 
@@ -179,10 +130,10 @@ class StreamingProviderFeatures:
 
     def start(self, records: DataFrame, checkpoint: str, trigger_once: bool = False) -> QueryGroup:
         claims = _claims_from_records(records)
-        sums = claim_contributions(claims, self.patients).groupBy("Provider").agg(
-            *[F.sum(c).alias(c) for c in SUM_COLUMNS], F.max("amount_max").alias("amount_max")
+        sums = feature_ops.claim_contributions(claims, self.patients).groupBy("Provider").agg(
+            *[F.sum(c).alias(c) for c in feature_ops.SUM_COLUMNS], F.max("amount_max").alias("amount_max")
         )
-        firsts = first_sightings(claims).dropDuplicates(["Provider", "kind", "value"])
+        firsts = feature_ops.first_sightings(claims).dropDuplicates(["Provider", "kind", "value"])
         writers = [
             sums.writeStream.outputMode("update").foreachBatch(self._sums).option("checkpointLocation", f"{checkpoint}/sums"),
             firsts.writeStream.outputMode("append").foreachBatch(self._sightings).option(
@@ -195,33 +146,4 @@ class StreamingProviderFeatures:
 
     def features(self) -> DataFrame:
         """The scoring feature table as of the last committed micro-batch."""
-        sums_schema = "Provider string, " + ", ".join(f"{c} long" for c in SUM_COLUMNS) + ", amount_max long"
-        log = self.sums.read(sums_schema)
-        cols = [c for c in log.columns if c not in ("Provider", "batch")]
-        latest = log.groupBy("Provider").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s")).select("Provider", "_s.*")
-        seen = self.sightings.read("Provider string, kind string, n long")
-        counts = seen.groupBy("Provider").pivot("kind", DISTINCT_KINDS).agg(F.sum("n"))
-        joined = latest.join(counts, "Provider", "left")
-        zero = F.lit(0).cast("bigint")
-        total = F.col("claim_ids")
-        inpatient_n = F.coalesce(F.col("inpatient"), zero)
-        return joined.select(
-            "Provider",
-            total.alias("total_claims"),
-            F.coalesce(F.col("amount"), zero).alias("total_reimbursement"),
-            F.try_divide(F.col("amount"), F.col("amount_rows")).alias("mean_reimbursement"),
-            F.col("amount_max").alias("max_reimbursement"),
-            F.coalesce(F.col("deductible"), zero).alias("total_deductible"),
-            inpatient_n.alias("inpatient_claims"),
-            F.coalesce(F.col("patient"), zero).alias("unique_patients"),
-            F.coalesce(F.col("attending"), zero).alias("unique_attending_physicians"),
-            F.coalesce(F.col("operating"), zero).alias("unique_operating_physicians"),
-            F.coalesce(F.col("other"), zero).alias("unique_other_physicians"),
-            F.coalesce(F.col("attending_operating"), zero).alias("attending_is_operating_count"),
-            (F.try_divide(F.col("age_days"), F.col("age_pairs")) / F.lit(C.DAYS_PER_YEAR)).alias("avg_patient_age"),
-            F.try_divide(F.col("conditions"), F.col("condition_rows")).alias("avg_chronic_conditions"),
-            F.try_divide(F.col("stay_days"), F.col("stay_rows")).alias("avg_length_of_stay"),
-            (total - inpatient_n).alias("outpatient_claims"),
-            F.try_divide(inpatient_n, total).alias("inpatient_ratio"),
-            F.coalesce(F.col("any"), zero).alias("unique_total_physicians"),
-        )
+        return feature_ops.features_from_logs(self.sums.read(feature_ops.SUMS_SCHEMA), self.sightings.read(feature_ops.SIGHTINGS_SCHEMA))
