@@ -10,6 +10,8 @@ drop each other.
 The clock (latest arrival, latest event time overall and before that
 arrival) is three numbers carried from batch to batch; within a batch the
 running maximum is computed with bucket offsets, not a single-task window.
+Totals are additive, so each batch appends its own totals and clock to two
+logs and the monthly table is their sum when read.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ordering import running_max_before
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import AppendLog
 
 TOTALS_SCHEMA = "source string, month date, accepted_rows long, accepted_amount long, dropped_rows long"
 CLOCK_SCHEMA = "last_received timestamp, max_event date, max_event_before_last date"
@@ -28,17 +30,24 @@ CLOCK_SCHEMA = "last_received timestamp, max_event date, max_event_before_last d
 class MonthlyWatermarkTotals:
     def __init__(self, spark: SparkSession, path: str, delay_days: int = 30):
         self.spark = spark
-        self.table = VersionedTable(spark, path)
+        self.totals_log = AppendLog(spark, f"{path}/totals")
+        self.clock_log = AppendLog(spark, f"{path}/clock")
         self.delay_days = delay_days
 
+    def _clock_before(self, batch_id: int):
+        rows = (
+            self.clock_log.read(CLOCK_SCHEMA)
+            .where(F.col("batch") < batch_id)
+            .orderBy(F.col("batch").desc())
+            .limit(1)
+            .collect()
+        )
+        return rows[0] if rows else None
+
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        note = self.table.last_note()
-        if note not in (None, "") and int(note) >= batch_id:
+        if self.totals_log.committed(batch_id):
             return
-        if self.table.exists():
-            totals, clock = self.table.read("totals"), self.table.read("clock").first()
-        else:
-            totals, clock = self.spark.createDataFrame([], TOTALS_SCHEMA), None
+        clock = self._clock_before(batch_id)
         rows = batch.select(
             "source", "ReceivedAt", F.col("ClaimEndDt").alias("event"), F.col("InscClaimAmtReimbursed").alias("amount")
         )
@@ -58,10 +67,9 @@ class MonthlyWatermarkTotals:
             F.coalesce(F.sum(F.when(~F.col("dropped"), F.col("amount"))), F.lit(0)).alias("accepted_amount"),
             F.count_if(F.col("dropped")).alias("dropped_rows"),
         )
-        merged = totals.unionByName(batch_totals).groupBy("source", "month").agg(
-            *[F.sum(c).cast("long").alias(c) for c in ("accepted_rows", "accepted_amount", "dropped_rows")]
-        )
-        self.table.commit({"totals": merged, "clock": self._advance(rows, clock)}, note=str(batch_id))
+        # The clock goes first: a retry recomputes from the clock before this batch.
+        self.clock_log.append(self._advance(rows, clock), batch_id)
+        self.totals_log.append(batch_totals, batch_id)
 
     def _advance(self, rows: DataFrame, clock) -> DataFrame:
         last = rows.agg(F.max("ReceivedAt")).first()[0]
@@ -85,7 +93,10 @@ class MonthlyWatermarkTotals:
         return writer.start()
 
     def totals(self) -> DataFrame:
-        return self.table.read("totals")
+        log = self.totals_log.read(TOTALS_SCHEMA)
+        return log.groupBy("source", "month").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("accepted_rows", "accepted_amount", "dropped_rows")]
+        )
 
 
 def _max(a, b):
