@@ -138,7 +138,7 @@ def take_words(documents: DataFrame, taken: DataFrame) -> DataFrame:
     """
     columns = documents.columns
     space, word = r"[\x20\x09-\x0D]*+", r"[^\x20\x09-\x0D]++"
-    cut = F.regexp_extract("text", F.concat(F.lit(f"^(?:{space}{word}){{"), F.col("_words"), F.lit("}+")), F.lit(0))
+    cut = F.regexp_substr("text", F.concat(F.lit(f"^(?:{space}{word}){{"), F.col("_words"), F.lit("}+")))
     amounts = taken.filter("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     # Slots of one document: full copies, then what is left.
     slots = F.transform(
