@@ -104,15 +104,23 @@ def golay_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _with_keys(prints: DataFrame) -> DataFrame:
+    """Fingerprints (bits, docs, component) once for each of their keys, dealt out by key.
+
+    About 80 rows come from each fingerprint, so the fingerprints are spread
+    over all tasks first.
+    """
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):
                 part = batch.slice(at, 2048)
                 row, key = golay_keys(part.column(0).to_numpy().view(np.uint64))
                 taken = [c.take(pa.array(row)) for c in part.columns]
-                yield pa.RecordBatch.from_arrays([*taken, pa.array(key)], ["bits", "docs", "key"])
+                yield pa.RecordBatch.from_arrays([*taken, pa.array(key)], ["bits", "docs", "component", "key"])
 
-    return textscan.map_batches(prints.select("bits", "docs"), scan, "bits long, docs long, key int")
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.select("bits", "docs", "component").repartition(tasks, "bits")
+    return textscan.map_batches(spread, scan, "bits long, docs long, component long, key int").repartition("key")
 
 
 def _near(a: str, b: str) -> Column:
@@ -120,37 +128,31 @@ def _near(a: str, b: str) -> Column:
 
 
 def fingerprint_groups(prints: DataFrame) -> DataFrame:
-    """(bits, component) of all fingerprints (bits, docs) that link to another.
+    """(bits, docs, component) of all fingerprints (bits, docs).
 
     In each key's group, members are first compared with the most frequent one
     only, which joins up large groups of near copies. Then members that do not
     belong to that one's component are compared with the others. So no link
     between components is lost, and no group is paired with itself.
     """
-    keyed = _with_keys(prints)
-    best = F.max(F.struct("docs", "bits")).getField("bits").alias("centre")
-    groups = keyed.groupBy("key").agg(best, F.count("*").alias("n")).filter("n > 1").drop("n")
-    shared = materialize(keyed.join(groups, "key").select("key", "bits", "centre"), "shared-keys")
-    stars = shared.filter(_near("bits", "centre") & (F.col("bits") != F.col("centre"))).select(F.col("bits").alias("a"), F.col("centre").alias("b")).distinct()
-    stars = connected_components(stars)
-    member = stars.select(F.col("node").alias("bits"), "component")
-    centre = stars.select(F.col("node").alias("centre"), F.col("component").alias("main"))
-    placed = materialize(
-        shared.join(member, "bits", "left")
-        .join(centre, "centre", "left")
-        .select("key", "bits", F.coalesce("component", "bits").alias("component"), F.coalesce("main", "centre").alias("main")),
-        "placed-keys",
-    )
-    outside = placed.filter("component <> main").select("key", F.col("bits").alias("out_bits"), F.col("component").alias("a"))
-    across = (
-        outside.join(placed.select("key", "bits", F.col("component").alias("b")), "key")
-        .filter((F.col("a") != F.col("b")) & _near("out_bits", "bits"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    merged = connected_components(across).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    nodes = member.unionByName(across.select(F.explode(F.array("a", "b")).alias("bits")).withColumn("component", F.col("bits"))).groupBy("bits").agg(F.min("component").alias("component"))
-    return nodes.join(merged, "component", "left").select("bits", F.coalesce("merged", "component").alias("component"))
+    centre = F.max(F.struct("docs", "bits", "component")).alias("centre")
+    keyed = _with_keys(prints.withColumn("component", F.col("bits")))
+    groups = keyed.groupBy("key").agg(centre, F.count("*").alias("n")).filter("n > 1").select("key", F.col("centre.bits").alias("b"))
+    stars = keyed.join(groups, "key").filter((F.col("bits") != F.col("b")) & _near("bits", "b")).select(F.col("bits").alias("a"), "b")
+    joined = _merge(prints.withColumn("component", F.col("bits")), stars.distinct())
+    keyed = _with_keys(joined)
+    several = F.min("component") != F.max("component")
+    groups = keyed.groupBy("key").agg(centre, several.alias("several")).filter("several").select("key", F.col("centre.component").alias("main"))
+    outside = keyed.join(groups, "key").filter("component <> main").select("key", F.col("bits").alias("out_bits"), F.col("component").alias("a"))
+    across = outside.join(keyed.select("key", "bits", F.col("component").alias("b")), "key").filter((F.col("a") != F.col("b")) & _near("out_bits", "bits"))
+    return _merge(joined, across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _merge(prints: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace each component by the least one that it is linked to."""
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    named = prints.join(merged, "component", "left").select("bits", "docs", F.coalesce("merged", "component").alias("component"))
+    return materialize(named, "fingerprint-groups")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -164,8 +166,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     link to each other; an empty table gives no rows.
     """
     found = materialize(fingerprints(documents, shingle_words), "fingerprints")
-    prints = found.groupBy("bits").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"))
-    named = materialize(prints.join(fingerprint_groups(prints), "bits", "left").withColumn("component", F.coalesce("component", "bits")), "fingerprint-groups")
+    prints = materialize(found.groupBy("bits").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
+    named = fingerprint_groups(prints).join(prints.select("bits", "first_doc"), "bits")
     least = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     return found.join(named.join(least, "component").select("bits", "component_id"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
