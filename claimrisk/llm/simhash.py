@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm import textscan
@@ -135,16 +135,16 @@ def fingerprint_groups(prints: DataFrame) -> DataFrame:
     belong to that one's component are compared with the others. So no link
     between components is lost, and no group is paired with itself.
     """
-    centre = F.max(F.struct("docs", "bits", "component")).alias("centre")
+    group = Window.partitionBy("key")
     keyed = _with_keys(prints.withColumn("component", F.col("bits")))
-    groups = keyed.groupBy("key").agg(centre, F.count("*").alias("n")).filter("n > 1").select("key", F.col("centre.bits").alias("b"))
-    stars = keyed.join(groups, "key").filter((F.col("bits") != F.col("b")) & _near("bits", "b")).select(F.col("bits").alias("a"), "b")
+    centred = keyed.select("bits", F.max(F.struct("docs", "bits")).over(group).getField("bits").alias("b"))
+    stars = centred.filter((F.col("bits") != F.col("b")) & _near("bits", "b")).select(F.col("bits").alias("a"), "b")
     joined = _merge(prints.withColumn("component", F.col("bits")), stars.distinct())
     keyed = _with_keys(joined)
-    several = F.min("component") != F.max("component")
-    groups = keyed.groupBy("key").agg(centre, several.alias("several")).filter("several").select("key", F.col("centre.component").alias("main"))
-    outside = keyed.join(groups, "key").filter("component <> main").select("key", F.col("bits").alias("out_bits"), F.col("component").alias("a"))
-    across = outside.join(keyed.select("key", "bits", F.col("component").alias("b")), "key").filter((F.col("a") != F.col("b")) & _near("out_bits", "bits"))
+    main = F.max(F.struct("docs", "bits", "component")).over(group).getField("component")
+    placed = keyed.select("key", F.col("bits").alias("out_bits"), F.col("component").alias("a"), main.alias("main"))
+    others = keyed.select("key", "bits", F.col("component").alias("b"))
+    across = placed.filter("a <> main").join(others, "key").filter((F.col("a") != F.col("b")) & _near("out_bits", "bits"))
     return _merge(joined, across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
