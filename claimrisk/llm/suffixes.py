@@ -22,6 +22,9 @@ from claimrisk.llm import textscan
 from claimrisk.session import materialize
 
 KMER_WORDS = 16
+# The nearest suffix shares the most words to the right, but perhaps none to the
+# left, so a few on each side are compared.
+NEIGHBOURS = 4
 _ORDER = ("suffix", "before", "doc_id", "start")
 _MATCH = "doc_id long, start int, stop int, other_doc_id long, other_start int"
 
@@ -133,8 +136,13 @@ def _neighbours(least_words: int, with_edges: bool):
             # The last run may go on in the next batch, so it waits.
             ready = np.arange(skip, len(doc) if final else new[-1])
             before, after = new[run[ready]] - 1, np.r_[new[1:], len(doc)][run[ready]]
-            pairs = [match(a, ready[ok], other[ok]) for other, ok in ((before, before >= 0), (after, after < len(doc)))]
-            keep = len(doc) if final else max(0, int(new[-1]) - 1)
+            pairs = []
+            for step in range(NEIGHBOURS):
+                for other in (before - step, after + step):
+                    ok = (other >= 0) & (other < len(doc))
+                    ok[ok] = doc[other[ok]] != doc[ready[ok]]
+                    pairs.append(match(a, ready[ok], other[ok]))
+            keep = len(doc) if final else max(0, int(new[-1]) - NEIGHBOURS)
             return [np.concatenate(x) for x in zip(*pairs, strict=True)], rows.slice(keep), int(new[-1]) - keep
 
         skip = 0

@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 from claimrisk.llm import decontamination, language, mixing, simhash, tokens
 from claimrisk.session import fresh_path, materialize
 
-# Cosine with the nearest language below which a text is taken for no language.
-LEAST_LANGUAGE_SCORE = 0.1
-
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language: without letters, or unlike all languages."""
+    """Drop documents without a language: null texts and those without a letter.
+
+    Short texts stay even when their score is low.
+    """
     prototypes = language.learn_languages(docs.filter(~language.held_out(F.col("doc_id"))))
     predicted = language.predict_languages(docs, prototypes)
-    unknown = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)
-    return docs.join(predicted.filter(unknown).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(predicted.filter(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
