@@ -250,53 +250,28 @@ def with_inpatient_ratio(features: DataFrame) -> DataFrame:
     )
 
 
-# Estimates at or below this are replaced by exact counts; with 1% relative
-# error an estimate this low means the true count is far below it, so every
-# count up to 100 is exact.
-EXACT_BELOW = 150
+def approx_provider_distincts(inpatient: DataFrame, outpatient: DataFrame, log_entries: int = 12) -> DataFrame:
+    """Provider rollup with approximate distinct counts of patients and physicians.
 
-
-def approx_provider_distincts(inpatient: DataFrame, outpatient: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Provider rollup with HyperLogLog distinct counts of patients and physicians.
-
-    Large counts are sketches (relative error ``rsd``); small ones are made
-    exact by counting the distinct values of just those providers, a
-    semi-join whose work is bounded by EXACT_BELOW values per provider.
+    One aggregation keeps a theta sketch per provider for patients and for each
+    physician role; the role sketches are united for the count over all roles.
+    A sketch is exact up to 2**log_entries values and errs by about
+    2**(-log_entries / 2) beyond.
     """
-    claims = provider_claims(inpatient, outpatient)
-    long = physician_long(claims)
-    base = claims.groupBy("Provider").agg(
+    roles = ("AttendingPhysician", "OperatingPhysician", "OtherPhysician")
+    sketches = provider_claims(inpatient, outpatient).groupBy("Provider").agg(
         F.count("ClaimID").alias("total_claims"),
-        F.approx_count_distinct("BeneID", rsd).alias("unique_patients"),
-        F.approx_count_distinct("AttendingPhysician", rsd).alias("unique_attending_physicians"),
+        *[F.theta_sketch_agg(c, log_entries).alias(c) for c in ("BeneID", *roles)],
     )
-    everyone = long.groupBy("Provider").agg(F.approx_count_distinct("physician", rsd).alias("unique_total_physicians"))
-    sketch = base.join(everyone, "Provider", "left").select(
+    everyone = F.theta_union(F.theta_union(*roles[:2], log_entries), roles[2], log_entries)
+    return sketches.select(
         "Provider",
         "total_claims",
-        "unique_patients",
-        "unique_attending_physicians",
-        F.coalesce(F.col("unique_total_physicians"), F.lit(0)).alias("unique_total_physicians"),
+        F.theta_sketch_estimate("BeneID").cast("bigint").alias("unique_patients"),
+        F.theta_sketch_estimate("AttendingPhysician").cast("bigint").alias("unique_attending_physicians"),
+        F.theta_sketch_estimate(everyone).cast("bigint").alias("unique_total_physicians"),
     )
 
-    def exact(small: DataFrame, rows: DataFrame, value: str, name: str) -> DataFrame:
-        picked = rows.join(small, "Provider", "left_semi").where(F.col(value).isNotNull())
-        return picked.groupBy("Provider").agg(F.count_distinct(value).alias(name))
-
-    out = sketch
-    for name, rows, value in (
-        ("unique_patients", claims, "BeneID"),
-        ("unique_attending_physicians", claims, "AttendingPhysician"),
-        ("unique_total_physicians", long, "physician"),
-    ):
-        small = sketch.where(F.col(name) <= EXACT_BELOW).select("Provider")
-        fixed = exact(small, rows, value, f"_exact_{name}")
-        out = out.join(fixed, "Provider", "left").withColumn(
-            name,
-            F.when(F.col(name) <= EXACT_BELOW, F.coalesce(F.col(f"_exact_{name}"), F.lit(0))).otherwise(F.col(name)),
-        ).drop(f"_exact_{name}")
-    return out.select(*[F.col(c).cast("bigint") if c != "Provider" else F.col(c) for c in sketch.columns])
-
 
 def claim_contributions(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Each claim's additive share of its provider's rollup (see ``features.claim_rollup``).

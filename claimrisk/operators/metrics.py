@@ -57,31 +57,30 @@ def _walk(df: DataFrame, score: str, label: str, groups: list[str]) -> DataFrame
         ["pos", "neg"],
     )
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return walked.join(totals, on=groups, how="inner")
+    # One row per group of items (a model, a fold).
+    return walked.join(F.broadcast(totals), on=groups, how="inner")
 
 
 def roc_auc(df: DataFrame, score: str = SCORE, label: str = LABEL, groups: Sequence[str] = ()) -> DataFrame:
     """Probability that a positive outscores a negative, ties counting half.
 
     Exact, from counts per distinct score: sum of pos * (negatives below +
-    half the tied negatives), over P * N. NULL when a class is absent.
+    half the tied negatives), over P * N. NULL when a class is absent. Without
+    ``groups`` there is always one row, also for an empty table.
     """
     keyed, keys = _keyed(df, groups)
     walked = _walk(keyed, score, label, keys)
     below = F.col("N") - F.col("cum_neg")
-    out = walked.groupBy(*keys).agg(
+    out = walked.groupBy(*groups).agg(
         F.sum(F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("wins"),
-        F.first("P").alias("positives"),
-        F.first("N").alias("negatives"),
+        F.coalesce(F.first("P"), F.lit(0)).alias("positives"),
+        F.coalesce(F.first("N"), F.lit(0)).alias("negatives"),
     )
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),
         F.col("wins") / (F.col("positives") * F.col("negatives")).cast("double"),
     )
-    return _unkeyed(
-        out.select(*keys, auc.alias("roc_auc"), F.col("positives").cast("bigint"), F.col("negatives").cast("bigint")),
-        groups,
-    )
+    return out.select(*groups, auc.alias("roc_auc"), F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"))
 
 
 def binned_roc_auc(
@@ -97,14 +96,13 @@ def binned_roc_auc(
 def average_precision(df: DataFrame, score: str = SCORE, label: str = LABEL, groups: Sequence[str] = ()) -> DataFrame:
     """Step-wise average precision: sum over distinct scores of (recall gain) x precision.
 
-    NULL when there are no positives.
+    NULL when there are no positives; one row for an empty ungrouped table.
     """
     keyed, keys = _keyed(df, groups)
     walked = _walk(keyed, score, label, keys)
     precision = F.try_divide(F.col("cum_pos").cast("double"), F.col("cum_pos") + F.col("cum_neg"))
     gain = F.try_divide(F.col("pos").cast("double"), F.col("P"))
-    out = walked.groupBy(*keys).agg(F.when(F.first("P") > 0, F.sum(gain * precision)).alias("average_precision"))
-    return _unkeyed(out, groups)
+    return walked.groupBy(*groups).agg(F.when(F.first("P") > 0, F.sum(gain * precision)).alias("average_precision"))
 
 
 def roc_curve(df: DataFrame, score: str = SCORE, label: str = LABEL, groups: Sequence[str] = ()) -> DataFrame:
@@ -178,17 +176,13 @@ def trapezoid_auc(curve: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def confusion_counts(df: DataFrame, predicted: str, label: str = LABEL, groups: Sequence[str] = ()) -> DataFrame:
     """Counts of (actual, predicted) for every cell of the 2 x 2 table, 0 when empty."""
-    keyed, keys = _keyed(df, groups)
     y, p = F.col(label).cast("int"), F.col(predicted).cast("int")
-    per = keyed.groupBy(*keys).agg(
+    per = df.groupBy(*groups).agg(
         *[F.count_if((y == a) & (p == q)).alias(f"c{a}{q}") for a in (0, 1) for q in (0, 1)]
     )
     cells = ", ".join(f"{a}, {q}, c{a}{q}" for a in (0, 1) for q in (0, 1))
-    out = per.selectExpr(*keys, f"stack(4, {cells}) AS (actual, predicted, count)")
-    return _unkeyed(
-        out.select(*keys, F.col("actual").cast("int"), F.col("predicted").cast("int"), F.col("count").cast("bigint")),
-        groups,
-    )
+    out = per.selectExpr(*groups, f"stack(4, {cells}) AS (actual, predicted, count)")
+    return out.select(*groups, F.col("actual").cast("int"), F.col("predicted").cast("int"), F.col("count").cast("bigint"))
 
 
 def f1_from_counts(tp, fp, fn):

@@ -139,4 +139,5 @@ def top_features(importances: DataFrame, value: str = "importance", k: int = 10,
 def _active():
     from pyspark.sql import SparkSession
 
-    return SparkSession.getActiveSession()
+    # Fits run in worker threads, which have no active session of their own.
+    return SparkSession.builder.getOrCreate()

@@ -54,7 +54,7 @@ def preview_scores(scores: DataFrame, rows: int = 10) -> DataFrame:
 def percent_text(fraction: Column, places: int = 1) -> Column:
     """``fraction * 100`` as text with ``places`` decimals (half-even) and a '%'."""
     pct = C.round_half_even(fraction * F.lit(100.0), places)
-    return F.format_string(f"%.{places}f%%", pct)
+    return F.when(pct.isNotNull(), F.format_string(f"%.{places}f%%", pct))
 
 
 def risk_columns() -> list[Column]:
@@ -77,7 +77,7 @@ def money_text(amount: Column) -> Column:
 
 
 def one_decimal(value: Column) -> Column:
-    return F.format_string("%.1f", C.round_half_even(value.cast("double"), 1))
+    return F.when(value.isNotNull(), F.format_string("%.1f", C.round_half_even(value.cast("double"), 1)))
 
 
 def provider_card(features: DataFrame) -> DataFrame:

@@ -363,15 +363,13 @@ def smote(
     base = materialize(df.select("Provider", F.col("label").cast("int"), *[F.col(c).cast("double") for c in features]))
     counts = class_counts(base)
     out = base.withColumn("synthetic", F.lit(False))
-    if len(counts) < 2:
-        return out
-    minority = min(counts, key=lambda c: (counts[c], c))
-    m, big = counts[minority], max(counts.values())
-    need = big - m
-    if need == 0:
-        return out
+    minority = min((0, 1), key=lambda c: (counts.get(c, 0), c))
+    m = counts.get(minority, 0)
     if m < k + 1:
         raise ValueError(f"SMOTE needs at least {k + 1} minority rows, found {m}")
+    need = max(counts.values()) - m
+    if need == 0:
+        return out
     points = materialize(minority_points(base, features, minority))
     neighbours = nearest_neighbours(points, len(features), seed, k, exact)
     drawn = points.withColumn("_draw", C.seeded_hash(seed, F.col("Provider")))

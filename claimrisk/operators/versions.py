@@ -39,9 +39,10 @@ def row_digest(columns: list[str]) -> Column:
     """96-bit fingerprint of a row's content from two native hashes (NULLs included).
 
     Used to tell rows apart within one claim or patient ID, where a clash
-    of both hashes between different rows is vanishingly unlikely.
+    of both hashes between different rows is vanishingly unlikely. The hashes
+    skip NULLs, so each value comes with a flag that says whether it is one.
     """
-    cols = [F.col(c) for c in columns]
+    cols = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
     return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
 
 

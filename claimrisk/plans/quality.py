@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import quality, versions
-from ..session import fresh_path
 from ..sources.tables import load_feed, read_table, write_table
 from ..sources.versioned import VersionedTable
 
@@ -39,20 +37,14 @@ def claim_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed in one pass: clean rows to the claims folder, failing rows to quarantine.
+    """Write clean claim rows unchanged to one table and failing rows to another.
 
-    The rows are written once, partitioned by status, so ``status=clean``
-    holds the clean claims unchanged and ``status=quarantined`` the rows that
-    fail a rule, with their reasons. Returns the quarantined rows.
+    Returns the quarantined rows with their reasons; none for a clean feed.
     """
     feed = load_feed(spark, data_dir)
-    marked = quality.with_quarantine_reasons(feed.inpatient, feed.outpatient).withColumn(
-        "status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-    )
-    path = fresh_path(spark, "claims_checked")
-    marked.write.mode("errorifexists").partitionBy("status").parquet(path)
-    held = spark.read.parquet(f"{path}/status=quarantined")
-    return held.select("source", "ClaimID", "Provider", "ReceivedAt", "reasons")
+    clean, held = quality.split_quarantine(feed.inpatient, feed.outpatient)
+    write_table(clean, "claims_clean")
+    return write_table(held, "claims_quarantined")
 
 
 def beneficiary_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
