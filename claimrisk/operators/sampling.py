@@ -285,8 +285,11 @@ def _band_pairs(queries: DataFrame, candidates: DataFrame, window: DataFrame, k:
     The window's (k - same)-th distance r bounds the query's true neighbour
     distance, and |key(a) - key(b)| <= |a - b| for a unit direction, so all
     true neighbours lie within r on the projection. Queries and candidates
-    meet through fixed-width projection bins (an equi-join). A query whose
-    window held too few candidates already saw every candidate.
+    meet through projection bins (an equi-join). Bins double in width from level
+    to level, and a query uses the level where a bin is as wide as its r, so even
+    a point far from all others looks into three bins at most. The levels in use
+    are a few dozen numbers at most. A query whose window held too few candidates
+    already saw every candidate.
     """
     ranked = window.withColumn("_r", F.row_number().over(Window.partitionBy("Provider").orderBy("dist", "cProvider")))
     bound = ranked.where(F.col("_r") == F.lit(k) - F.col("same")).select("Provider", F.col("dist").alias("r"))
@@ -295,14 +298,19 @@ def _band_pairs(queries: DataFrame, candidates: DataFrame, window: DataFrame, k:
     width = q.agg(F.percentile_approx("r", 0.5)).first()[0] or 1.0
     width = max(float(width), 1e-9)
     slack = F.col("r") * F.lit(1 + 1e-9) + F.lit(1e-12)
-    lo = F.floor((F.col("key") - slack) / F.lit(width)).cast("long")
-    hi = F.floor((F.col("key") + slack) / F.lit(width)).cast("long")
-    banded = q.select("Provider", "vid", "vec", "same", "key", "r", F.explode(F.sequence(lo, hi)).alias("bin"))
-    cand = candidates.withColumn("ckey", _key("cvec", direction)).withColumn(
-        "bin", F.floor(F.col("ckey") / F.lit(width)).cast("long")
+    level = F.greatest(F.lit(0), F.ceil(F.log2(slack / F.lit(width)))).cast("int")
+    q = materialize(q.withColumn("level", level))
+    levels = [int(row.level) for row in q.select("level").distinct().collect()]
+    size = F.lit(width) * F.pow(F.lit(2.0), F.col("level"))
+    lo, hi = (F.floor((F.col("key") + way * slack) / size).cast("long") for way in (-1, 1))
+    banded = q.select("Provider", "vid", "vec", "same", "key", "r", "level", F.explode(F.sequence(lo, hi)).alias("bin"))
+    cand = (
+        candidates.withColumn("ckey", _key("cvec", direction))
+        .withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
+        .withColumn("bin", F.floor(F.col("ckey") / size).cast("long"))
     )
     hits = (
-        banded.join(cand, "bin")
+        banded.join(cand, ["level", "bin"])
         .where((F.col("cvid") != F.col("vid")) & (F.abs(F.col("ckey") - F.col("key")) <= slack))
         .withColumn("dist", _distance(F.col("vec"), F.col("cvec")))
         .where(F.col("dist") <= slack)

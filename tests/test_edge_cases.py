@@ -1,5 +1,6 @@
 """Null, empty and clean inputs, and the error of approximate counts."""
 
+import math
 from dataclasses import replace
 
 import pytest
@@ -43,6 +44,19 @@ def test_smote_needs_six_minority_rows(spark, labels):
         sampling.smote(table)
 
 
+def test_neighbours_with_one_point_far_off(spark):
+    size = len(sampling.FEATURES)
+    vectors = {f"P{i:02}": [float((i * 7 + j * 3) % 11 + i) for j in range(size)] for i in range(60)} | {"far": [5e8] * size}
+    table = spark.createDataFrame([(p, 1, *v) for p, v in vectors.items()], ["Provider", "label", *sampling.FEATURES])
+    points = sampling.minority_points(table, sampling.FEATURES, 1)
+    got = {}
+    for r in sampling.nearest_neighbours(points, size).collect():
+        got.setdefault(r.Provider, []).append(math.dist(vectors[r.Provider], r.nvec))
+    for p, v in vectors.items():
+        nearest = sorted(math.dist(v, w) for other, w in vectors.items() if other != p)[: sampling.NEIGHBOURS]
+        assert sorted(got[p]) == pytest.approx(nearest)
+
+
 def test_approximate_distincts(spark, small_dir):
     feed = load_feed(spark, small_dir)
     got = {r.Provider: r for r in features.approx_provider_distincts(feed.inpatient, feed.outpatient).collect()}
