@@ -19,6 +19,8 @@ all-role counts in one pass without Spark's per-distinct row expansion.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ from .claims import condition_columns, union_claims
 
 ROLE_BITS = {"attending": 1, "operating": 2, "other": 4}
 
+# What one feature row describes; features per month add the month.
+PER_PROVIDER = ("Provider",)
+
 # Claim columns the rollup reads; everything else is pruned at the scan.
 _CLAIM_COLUMNS = [
     "Provider",
@@ -63,11 +68,11 @@ def patient_totals(beneficiaries: DataFrame) -> DataFrame:
     )
 
 
-def provider_patient_pairs(claims: DataFrame) -> DataFrame:
-    """Additive partial measures per (Provider, BeneID)."""
+def provider_patient_pairs(claims: DataFrame, by: Sequence[str] = PER_PROVIDER) -> DataFrame:
+    """Additive partial measures per (Provider, BeneID), or per ``by`` and BeneID."""
     amount = F.col("InscClaimAmtReimbursed")
     stay = C.length_of_stay()
-    return claims.groupBy("Provider", "BeneID").agg(
+    return claims.groupBy(*by, "BeneID").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("ClaimID").alias("claim_ids"),
         F.sum(amount).alias("amount"),
@@ -83,7 +88,7 @@ def provider_patient_pairs(claims: DataFrame) -> DataFrame:
     )
 
 
-def claim_rollup(pairs: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+def claim_rollup(pairs: DataFrame, beneficiaries: DataFrame, by: Sequence[str] = PER_PROVIDER) -> DataFrame:
     """Counts, sums, means and the patient count per provider, from pair measures."""
     pairs = pairs.join(patient_totals(beneficiaries), on="BeneID", how="left")
     fan = F.coalesce(F.col("bene_rows"), F.lit(1))
@@ -95,7 +100,7 @@ def claim_rollup(pairs: DataFrame, beneficiaries: DataFrame) -> DataFrame:
         F.col("dob_rows") * F.col("start_days") - F.col("start_rows") * F.col("dob_days")
     )
     age_pairs = F.sum(F.col("start_rows") * F.col("dob_rows"))
-    return pairs.groupBy("Provider").agg(
+    return pairs.groupBy(*by).agg(
         fanned("claim_ids").alias("total_claims"),
         F.coalesce(fanned("amount"), F.lit(0)).alias("total_reimbursement"),
         F.try_divide(fanned("amount"), fanned("amount_rows")).alias("mean_reimbursement"),
@@ -112,13 +117,13 @@ def claim_rollup(pairs: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     )
 
 
-def physician_long(claims: DataFrame) -> DataFrame:
+def physician_long(claims: DataFrame, by: Sequence[str] = PER_PROVIDER) -> DataFrame:
     """Claims melted to (Provider, role, physician), NULL physicians dropped."""
     pairs = ", ".join(
         f"'{role}', {column}" for role, column in schemas.PHYSICIAN_ROLES.items()
     )
     return (
-        claims.selectExpr("Provider", f"stack({len(schemas.PHYSICIAN_ROLES)}, {pairs}) AS (role, physician)")
+        claims.selectExpr(*by, f"stack({len(schemas.PHYSICIAN_ROLES)}, {pairs}) AS (role, physician)")
         .where(F.col("physician").isNotNull())
     )
 
@@ -129,12 +134,12 @@ def _role_bit():
     return bit.otherwise(F.lit(ROLE_BITS["other"]))
 
 
-def physician_roles(claims: DataFrame) -> DataFrame:
+def physician_roles(claims: DataFrame, by: Sequence[str] = PER_PROVIDER) -> DataFrame:
     """(Provider, physician, roles): a bit mask of the roles each physician held."""
-    return physician_long(claims).groupBy("Provider", "physician").agg(F.bit_or(_role_bit()).alias("roles"))
+    return physician_long(claims, by).groupBy(*by, "physician").agg(F.bit_or(_role_bit()).alias("roles"))
 
 
-def physician_counts(roles: DataFrame) -> DataFrame:
+def physician_counts(roles: DataFrame, by: Sequence[str] = PER_PROVIDER) -> DataFrame:
     """Distinct physicians per provider in each role and over all roles.
 
     Physician IDs compare exactly (no trimming); one ID in two roles counts
@@ -144,7 +149,7 @@ def physician_counts(roles: DataFrame) -> DataFrame:
     def has(role: str):
         return F.count_if((F.col("roles").bitwiseAND(F.lit(ROLE_BITS[role]))) != 0)
 
-    return roles.groupBy("Provider").agg(
+    return roles.groupBy(*by).agg(
         has("attending").alias("attending"),
         has("operating").alias("operating"),
         has("other").alias("other"),
@@ -153,15 +158,19 @@ def physician_counts(roles: DataFrame) -> DataFrame:
 
 
 def features_from_state(
-    pairs: DataFrame, roles: DataFrame, beneficiaries: DataFrame, variant: str = "scoring"
+    pairs: DataFrame,
+    roles: DataFrame,
+    beneficiaries: DataFrame,
+    variant: str = "scoring",
+    by: Sequence[str] = PER_PROVIDER,
 ) -> DataFrame:
     """Provider features from pair measures and physician role masks.
 
     Pair measures and role masks are the rollup's pre-aggregated inputs;
     this turns them into the feature columns.
     """
-    rollup = claim_rollup(pairs, beneficiaries)
-    joined = rollup.join(physician_counts(roles), on="Provider", how="left")
+    rollup = claim_rollup(pairs, beneficiaries, by)
+    joined = rollup.join(physician_counts(roles, by), on=list(by), how="left")
     total = F.col("total_claims")
     inpatient_n = F.col("inpatient_claims")
     outpatient_n = total - inpatient_n
@@ -171,7 +180,7 @@ def features_from_state(
     }[variant]
     zero = F.lit(0).cast("bigint")
     return joined.select(
-        "Provider",
+        *by,
         "total_claims",
         "total_reimbursement",
         "mean_reimbursement",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ordering import running_sums
@@ -29,6 +29,14 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Da
     )
 
 
+def binned_values(counts: DataFrame, groups: Sequence[str], *totals: Column, bins: int = QUANTILE_BINS) -> DataFrame:
+    """``counts`` (one row per group and value) with ``_bin``, monotone in the value, and group totals."""
+    cuts = [i / bins for i in range(1, bins)]
+    edges = counts.groupBy(*groups).agg(F.percentile_approx("value", cuts, 10 * bins).alias("_edges"), *totals)
+    binned = counts.join(edges, on=list(groups), how="inner")
+    return binned.withColumn("_bin", F.size(F.filter("_edges", lambda e: e < F.col("value")))).drop("_edges")
+
+
 def ranked_values(
     df: DataFrame, group_cols: Sequence[str], value_col: str, bins: int = QUANTILE_BINS
 ) -> DataFrame:
@@ -39,17 +47,8 @@ def ranked_values(
     """
     groups = list(group_cols)
     counts = value_counts(df, groups, value_col)
-    cuts = [i / bins for i in range(1, bins)]
-    edges = counts.groupBy(*groups).agg(
-        F.percentile_approx("value", cuts, 10 * bins).alias("_edges"),
-        F.sum("weight").alias("n"),
-    )
-    binned = counts.join(edges, on=groups, how="inner").withColumn(
-        "_bin", F.size(F.filter("_edges", lambda e: e < F.col("value")))
-    )
-    ranked = running_sums(
-        binned.drop("_edges"), groups, F.col("_bin"), [F.col("value")], ["weight"]
-    )
+    binned = binned_values(counts, groups, F.sum("weight").alias("n"), bins=bins)
+    ranked = running_sums(binned, groups, F.col("_bin"), [F.col("value")], ["weight"])
     return ranked.select(
         *groups,
         "value",

@@ -33,9 +33,9 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType) -> Dat
     return spark.read.schema(T.StructType(declared.fields + extras)).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, prefix: str = "") -> DataFrame:
     """One of the five feed tables, by name, with its declared schema."""
-    return read_declared(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return read_declared(spark, table_path(data_dir, prefix + name), schemas.TABLES[name])
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,20 @@ class ClaimsFeed:
     roster: DataFrame
 
 
-def load_feed(spark: SparkSession, data_dir: str) -> ClaimsFeed:
-    """Lazily open every table of a data set folder."""
+# File-name prefix of the feed delivered for the roster providers.
+UNSEEN = "unseen_"
+
+
+def load_feed(spark: SparkSession, data_dir: str, prefix: str = "") -> ClaimsFeed:
+    """Lazily open every table of a data set folder.
+
+    ``prefix`` selects another delivery of claims and patients in the same
+    folder (``UNSEEN``); labels and roster are shared.
+    """
     return ClaimsFeed(
-        inpatient=read_table(spark, data_dir, "inpatient_claims"),
-        outpatient=read_table(spark, data_dir, "outpatient_claims"),
-        beneficiaries=read_table(spark, data_dir, "beneficiaries"),
+        inpatient=read_table(spark, data_dir, "inpatient_claims", prefix),
+        outpatient=read_table(spark, data_dir, "outpatient_claims", prefix),
+        beneficiaries=read_table(spark, data_dir, "beneficiaries", prefix),
         labels=read_table(spark, data_dir, "provider_labels"),
         roster=read_table(spark, data_dir, "scoring_roster"),
     )

@@ -4,6 +4,8 @@ Each ``<name>.sql`` file in the package states, in plain SQL over the feed
 tables, what one job returns. Tests run it in DuckDB and compare. A file may
 embed another one as ``{{other_name}}``, which is replaced by that file's
 text, so derived tables can reuse the feature SQL as a sub-query.
+``{{unseen_:other_name}}`` reads the claim and patient tables whose names start
+with ``unseen_`` instead.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ import pathlib
 import re
 
 _ROOT = pathlib.Path(__file__).parent
-_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_INCLUDE = re.compile(r"\{\{(?:(\w+):)?(\w+)\}\}")
+_FEED_TABLE = re.compile(r"\b(FROM|JOIN) (inpatient_claims|outpatient_claims|beneficiaries)\b")
 
 
 def _index() -> dict[str, pathlib.Path]:
@@ -27,7 +30,14 @@ def reference_sql(name: str) -> str:
         if depth > 8:
             raise ValueError(f"include cycle at {key}")
         text = files[key].read_text()
-        return _INCLUDE.sub(lambda m: expand(m.group(1), depth + 1), text)
+        return _INCLUDE.sub(include(depth), text)
+
+    def include(depth: int):
+        def one(m: re.Match) -> str:
+            text = expand(m.group(2), depth + 1)
+            return _FEED_TABLE.sub(rf"\1 {m.group(1)}\2", text) if m.group(1) else text
+
+        return one
 
     return expand(name)
 

@@ -3,7 +3,7 @@ data set and on the copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from claimrisk.plans import exploration, features, quality
+from claimrisk.plans import exploration, features, monitoring, quality
 from claimrisk.sqlref import reference_sql
 from oracle import assert_same, duck_rows
 
@@ -31,6 +31,11 @@ JOBS = {
     "select_features": exploration.select_features_job,
     "box_stats": exploration.box_stats_job,
     "density_by_class": exploration.density_by_class_job,
+    "case_mix_cost_ratio": monitoring.case_mix_cost_ratio_job,
+    "fraud_exposure": monitoring.fraud_exposure_job,
+    "impossible_claims": monitoring.impossible_claims_job,
+    "feature_drift_by_month": monitoring.feature_drift_by_month_job,
+    "unseen_feature_shift": monitoring.unseen_feature_shift_job,
 }
 
 # Differing rows that tie on ReceivedAt may each be the current one.
