@@ -11,6 +11,7 @@ jobs and run concurrently from a small thread pool.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,33 +24,39 @@ from ..session import materialize
 from .training import split_items
 
 MODEL_ORDER = models.MODEL_ORDER
+FEATURES = models.FEATURES
 FIT_THREADS = 4
 
 
-def _prepared(train: DataFrame, seed: int) -> dict[str, tuple[DataFrame, dict | None]]:
-    """Oversampled training rows per model, and the scaler for logistic regression."""
+def prepare_rows(name: str, train: DataFrame, features: Sequence[str] = FEATURES, seed: int = 42) -> tuple[DataFrame, dict | None]:
+    """Oversampled training rows for a model, and the scaler if it is logistic regression."""
+    if name == "logistic_regression":
+        scaler = sampling.fit_scaler(train, features)
+        return materialize(sampling.smote(sampling.apply_scaler(train, scaler), features, seed)), scaler
     ratio = sampling.positive_class_weight(train).first()["weight"] or 1.0
-    trees = materialize(sampling.with_positive_weight(sampling.smote(train, seed=seed), ratio))
-    scaler = sampling.fit_scaler(train)
-    linear = materialize(sampling.smote(sampling.apply_scaler(train, scaler), seed=seed))
-    return {
-        "logistic_regression": (linear, scaler),
-        "random_forest": (trees, None),
-        "boosted_trees": (trees, None),
-    }
+    return materialize(sampling.with_positive_weight(sampling.smote(train, features, seed), ratio)), None
+
+
+def _prepared(train: DataFrame, seed: int, features: Sequence[str] = FEATURES) -> dict[str, tuple[DataFrame, dict | None]]:
+    """Training rows and scaler per model; both tree models share theirs."""
+    trees = prepare_rows("random_forest", train, features, seed)
+    linear = prepare_rows("logistic_regression", train, features, seed)
+    return {"logistic_regression": linear, "random_forest": trees, "boosted_trees": trees}
 
 
-def _fit(name: str, rows: DataFrame, seed: int):
+def fit_model(name: str, rows: DataFrame, features: Sequence[str] = FEATURES, seed: int = 42):
+    """Fit one of ``MODEL_ORDER`` on prepared rows."""
     if name == "logistic_regression":
-        return models.fit_logistic(rows)
+        return models.fit_logistic(rows, features)
     if name == "random_forest":
-        return models.fit_forest(rows, seed=seed)
-    return models.fit_boosted(rows, weight_col="weight", seed=seed)
+        return models.fit_forest(rows, features, seed=seed)
+    return models.fit_boosted(rows, features, weight_col="weight", seed=seed)
 
 
-def _score(name: str, model, held_out: DataFrame, scaler: dict | None) -> DataFrame:
+def score_rows(name: str, model, held_out: DataFrame, scaler: dict | None, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Probabilities of a model for rows it was not fitted on, scaled as its training rows were."""
     rows = sampling.apply_scaler(held_out, scaler) if scaler else held_out
-    return models.predict(model, rows).withColumn("model", F.lit(name))
+    return models.predict(model, rows, features).withColumn("model", F.lit(name))
 
 
 def _run(jobs: list[tuple]) -> list:
@@ -68,8 +75,8 @@ def cross_validation_scores(train: DataFrame, k: int = 5, seed: int = 42) -> Dat
 
     def one(f: int, name: str) -> DataFrame:
         rows, scaler = prepared[f][0][name]
-        model = _fit(name, rows, seed)
-        return materialize(_score(name, model, prepared[f][1], scaler).withColumn("fold", F.lit(f)))
+        model = fit_model(name, rows, seed=seed)
+        return materialize(score_rows(name, model, prepared[f][1], scaler).withColumn("fold", F.lit(f)))
 
     outs = _run([(one, f, name) for f in range(k) for name in MODEL_ORDER])
     result = outs[0]
@@ -119,14 +126,14 @@ def best_model(comparison: DataFrame) -> DataFrame:
     return ranked.limit(1).select("model", "roc_auc")
 
 
-def holdout(train: DataFrame, valid: DataFrame, seed: int = 42) -> Holdout:
+def holdout(train: DataFrame, valid: DataFrame, seed: int = 42, features: Sequence[str] = FEATURES) -> Holdout:
     """Fit the three models on the oversampled training part; evaluate on the untouched part."""
-    prepared = _prepared(train, seed)
+    prepared = _prepared(train, seed, features)
 
     def one(name: str):
         rows, scaler = prepared[name]
-        model = _fit(name, rows, seed)
-        return model, materialize(_score(name, model, valid, scaler))
+        model = fit_model(name, rows, features, seed)
+        return model, materialize(score_rows(name, model, valid, scaler, features))
 
     fitted = dict(zip(MODEL_ORDER, _run([(one, name) for name in MODEL_ORDER])))
     scores = fitted[MODEL_ORDER[0]][1]
@@ -138,10 +145,10 @@ def holdout(train: DataFrame, valid: DataFrame, seed: int = 42) -> Holdout:
     chosen = scores.where(F.col("model") == name)
     model = fitted[name][0]
     if name == "logistic_regression":
-        importance = models.coefficients(model).where(F.col("feature") != "intercept")
-        top = models.top_features(importance, value="abs_coefficient")
+        importance = models.coefficients(model, features).where(F.col("feature") != "intercept")
+        top = models.top_features(importance, value="abs_coefficient", features=features)
     else:
-        top = models.top_features(models.feature_importances(model))
+        top = models.top_features(models.feature_importances(model, features), features=features)
     return Holdout(
         comparison=comparison,
         scores=scores,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from .. import schemas
 from ..operators import features as feature_ops
 from ..operators import metrics, models, reports, sampling
 from ..session import fresh_path, materialize
-from ..sources.tables import load_feed
+from ..sources.tables import UNSEEN, ClaimsFeed, load_feed
 from .exports import read_score_file, write_score_file
 from .training import balanced_forest
 
@@ -22,59 +23,96 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class ScoringInputs:
-    features: DataFrame  # provider_features, checkpointed
-    items: DataFrame  # distinct training rows, checkpointed
-    split: DataFrame  # items with their 80/20 split
+    names: list[str]  # model features, in training order
+    features: DataFrame  # provider features of the feed that is scored, stored
+    items: DataFrame  # distinct training rows, stored
+    split: DataFrame  # items with their 80/20 split, stored
     roster: DataFrame  # scoring matrix (every roster provider, NULL features as 0)
 
 
-def scoring_inputs(spark: SparkSession, data_dir: str) -> ScoringInputs:
-    feed = load_feed(spark, data_dir)
-    table = materialize(feature_ops.provider_features(feed.inpatient, feed.outpatient, feed.beneficiaries))
-    kept = sampling.drop_features(table, schemas.COLLINEAR_DROP_LIST, strict=True)
-    items = materialize(sampling.items(sampling.training_matrix(kept, feed.labels)))
+def _stored_features(feed: ClaimsFeed) -> DataFrame:
+    return materialize(feature_ops.provider_features(feed.inpatient, feed.outpatient, feed.beneficiaries))
+
+
+def scoring_inputs(
+    training: ClaimsFeed, scored: ClaimsFeed | None = None, dropped: Sequence[str] = schemas.COLLINEAR_DROP_LIST
+) -> ScoringInputs:
+    """Training rows from one feed and roster features from another (by default the same).
+
+    ``dropped`` lists the feature columns that the models do not use.
+    """
+    known = _stored_features(training)
+    table = known if scored is None else _stored_features(scored)
+    kept = sampling.drop_features(known, dropped, strict=True)
+    names = [c for c in kept.columns if c != "Provider"]
+    items = materialize(sampling.items(sampling.training_matrix(kept, training.labels, names)))
     sampling.require_valid_labels(items)
     split = materialize(sampling.stratified_split(items))
-    roster_features = sampling.drop_features(table, schemas.COLLINEAR_DROP_LIST, strict=False)
-    return ScoringInputs(table, items, split, sampling.scoring_matrix(feed.roster, roster_features))
+    roster = sampling.scoring_matrix((scored or training).roster, table, names)
+    return ScoringInputs(names, table, items, split, roster)
 
 
 def _fit_both(inputs: ScoringInputs):
     """The 80% forest (for validation scores) and the final forest, fitted concurrently."""
     train = inputs.split.where(F.col("split") == "train").drop("split")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        partial = pool.submit(balanced_forest, train)
-        final = pool.submit(balanced_forest, inputs.items)
+        partial = pool.submit(balanced_forest, train, inputs.names)
+        final = pool.submit(balanced_forest, inputs.items, inputs.names)
         return partial.result(), final.result()
 
 
 def _validation(model, inputs: ScoringInputs) -> DataFrame:
     valid = inputs.split.where(F.col("split") == "validation").drop("split")
-    return materialize(models.predict(model, valid))
+    return materialize(models.predict(model, valid, inputs.names))
 
 
-def score_unseen(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def hand_over(scores: DataFrame, path: str) -> DataFrame:
+    """Write the score file, report how many providers are flagged, and return the file's rows."""
+    write_score_file(scores, path)
+    written = read_score_file(scores.sparkSession, path)
+    summary = reports.prediction_summary(written).first()
+    log.info("scored %d providers, flagged %d (%.2f%%)", summary["scored"], summary["flagged"], summary["pct_flagged"] or 0.0)
+    return written
+
+
+def score_roster(inputs: ScoringInputs, out_path: str | None = None) -> DataFrame:
     """Tune the threshold on validation F1, score the roster with the final forest,
     write the score file ordered by Provider and return it as written."""
-    inputs = scoring_inputs(spark, data_dir)
     partial, final = _fit_both(inputs)
     val = _validation(partial, inputs)
     best = metrics.best_threshold(val, score="probability").first()
     auc = metrics.roc_auc(val, "probability").first()["roc_auc"]
     log.info("threshold %.2f (validation F1 %.4f, ROC-AUC %s)", best["threshold"], best["f1"], auc)
-    scores = reports.score_table(models.predict(final, inputs.roster), threshold=best["threshold"])
-    path = out_path or fresh_path(spark, "scores")
-    write_score_file(scores, path, single_file=True)
-    written = read_score_file(spark, path)
-    summary = reports.prediction_summary(written).first()
-    log.info("scored %d providers, flagged %d (%.2f%%)", summary["scored"], summary["flagged"], summary["pct_flagged"] or 0.0)
-    return written
+    scores = reports.score_table(models.predict(final, inputs.roster, inputs.names), threshold=best["threshold"])
+    return hand_over(scores, out_path or fresh_path(scores.sparkSession, "scores"))
+
+
+def score_unseen(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Score the roster from the claims feed that the labels belong to."""
+    return score_roster(scoring_inputs(load_feed(spark, data_dir)), out_path)
 
 
 def score_unseen_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_unseen(spark, data_dir)
 
 
+def score_unseen_feed(training: ClaimsFeed, unseen: ClaimsFeed, out_path: str | None = None) -> DataFrame:
+    """Score the roster from its own claims feed, with a model trained on another.
+
+    Returns each roster provider with its features there (NULL without claims)
+    and its score.
+    """
+    inputs = scoring_inputs(training, unseen)
+    scores = score_roster(inputs, out_path)
+    return scores.join(inputs.features, "Provider", "left").select(
+        "Provider", *inputs.names, "Probability", "Predicted_Class"
+    )
+
+
+def unseen_feed_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_unseen_feed(load_feed(spark, data_dir), load_feed(spark, data_dir, UNSEEN))
+
+
 @dataclass
 class RiskReport:
     table: DataFrame  # roster rows with kept features, scores, risk text and band
@@ -84,7 +122,7 @@ class RiskReport:
 
 def risk_report(spark: SparkSession, data_dir: str, threshold: float = reports.TUNED_THRESHOLD) -> RiskReport:
     """Dashboard bundle with the class fixed at ``threshold`` (no search)."""
-    inputs = scoring_inputs(spark, data_dir)
+    inputs = scoring_inputs(load_feed(spark, data_dir))
     partial, final = _fit_both(inputs)
     scores = reports.score_table(models.predict(final, inputs.roster), threshold=threshold)
     kept = inputs.features.select("Provider", *sampling.FEATURES)

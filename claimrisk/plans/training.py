@@ -7,6 +7,8 @@ them several times.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,9 +89,10 @@ def top_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.top_features(coef, value="abs_coefficient")
 
 
-def balanced_forest(train: DataFrame, seed: int = 42, trees: int = 100):
+def balanced_forest(train: DataFrame, features: Sequence[str] = FEATURES, seed: int = 42, trees: int = 100):
     """The class-balanced forest used for scoring."""
-    return models.fit_forest(materialize(sampling.balanced_weights(train)), trees=trees, weight_col="weight", seed=seed)
+    weighted = materialize(sampling.balanced_weights(train))
+    return models.fit_forest(weighted, features, trees=trees, weight_col="weight", seed=seed)
 
 
 def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +137,4 @@ def validation_roc_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = materialize(validation_scores(spark, data_dir))
     curve = materialize(metrics.roc_curve(scores, score="probability"))
     auc = metrics.trapezoid_auc(curve).withColumn("_k", F.lit(0))
-    return curve.withColumn("_k", F.lit(0)).join(auc, "_k").select("point", "fpr", "tpr", "roc_auc")
+    return curve.withColumn("_k", F.lit(0)).join(F.broadcast(auc), "_k").select("point", "fpr", "tpr", "roc_auc")
