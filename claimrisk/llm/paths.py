@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.llm import textscan
+from claimrisk.llm.skew import join_keys
 from claimrisk.session import materialize
 
 KMER_WORDS = 16
@@ -92,11 +93,14 @@ def _branch_windows(documents: DataFrame, heads: DataFrame, window_words: int) -
 def covered_windows(documents: DataFrame, window_words: int) -> DataFrame:
     """(doc_id, start, windows): windows whose words also stand in a document with a smaller id."""
     found = materialize(stretches(documents, window_words), "text-stretches")
-    shared = found.groupBy("kmer").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    repeated = materialize(found.join(shared.select("kmer"), "kmer"), "repeated-stretches")
-    compact = repeated.groupBy("kmer", "stretch").agg(F.min("doc_id").alias("first_doc"))
+    per_kmer = found.groupBy("kmer").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+    shared = materialize(per_kmer.filter("a < b").select("kmer", "n"), "shared-kmers")
+    repeated = materialize(join_keys(found, shared, ["kmer"]), "repeated-stretches")
+    compact = materialize(
+        repeated.groupBy("kmer", "stretch").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")), "distinct-stretches"
+    )
     branching = compact.groupBy("kmer").agg(F.count("*").alias("n")).filter("n > 1").select("kmer")
-    placed = repeated.join(compact, ["kmer", "stretch"])
+    placed = join_keys(repeated, compact, ["kmer", "stretch"])
     heads = placed.filter("doc_id = first_doc").join(branching, "kmer")
     windows = materialize(_branch_windows(documents, heads, window_words), "branch-windows")
     earliest = windows.groupBy("kmer", "window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")

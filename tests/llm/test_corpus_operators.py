@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimrisk.llm import decontamination, language, lines, mixing, paths, personal_data, quality, simhash, suffixes, tokens
+from claimrisk.llm.skew import join_keys
 from claimrisk.session import fresh_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, kmer int, start int, size int, component int"
@@ -183,3 +184,13 @@ def test_empty_tables(spark, texts):
     results += [decontamination.benchmark_passages(make(spark, texts), benchmark)]
     assert [r.count() for r in results] == [0] * len(results)
     assert {r.lang_pred for r in language.predict_languages(make(spark, texts), language.learn_languages(none)).collect()} == {"und"}
+
+
+def test_join_with_a_hot_key(spark):
+    """Hot, rare, unmatched and null keys join as in a plain join."""
+    rows = spark.range(20000).selectExpr("if(id % 3 = 0, 1, id) AS k", "id AS v")
+    rows = rows.unionByName(spark.sql("SELECT CAST(NULL AS LONG) AS k, -1L AS v"))
+    keys = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("v").alias("first")).filter("k % 2 = 1")
+    got, plain = join_keys(rows, keys, ["k"]), rows.join(keys.drop("n"), "k")
+    assert got.exceptAll(plain).count() == plain.exceptAll(got).count() == 0
+    assert join_keys(rows, keys.limit(0), ["k"]).count() == 0
