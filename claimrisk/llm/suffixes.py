@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm import textscan
+from claimrisk.llm.skew import join_keys
 from claimrisk.session import materialize
 
 KMER_WORDS = 16
@@ -174,8 +175,9 @@ def shared_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     the same id are one document.
     """
     found = materialize(_minimisers(documents, least_words), "minimisers")
-    shared = found.groupBy("kmer").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    marked = found.join(shared, "kmer").select("doc_id", "start")
+    per_kmer = found.groupBy("kmer").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+    shared = materialize(per_kmer.filter("a < b").select("kmer", "n"), "shared-kmers")
+    marked = join_keys(found, shared, ["kmer"]).select("doc_id", "start")
     suffixes = _suffixes(documents, marked, least_words)
     ordered = suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     edge = "edge struct<suffix: binary, before: binary, doc_id: long, start: int, part: int>"
