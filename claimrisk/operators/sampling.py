@@ -9,6 +9,7 @@ partitioning or task order. Ranks within a class use hash-prefix buckets
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -20,6 +21,8 @@ from ..functions import columns as C
 from ..session import materialize
 from .ordering import hash_bucket, positions
 
+log = logging.getLogger(__name__)
+
 FEATURES = schemas.MODEL_FEATURES
 SEED = 42
 
@@ -72,11 +75,18 @@ def scoring_matrix(roster: DataFrame, features: DataFrame, columns: Sequence[str
     return table.select("Provider", *feature_matrix(table, columns))
 
 
-def require_valid_labels(df: DataFrame, label: str = "label") -> None:
-    """Fail before training when a training row has no valid 0/1 label."""
-    bad = df.where(F.col(label).isNull() | ~F.col(label).isin(0, 1)).limit(1).count()
+def check_labels(labels: DataFrame, strict: bool = False) -> int:
+    """Count the label rows that training leaves out: those that are not exactly 'Yes' or 'No'.
+
+    The count is logged; with ``strict`` any such row fails the training instead.
+    """
+    valid = F.coalesce(F.col("PotentialFraud").isin("Yes", "No"), F.lit(False))
+    bad = labels.where(~valid).count()
+    if bad and strict:
+        raise ValueError(f"{bad} label rows are neither 'Yes' nor 'No'")
     if bad:
-        raise ValueError("training rows include providers without a valid fraud label")
+        log.warning("training leaves out %d label rows that are neither 'Yes' nor 'No'", bad)
+    return bad
 
 
 def items(matrix: DataFrame) -> DataFrame:

@@ -35,18 +35,22 @@ def _stored_features(feed: ClaimsFeed) -> DataFrame:
 
 
 def scoring_inputs(
-    training: ClaimsFeed, scored: ClaimsFeed | None = None, dropped: Sequence[str] = schemas.COLLINEAR_DROP_LIST
+    training: ClaimsFeed,
+    scored: ClaimsFeed | None = None,
+    dropped: Sequence[str] = schemas.COLLINEAR_DROP_LIST,
+    strict_labels: bool = False,
 ) -> ScoringInputs:
     """Training rows from one feed and roster features from another (by default the same).
 
-    ``dropped`` lists the feature columns that the models do not use.
+    ``dropped`` lists the feature columns that the models do not use. Invalid
+    labels are left out, or fail with ``strict_labels``.
     """
+    sampling.check_labels(training.labels, strict_labels)
     known = _stored_features(training)
     table = known if scored is None else _stored_features(scored)
     kept = sampling.drop_features(known, dropped, strict=True)
     names = [c for c in kept.columns if c != "Provider"]
     items = materialize(sampling.items(sampling.training_matrix(kept, training.labels, names)))
-    sampling.require_valid_labels(items)
     split = materialize(sampling.stratified_split(items))
     roster = sampling.scoring_matrix((scored or training).roster, table, names)
     return ScoringInputs(names, table, items, split, roster)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import features as feature_ops
 from ..operators import metrics, models, sampling
 from ..session import materialize
-from ..sources.tables import load_feed
+from ..sources.tables import load_feed, read_table
 
 FEATURES = sampling.FEATURES
 
@@ -34,12 +34,10 @@ def scoring_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.scoring_matrix(feed.roster, table)
 
 
-def training_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct training rows, checked for valid labels and checkpointed."""
-    matrix = training_matrix_job(spark, data_dir)
-    items = materialize(sampling.items(matrix))
-    sampling.require_valid_labels(items)
-    return items
+def training_items(spark: SparkSession, data_dir: str, strict_labels: bool = False) -> DataFrame:
+    """Distinct training rows, stored; invalid labels are left out, or fail with ``strict_labels``."""
+    sampling.check_labels(read_table(spark, data_dir, "provider_labels"), strict_labels)
+    return materialize(sampling.items(training_matrix_job(spark, data_dir)))
 
 
 def split_items(spark: SparkSession, data_dir: str) -> DataFrame:

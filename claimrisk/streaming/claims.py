@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schemas
 from ..operators import features as feature_ops
 from ..operators import versions
+from ..session import materialize
 from ..sources.versioned import AppendLog, VersionedTable
 
 
@@ -118,7 +119,8 @@ class StreamingProviderFeatures:
 
     def __init__(self, spark: SparkSession, path: str, beneficiaries: DataFrame):
         self.spark = spark
-        self.patients = feature_ops.patient_totals(beneficiaries)
+        # Stored once; every micro-batch joins it.
+        self.patients = materialize(feature_ops.patient_totals(beneficiaries), "patient_totals")
         self.sums = AppendLog(spark, f"{path}/sums")
         self.sightings = AppendLog(spark, f"{path}/sightings")
 
