@@ -63,8 +63,11 @@ def stretches(documents: DataFrame, window_words: int, kmer_words: int = KMER_WO
     return textscan.map_batches(documents.filter("doc_id is not null").select("doc_id", "text"), scan, schema)
 
 
-def _branch_windows(documents: DataFrame, heads: DataFrame, window_words: int) -> DataFrame:
-    """(kmer, window, doc_id, start) for every window of the given stretches."""
+def stretch_windows(documents: DataFrame, heads: DataFrame, window_words: int) -> DataFrame:
+    """(kmer, window, doc_id, start) for every window of the given stretches (kmer, doc_id, start, windows).
+
+    Windows that would pass the end of their document are left out.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +76,9 @@ def _branch_windows(documents: DataFrame, heads: DataFrame, window_words: int) -
                 words = textscan.scan(block)
                 stop = block.first + len(block.offsets) - 1
                 doc, (kmer, start, count) = textscan.marked_ranges(batch.column(2), block.first, stop, "kmer", "start", "windows")
-                at = textscan.ranges(textscan.first_words(words, block)[doc] + start, count)
+                first = textscan.first_words(words, block)
+                count = np.clip(first[doc + 1] - first[doc] - window_words + 1 - start, 0, count)
+                at = textscan.ranges(first[doc] + start, count)
                 doc = np.repeat(doc, count)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -102,7 +107,7 @@ def covered_windows(documents: DataFrame, window_words: int) -> DataFrame:
     branching = compact.groupBy("kmer").agg(F.count("*").alias("n")).filter("n > 1").select("kmer")
     placed = join_keys(repeated, compact, ["kmer", "stretch"])
     heads = placed.filter("doc_id = first_doc").join(branching, "kmer")
-    windows = materialize(_branch_windows(documents, heads, window_words), "branch-windows")
+    windows = materialize(stretch_windows(documents, heads, window_words), "branch-windows")
     earliest = windows.groupBy("kmer", "window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
     later = windows.join(earliest, ["kmer", "window"]).filter("doc_id > a")
     return (

@@ -5,7 +5,8 @@ a place that depends on the text alone, so every shared passage of
 ``least_words`` words holds one at the same spot in each copy. Suffixes whose
 k-mer occurs in several documents are sorted over the whole corpus; neighbours
 in that order share the longest text to the right, and are then extended to the
-left.
+left. Where a suffix further away could share more to the left, the windows in
+question are compared by hash.
 """
 
 from __future__ import annotations
@@ -14,20 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm import textscan
+from claimrisk.llm.paths import stretch_windows
 from claimrisk.llm.skew import join_keys
 from claimrisk.session import materialize
 
 KMER_WORDS = 16
-# The nearest suffix shares the most words to the right, but perhaps none to the
-# left, so a few on each side are compared.
+# Suffixes compared on each side. More of them leave fewer windows to compare by hash.
 NEIGHBOURS = 4
 _ORDER = ("suffix", "before", "doc_id", "start")
-_MATCH = "doc_id long, start int, stop int, other_doc_id long, other_start int"
 
 
 def _minimisers(documents: DataFrame, least_words: int) -> DataFrame:
@@ -64,7 +63,7 @@ def _suffixes(documents: DataFrame, marked: DataFrame, least_words: int) -> Data
             for block in textscan.blocks(batch.column(1)):
                 words = textscan.scan(block)
                 rows = len(block.offsets) - 1
-                doc, (start,) = textscan.marked_ranges(batch.column(2), block.first, block.first + rows, "start")
+                doc, (start, kmer) = textscan.marked_ranges(batch.column(2), block.first, block.first + rows, "start", "kmer")
                 first = textscan.first_words(words, block)
                 # 0 stands for no word, at either end of the document.
                 codes = np.r_[(words.hash >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0)]
@@ -78,13 +77,19 @@ def _suffixes(documents: DataFrame, marked: DataFrame, least_words: int) -> Data
                     return pa.Array.from_buffers(pa.binary(), len(taken), [None, pa.py_buffer(ends), pa.py_buffer(taken.tobytes())])
 
                 yield pa.RecordBatch.from_arrays(
-                    [around(np.arange(least_words)), around(-1 - np.arange(left)), pa.array(ids[block.first + doc]), pa.array(start.astype(np.int32))],
-                    list(_ORDER),
+                    [
+                        around(np.arange(least_words)),
+                        around(-1 - np.arange(left)),
+                        pa.array(ids[block.first + doc]),
+                        pa.array(start.astype(np.int32)),
+                        pa.array(kmer),
+                    ],
+                    [*_ORDER, "kmer"],
                 )
 
-    lists = marked.groupBy("doc_id").agg(F.collect_list(F.struct("start")).alias("marks"))
+    lists = marked.groupBy("doc_id").agg(F.collect_list(F.struct("start", "kmer")).alias("marks"))
     texts = documents.select("doc_id", "text").join(lists, "doc_id").select("doc_id", "text", "marks")
-    return textscan.map_batches(texts, scan, "suffix binary, before binary, doc_id long, start int")
+    return textscan.map_batches(texts, scan, "suffix binary, before binary, doc_id long, start int, kmer long")
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,71 +102,75 @@ def _codes(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(len(column), -1)
 
 
-def _neighbours(least_words: int, with_edges: bool):
-    """Compare each suffix with the nearest ones of other documents in sorted order.
+def _compare_neighbours(ordered: DataFrame, least_words: int) -> DataFrame:
+    """Passages that each suffix shares with its neighbours in sorted order, and what they leave open.
 
-    With ``with_edges``, also return the first and last suffix of the partition
-    (``edge`` is its number), to compare across partitions.
+    Rows are either passages (doc_id, start, stop, other_doc_id), or they name a
+    ``kmer`` whose suffixes may share windows that begin ``low`` to ``high``
+    words before it with a suffix further away.
     """
 
-    def match(a: pa.Table, one: np.ndarray, two: np.ndarray) -> list[pa.Array]:
-        right = _common(a["s"][one], a["s"][two])
-        left = _common(a["b"][one], a["b"][two])
-        good = left + right >= least_words
-        one, two, left, right = one[good], two[good], left[good], right[good]
-        start, doc = a["start"], a["doc"]
-        return [doc[one], start[one] - left, start[one] + right, doc[two], start[two] - left]
+    def compare(rows: pa.RecordBatch, first: int, stop: int) -> pa.RecordBatch:
+        suffix, before = _codes(rows.column(0)), _codes(rows.column(1))
+        doc, start, kmer = (rows.column(i).to_numpy() for i in (2, 3, 4))
+        at = np.arange(first, stop)
+        spans, lefts, rights = [], [], []
+        # What suffixes beyond the compared ones can share to the right; all, where the partition ends.
+        beyond = np.zeros(len(at), np.int64)
+        for step in [*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)]:
+            other = np.clip(at + step, 0, len(doc) - 1)
+            known = other == at + step
+            right, left = _common(suffix[at], suffix[other]), _common(before[at], before[other])
+            if abs(step) == NEIGHBOURS:
+                beyond = np.maximum(beyond, np.where(known, right, least_words))
+            good = np.flatnonzero(known & (doc[at] != doc[other]) & (left + right >= least_words))
+            spans.append((doc[at[good]], start[at[good]] - left[good], start[at[good]] + right[good], doc[other[good]]))
+            matched = np.full(len(at), -1)
+            matched[good] = left[good]
+            lefts.append(matched)
+            rights.append(right)
+        reached = np.where(np.array(rights) >= beyond, np.array(lefts), -1).max(axis=0)
+        low, high = np.maximum(reached + 1, least_words - beyond), np.minimum(start[at], before.shape[1])
+        left_open = np.flatnonzero(low <= high)
+        found = [np.concatenate(x) for x in zip(*spans, strict=True)]
+        rest = [kmer[at[left_open]], low[left_open], high[left_open]]
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        columns = [pa.concat_arrays([pa.array(x, t), pa.nulls(len(left_open), t)]) for x, t in zip(found, types[:4], strict=True)]
+        columns += [pa.concat_arrays([pa.nulls(len(found[0]), t), pa.array(x, t)]) for x, t in zip(rest, types[4:], strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop", "other_doc_id", "kmer", "low", "high"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, seen, edge = None, 0, None
-        part = TaskContext.get().partitionId()
-
-        def result(found: list, edges: pa.RecordBatch | None) -> pa.RecordBatch:
-            n = len(found[0])
-            columns = [pa.array(np.asarray(x).astype(t)) for x, t in zip(found, ("i8", "i4", "i4", "i8", "i4"), strict=True)]
-            names = ["doc_id", "start", "stop", "other_doc_id", "other_start"]
-            if with_edges:
-                m = edges.num_rows if edges else 0
-                blank = [pa.nulls(m, c.type) for c in columns]
-                own = [edges.column(i) for i in range(4)] if edges else [pa.nulls(0, t) for t in (pa.binary(), pa.binary(), pa.int64(), pa.int32())]
-                item = pa.StructArray.from_arrays([*own, pa.array([part] * m, pa.int32())], [*_ORDER, "part"])
-                columns = [pa.concat_arrays([c, b]) for c, b in zip(columns, blank, strict=True)]
-                columns, names = [*columns, pa.concat_arrays([pa.nulls(n, item.type), item])], [*names, "edge"]
-            return pa.RecordBatch.from_arrays(columns, names)
-
-        def compare(rows: pa.RecordBatch, skip: int, final: bool) -> tuple[list, pa.RecordBatch, int]:
-            doc = rows.column(2).to_numpy()
-            a = {"s": _codes(rows.column(0)), "b": _codes(rows.column(1)), "doc": doc, "start": rows.column(3).to_numpy()}
-            new = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
-            run = np.cumsum(np.r_[True, doc[1:] != doc[:-1]]) - 1
-            # The last run may go on in the next batch, so it waits.
-            ready = np.arange(skip, len(doc) if final else new[-1])
-            before, after = new[run[ready]] - 1, np.r_[new[1:], len(doc)][run[ready]]
-            pairs = []
-            for step in range(NEIGHBOURS):
-                for other in (before - step, after + step):
-                    ok = (other >= 0) & (other < len(doc))
-                    ok[ok] = doc[other[ok]] != doc[ready[ok]]
-                    pairs.append(match(a, ready[ok], other[ok]))
-            keep = len(doc) if final else max(0, int(new[-1]) - NEIGHBOURS)
-            return [np.concatenate(x) for x in zip(*pairs, strict=True)], rows.slice(keep), int(new[-1]) - keep
-
-        skip = 0
+        held, done = None, 0
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 rows = batch.slice(at, 4096)
-                if not seen:
-                    yield result([[]] * 5, rows.slice(0, 1))
-                seen, edge = seen + rows.num_rows, rows.slice(rows.num_rows - 1)
                 if held is not None:
                     rows = pa.Table.from_batches([held, rows]).combine_chunks().to_batches()[0]
-                found, held, skip = compare(rows, skip, False)
-                yield result(found, None)
+                # The last rows wait for their neighbours in the next batch.
+                ready = max(done, rows.num_rows - NEIGHBOURS)
+                yield compare(rows, done, ready)
+                keep = max(0, ready - NEIGHBOURS)
+                held, done = rows.slice(keep), ready - keep
         if held is not None:
-            found, _, _ = compare(held, skip, True)
-            yield result(found, edge)
-
-    return scan
+            yield compare(held, done, held.num_rows)
+
+    schema = "doc_id long, start int, stop int, other_doc_id long, kmer long, low int, high int"
+    return textscan.map_batches(ordered, scan, schema)
+
+
+def _open_windows(documents: DataFrame, found: DataFrame, shared: DataFrame, left_open: DataFrame, least_words: int) -> DataFrame:
+    """(doc_id, start, stop, other_doc_id) for the windows left open that several documents have."""
+    ranges = left_open.groupBy("kmer").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    ranges = materialize(ranges.join(shared, "kmer"), "open-kmers")
+    begin = F.greatest(F.col("start") - F.col("high"), F.lit(0))
+    heads = join_keys(found, ranges, ["kmer"]).select("kmer", "doc_id", begin.alias("start"), (F.col("start") - F.col("low") - begin + 1).alias("windows"))
+    windows = materialize(stretch_windows(documents, heads.filter("windows > 0"), least_words), "open-windows")
+    several = windows.groupBy("kmer", "window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+    several = materialize(several.filter("a < b"), "shared-windows")
+    other = F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    return join_keys(windows, several, ["kmer", "window"]).select(
+        "doc_id", "start", (F.col("start") + least_words).alias("stop"), other.alias("other_doc_id")
+    )
 
 
 def shared_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
@@ -169,23 +178,20 @@ def shared_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
 
     Needs ``doc_id`` (long) and ``text``; other columns are ignored. Returns one
     row per passage: doc_id, start_word, end_word (exclusive), n_words,
-    other_doc_id (the smallest of the neighbours that share it). Overlapping
-    passages of a document are one. Documents that share nothing, null and
+    other_doc_id (one of those that share part of it). Overlapping passages of a
+    document are one. Documents that share nothing, null and
     short texts, rows without an id and an empty table give no rows; rows with
     the same id are one document.
     """
     found = materialize(_minimisers(documents, least_words), "minimisers")
     per_kmer = found.groupBy("kmer").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
     shared = materialize(per_kmer.filter("a < b").select("kmer", "n"), "shared-kmers")
-    marked = join_keys(found, shared, ["kmer"]).select("doc_id", "start")
+    marked = join_keys(found, shared, ["kmer"]).select("kmer", "doc_id", "start")
     suffixes = _suffixes(documents, marked, least_words)
     ordered = suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    edge = "edge struct<suffix: binary, before: binary, doc_id: long, start: int, part: int>"
-    matches = materialize(textscan.map_batches(ordered, _neighbours(least_words, True), f"{_MATCH}, {edge}"), "suffix-matches")
-    # Two suffixes for each partition, so one task can hold them.
-    edges = matches.filter("edge is not null").select("edge.*").coalesce(1).sortWithinPartitions(*_ORDER)
-    across = textscan.map_batches(edges.drop("part"), _neighbours(least_words, False), _MATCH)
-    spans = matches.filter("edge is null").drop("edge").unionByName(across)
+    matches = materialize(_compare_neighbours(ordered, least_words), "suffix-matches")
+    spans = matches.filter("kmer is null").select("doc_id", "start", "stop", "other_doc_id")
+    spans = spans.unionByName(_open_windows(documents, found, shared, matches.filter("kmer is not null"), least_words))
     by_start = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")

@@ -65,6 +65,12 @@ def test_repeated_passages_match_all_windows(spark, texts):
 
 
 def test_shared_passages_cover_all_common_windows(spark, texts):
+    rng = random.Random(11)
+    for i in range(0, 60, 20):
+        # Two documents share more to the left, ten others share more to the right with one of the two.
+        left, middle, right = sentence(rng, 25), sentence(rng, 32), sentence(rng, 60)
+        texts = texts | {100 + i: f"{left} {middle} {right}", 101 + i: f"{left} {middle} {sentence(rng, 60)}"}
+        texts |= {102 + i + j: f"{sentence(rng, 40)} {middle} {right}" for j in range(10)}
     found, covered = {}, {}
     for d, t in texts.items():
         w = brute.words(t)
