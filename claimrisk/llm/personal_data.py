@@ -37,6 +37,7 @@ KINDS = (
 )
 CONTEXT_CHARACTERS = 40
 LEAST_SCORE = 0.5
+_BLOCK_MATCHES = 256
 
 
 def _digits(match: Column) -> Column:
@@ -74,33 +75,46 @@ def _spans(kind: Kind, order: int) -> Column:
     """Array of (start, order, end, kind, score) of the confirmed matches in ``text``."""
     text, pattern = F.col("text"), F.lit(kind.pattern)
     matches, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, kind.pattern, -1)
-    none = F.array().cast("array<struct<start:int,match:string>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    # Walk over gap and match in turn, keeping the place reached.
-    walked = F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match")),
-        start,
-        lambda s, x: F.struct(
-            (s.at + F.length(x.gap) + F.length(x.match)).alias("at"),
-            F.array_append(s.found, F.struct((s.at + F.length(x.gap)).alias("start"), x.match.alias("match"))).alias("found"),
-        ),
-        lambda s: s.found,
-    )
+    none = F.array().cast("array<struct<start:int,match:string,own:double>>")
+
+    def step(s: Column, x: Column) -> Column:
+        """Move past a gap and a match, and keep the match unless its check fails."""
+        start, own = s.at + F.length(x.gap), _score(kind.name, x.match)
+        match = F.struct(start.alias("start"), x.match.alias("match"), own.alias("own"))
+        return F.struct((start + F.length(x.match)).alias("at"), F.when(own > 0, F.array_append(s.found, match)).otherwise(s.found).alias("found"))
+
+    def walk(parts: Column, number: Column) -> Column:
+        """Length and confirmed matches of one block of gaps and matches."""
+        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        return F.aggregate(F.slice(parts, number * _BLOCK_MATCHES + 1, _BLOCK_MATCHES), start, step)
+
+    def shift(s: Column, block: Column) -> Column:
+        """Place a block behind those before it."""
+        moved = F.transform(block.found, lambda x: x.withField("start", x.start + s.at))
+        return F.struct((s.at + block.at).alias("at"), F.array_append(s.found, moved).alias("found"))
+
+    # Appending copies an array, so long texts are walked in blocks that are joined up afterwards.
+    parts = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
+    numbers = F.sequence(F.lit(0), F.floor(F.size(matches) / _BLOCK_MATCHES).cast("int"))
+    # The outer array holds the parts once for all blocks.
+    blocks = F.flatten(F.transform(F.array(parts), lambda p: F.transform(numbers, lambda i: walk(p, i))))
+    no_blocks = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,match:string,own:double>>>").alias("found"))
+    confirmed = F.aggregate(blocks, no_blocks, shift, lambda s: F.flatten(s.found))
 
     def scored(x: Column) -> Column:
         first = F.greatest(x.start - CONTEXT_CHARACTERS, F.lit(0))
         around = F.substr(text, first + 1, x.start - first + F.length(x.match) + CONTEXT_CHARACTERS)
-        extra = F.when(F.lower(around).rlike(kind.context), 0.3).otherwise(0.0)
-        own = _score(kind.name, x.match)
+        # A match that its check makes certain needs no context.
+        score = F.when(x.own >= 1, x.own).when(F.lower(around).rlike(kind.context), F.least(x.own + 0.3, F.lit(1.0))).otherwise(x.own)
         return F.struct(
             x.start.alias("start"),
             F.lit(order).alias("order"),
             (x.start + F.length(x.match)).alias("end"),
             F.lit(kind.name).alias("kind"),
-            F.when(own > 0, F.least(own + extra, F.lit(1.0))).otherwise(0.0).alias("score"),
+            score.alias("score"),
         )
 
-    found = F.filter(F.transform(walked, scored), lambda x: x.score >= LEAST_SCORE)
+    found = F.filter(F.transform(confirmed, scored), lambda x: x.score >= LEAST_SCORE)
     return F.when(F.contains(text, F.lit(kind.needs)) & text.rlike(kind.pattern), found)
 
 

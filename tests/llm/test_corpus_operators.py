@@ -123,6 +123,7 @@ def test_personal_data(spark):
         6: None,
         7: "",
         8: "9" * 50_000 + "." + "a" * 50_000,
+        9: " ü ".join(f"user{i}@example.org 10.0.{i}.1" for i in range(600)),
     }
     rows = {r.doc_id: r for r in personal_data.personal_data_report(make(spark, texts)).collect()}
     for d, text in texts.items():
