@@ -107,7 +107,8 @@ def _compare_neighbours(ordered: DataFrame, least_words: int) -> DataFrame:
 
     Rows are either passages (doc_id, start, stop, other_doc_id), or they name a
     ``kmer`` whose suffixes may share windows that begin ``low`` to ``high``
-    words before it with a suffix further away.
+    words before it with a suffix further away. ``fork`` is how many words two
+    different suffixes of the k-mer share, so such windows end within them.
     """
 
     def compare(rows: pa.RecordBatch, first: int, stop: int) -> pa.RecordBatch:
@@ -116,28 +117,37 @@ def _compare_neighbours(ordered: DataFrame, least_words: int) -> DataFrame:
         at = np.arange(first, stop)
         spans, lefts, rights = [], [], []
         # What suffixes beyond the compared ones can share to the right; all, where the partition ends.
-        beyond = np.zeros(len(at), np.int64)
-        for step in [*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)]:
-            other = np.clip(at + step, 0, len(doc) - 1)
-            known = other == at + step
-            right, left = _common(suffix[at], suffix[other]), _common(before[at], before[other])
-            if abs(step) == NEIGHBOURS:
-                beyond = np.maximum(beyond, np.where(known, right, least_words))
-            good = np.flatnonzero(known & (doc[at] != doc[other]) & (left + right >= least_words))
-            spans.append((doc[at[good]], start[at[good]] - left[good], start[at[good]] + right[good], doc[other[good]]))
-            matched = np.full(len(at), -1)
-            matched[good] = left[good]
-            lefts.append(matched)
-            rights.append(right)
+        beyond, fork = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        for side in (-1, 1):
+            settled = np.zeros(len(at), bool)
+            for step in range(1, NEIGHBOURS + 1):
+                other = np.clip(at + side * step, 0, len(doc) - 1)
+                known = other == at + side * step
+                right, left = _common(suffix[at], suffix[other]), _common(before[at], before[other])
+                right = np.where(known, right, least_words)
+                if step == 1:
+                    fork = np.maximum(fork, np.where(known & (right == least_words), 0, right))
+                foreign = known & (doc[at] != doc[other])
+                # Equal suffixes are in order of what is before them, so the first of another document shares the most.
+                settled |= foreign & (right == least_words)
+                good = np.flatnonzero(foreign & (left + right >= least_words))
+                spans.append((doc[at[good]], start[at[good]] - left[good], start[at[good]] + right[good], doc[other[good]]))
+                matched = np.full(len(at), -1)
+                matched[good] = left[good]
+                lefts.append(matched)
+                rights.append(right)
+            beyond = np.maximum(beyond, right)
+            fork = np.where(settled | (right < least_words), fork, least_words)
         reached = np.where(np.array(rights) >= beyond, np.array(lefts), -1).max(axis=0)
         low, high = np.maximum(reached + 1, least_words - beyond), np.minimum(start[at], before.shape[1])
-        left_open = np.flatnonzero(low <= high)
+        left_open = np.flatnonzero((low <= high) | (fork >= KMER_WORDS))
         found = [np.concatenate(x) for x in zip(*spans, strict=True)]
-        rest = [kmer[at[left_open]], low[left_open], high[left_open]]
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        closed = (low > high)[left_open]
+        rest = [kmer[at[left_open]], np.where(closed, least_words, low[left_open]), np.where(closed, -1, high[left_open]), fork[left_open]]
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
         columns = [pa.concat_arrays([pa.array(x, t), pa.nulls(len(left_open), t)]) for x, t in zip(found, types[:4], strict=True)]
         columns += [pa.concat_arrays([pa.nulls(len(found[0]), t), pa.array(x, t)]) for x, t in zip(rest, types[4:], strict=True)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop", "other_doc_id", "kmer", "low", "high"])
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop", "other_doc_id", "kmer", "low", "high", "fork"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, done = None, 0
@@ -154,13 +164,14 @@ def _compare_neighbours(ordered: DataFrame, least_words: int) -> DataFrame:
         if held is not None:
             yield compare(held, done, held.num_rows)
 
-    schema = "doc_id long, start int, stop int, other_doc_id long, kmer long, low int, high int"
+    schema = "doc_id long, start int, stop int, other_doc_id long, kmer long, low int, high int, fork int"
     return textscan.map_batches(ordered, scan, schema)
 
 
 def _open_windows(documents: DataFrame, found: DataFrame, shared: DataFrame, left_open: DataFrame, least_words: int) -> DataFrame:
     """(doc_id, start, stop, other_doc_id) for the windows left open that several documents have."""
-    ranges = left_open.groupBy("kmer").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    low = F.greatest(F.min("low"), least_words - F.max("fork"))
+    ranges = left_open.groupBy("kmer").agg(low.alias("low"), F.max("high").alias("high")).filter("low <= high")
     ranges = materialize(ranges.join(shared, "kmer"), "open-kmers")
     begin = F.greatest(F.col("start") - F.col("high"), F.lit(0))
     heads = join_keys(found, ranges, ["kmer"]).select("kmer", "doc_id", begin.alias("start"), (F.col("start") - F.col("low") - begin + 1).alias("windows"))
