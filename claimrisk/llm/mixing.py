@@ -132,14 +132,16 @@ def mix_sources(
 def take_words(documents: DataFrame, taken: DataFrame) -> DataFrame:
     """The mix itself: each document as often and as far as ``taken`` says.
 
-    ``taken`` has one row per doc_id, as ``mix_sources`` returns for unique
-    ids. A document taken 1.4 times comes back whole and once more with its
-    first words. Keeps the columns of ``documents``.
+    ``taken`` is what ``mix_sources`` returns. A document taken 1.4 times comes
+    back whole and once more with its first words. Repeated rows of one document
+    each get their mean share; rows without an id are left out. Keeps the
+    columns of ``documents``.
     """
     columns = documents.columns
     space, word = r"[\x20\x09-\x0D]*+", r"[^\x20\x09-\x0D]++"
     cut = F.regexp_substr("text", F.concat(F.lit(f"^(?:{space}{word}){{"), F.col("_words"), F.lit("}+")))
-    amounts = taken.filter("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    share = F.floor(F.avg("taken")).cast("long")
+    amounts = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max("size").alias("_size"), share.alias("_taken")).filter("_taken > 0")
     # Slots of one document: full copies, then what is left.
     slots = F.transform(
         F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1),

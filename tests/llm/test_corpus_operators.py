@@ -110,6 +110,10 @@ def test_mix_meets_targets(spark, texts):
         assert abs(sum(r.taken for r in got if r.source == s) - targets[s]) <= 40
     mixed = mixing.take_words(make(spark, texts, sources=sources), spark.createDataFrame(got)).collect()
     assert sum(len(brute.words(r.text)) for r in mixed) == sum(r.taken for r in got)
+    # Each row twice: every row gets its own share, not one for each of its copies.
+    twice = make(spark, texts, sources=sources).unionByName(make(spark, texts, sources=sources))
+    again = mixing.take_words(twice, spark.createDataFrame(got + got)).collect()
+    assert sum(len(brute.words(r.text)) for r in again) == 2 * sum(r.taken for r in got)
 
 
 def test_personal_data(spark):
