@@ -13,13 +13,48 @@ from pyspark.sql import functions as F
 
 
 class Kind(NamedTuple):
-    """``needs`` is a string that every match contains, or none."""
+    """``needs`` is a string that every match contains, or none.
+
+    With ``head``, the pattern takes that many characters and looks ahead to the
+    match, its group 1: the next match may start within one that its check fails.
+    """
 
     name: str
     pattern: str
     needs: str
     base: bool
     context: str
+    head: int = 0
+
+
+# Characters of a bank account number by country.
+_ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account(length: int, countries: str) -> str:
+    """Pattern of the accounts of some countries, written in one piece or in groups of four."""
+    fours, rest = divmod(length - 4, 4)
+    end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}{end}\b"
 
 
 # A match starts where a run of its characters starts, or where the last match
@@ -32,7 +67,14 @@ KINDS = (
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", True, r"\bip\b|address|server|host"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", True, r"card|visa|pay|credit"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", True, r"phone|call|tel|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b", "", False, r"iban|bank|account|konto|transfer"),
+    Kind(
+        "iban",
+        rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=({'|'.join(_account(*x) for x in _ACCOUNT_LENGTHS.items())})).{{4}}",
+        "",
+        False,
+        r"iban|bank|account|konto|transfer",
+        head=4,
+    ),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", False, r"\bssn\b|social|security|tax"),
 )
 CONTEXT_CHARACTERS = 40
@@ -74,14 +116,14 @@ def _score(kind: str, match: Column) -> Column:
 def _spans(kind: Kind, order: int) -> Column:
     """Array of (start, order, end, kind, score) of the confirmed matches in ``text``."""
     text, pattern = F.col("text"), F.lit(kind.pattern)
-    matches, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, kind.pattern, -1)
+    matches, gaps = F.regexp_extract_all(text, pattern, F.lit(1 if kind.head else 0)), F.split(text, kind.pattern, -1)
     none = F.array().cast("array<struct<start:int,match:string,own:double>>")
 
     def step(s: Column, x: Column) -> Column:
         """Move past a gap and a match, and keep the match unless its check fails."""
         start, own = s.at + F.length(x.gap), _score(kind.name, x.match)
         match = F.struct(start.alias("start"), x.match.alias("match"), own.alias("own"))
-        return F.struct((start + F.length(x.match)).alias("at"), F.when(own > 0, F.array_append(s.found, match)).otherwise(s.found).alias("found"))
+        return F.struct((start + (F.lit(kind.head) if kind.head else F.length(x.match))).alias("at"), F.when(own > 0, F.array_append(s.found, match)).otherwise(s.found).alias("found"))
 
     def walk(parts: Column, number: Column) -> Column:
         """Length and confirmed matches of one block of gaps and matches."""
@@ -126,7 +168,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     end, kind, score) by start, in code points, end exclusive. Email, ip, card
     and phone spans stand whatever their context; card numbers need 12 to 19
     digits and a right Luhn digit, phone numbers 9 to 15 digits. Bank accounts
-    need right mod-97 digits; nine-digit national ids need a word like
+    need their country's length and right mod-97 digits; nine-digit national ids need a word like
     "social security" within 40 characters. Null and empty texts have none.
     """
     empty = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")

@@ -137,6 +137,19 @@ def test_personal_data(spark):
     assert rows[3].spans == "iban:5:32" and rows[4].spans == "national_id:16:27" and rows[5].spans == ""
 
 
+def test_bank_accounts_before_other_words(spark):
+    # Published example accounts of several countries, in made-up sentences.
+    accounts = ["ES9121000418450200051332", "AT611904300234573201", "BE68539007547034", "SE4550000000058398257466", "NO9386011117947"]
+    accounts += ["PL61109010140000071219812874", "DE89370400440532013000", "GB82WEST12345698765432", "MT84MALT011000012345MTLCAST001S"]
+    accounts += [" ".join(a[i : i + 4] for i in range(0, len(a), 4)) for a in accounts]
+    texts = {i: f"ü to {a} BIC CAIXESBB 12" for i, a in enumerate(accounts)}
+    texts |= {100: f"room AT12 {accounts[0]} {accounts[2]} 2024", 101: "ES9121000418450200051333 BIC"}
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_report(make(spark, texts)).collect()}
+    found = {d: [s for s in spans.split(",") if s.startswith("iban")] for d, spans in got.items()}
+    assert all(found[i] == [f"iban:5:{5 + len(a)}"] for i, a in enumerate(accounts))
+    assert found[100] == ["iban:10:34", "iban:35:51"] and found[101] == []
+
+
 def test_benchmark_items_with_edits(spark):
     rng = random.Random(3)
     items = {i: sentence(rng, 40) for i in range(5)}
