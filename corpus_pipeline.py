@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,12 @@ from claimrisk.session import fresh_path, materialize
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and those without a letter.
 
-    Short texts stay even when their score is low.
+    Short texts stay even when their score is low, and so do texts of a corpus
+    without labels.
     """
-    prototypes = language.learn_languages(docs.filter(~language.held_out(F.col("doc_id"))))
+    prototypes = language.learn_languages(docs.filter(F.col("lang") != language.UNKNOWN))
+    # Without labels, one stand-in for all languages still tells texts with letters from others.
+    prototypes = prototypes or {"any": np.ones(1)}
     predicted = language.predict_languages(docs, prototypes)
     return docs.join(predicted.filter(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import brute
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -188,6 +189,14 @@ def test_languages_told_apart(spark):
     assert all(0 <= r.score <= 1 for r in got.values()) and got[100].lang_pred == got[101].lang_pred == "und"
 
 
+def test_language_stage_keeps_texts_without_labels(spark):
+    texts = {1: "some words", 2: "ein Text", 3: "ü", 4: None, 5: "", 6: "12 :)", 7: "12 :)", 8: "more words"}
+    labels = [dict.fromkeys(texts), dict.fromkeys(texts, "und"), dict.fromkeys(texts) | {1: "en"}, dict.fromkeys(texts, "und") | {8: "en"}]
+    for langs in labels:
+        left = corpus_pipeline.known_language(spark, make(spark, texts, langs), "")
+        assert {r.doc_id for r in left.collect()} == {1, 2, 3, 8}
+
+
 def test_token_file_round_trip(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = Tokenizer.from_file(file)
