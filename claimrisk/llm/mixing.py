@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.session import materialize
@@ -19,6 +19,11 @@ from claimrisk.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _row_key() -> Column:
+    """The same for exact copies under one id, or without any, and only for them."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """One row per source: its words, weight and target.
 
@@ -88,13 +93,16 @@ def mix_sources(
     """How many words of each document a mix of all sources takes.
 
     Needs ``doc_id``, ``text`` and ``source``; other columns are ignored.
-    Returns doc_id, source, size, source_size, target, taken. A null or blank
+    Returns doc_id, source, size, source_size, target, taken, and row_key, which
+    tells rows apart that share an id or have none. A null or blank
     text has size 0 and gives nothing; a null source is a source of its own,
     the last; repeated rows count each time; an empty table gives no rows.
     ``taken`` counts repeats and is at most ``most`` times the size.
     """
     sizes = materialize(
-        documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
+        documents.select(
+            "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), _row_key().alias("row_key")
+        ),
         "mixing-sizes",
     )
     everything = Window.partitionBy(F.lit(0))
@@ -107,49 +115,55 @@ def mix_sources(
         F.ceil((F.col("source_size") + F.col("source_docs")) / shard_words).alias("shards"),
     )
     quotas = materialize(quotas, "mixing-quotas")
-    draw = F.xxhash64("doc_id", F.lit(seed))
+
+    def draw(*salt: Column) -> Column:
+        """Random number of a document; rows without an id are documents of their own."""
+        return F.when(F.col("doc_id").isNull(), F.xxhash64("row_key", F.lit(seed), *salt)).otherwise(F.xxhash64("doc_id", F.lit(seed), *salt))
+
     placed = (
         sizes.withColumnRenamed("source", "_source")
         .join(quotas, F.col("_source").eqNullSafe(F.col("source")))
-        .withColumns({"draw": draw, "shard": F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("shard")), F.col("shards"))})
+        .withColumns({"draw": draw(), "shard": F.pmod(draw(F.lit("shard")), F.col("shards"))})
     )
     shards = placed.groupBy("source_no", "shard", "source_blocks").agg(F.sum("size").alias("shard_size"))
     fill = F.least(F.col("awarded") * block_words, F.floor(F.col("shard_size") * F.lit(float(most))))
     shard_quotas = award_blocks(shards, "source_no", "shard", "shard_size", "source_blocks").select(
         "source_no", "shard", "shard_size", fill.alias("quota")
     )
-    before = Window.partitionBy("source_no", "shard").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("source_no", "shard").orderBy("draw", "doc_id", "size", "row_key").rowsBetween(Window.unboundedPreceding, -1)
     rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(F.lit(0))
     rest = F.col("quota") - rounds * F.col("shard_size") - F.col("offset")
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
     return (
         placed.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .join(shard_quotas, ["source_no", "shard"])
-        .select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), "row_key")
     )
 
 
 def take_words(documents: DataFrame, taken: DataFrame) -> DataFrame:
     """The mix itself: each document as often and as far as ``taken`` says.
 
-    ``taken`` is what ``mix_sources`` returns. A document taken 1.4 times comes
-    back whole and once more with its first words. Repeated rows of one document
-    each get their mean share; rows without an id are left out. Keeps the
-    columns of ``documents``.
+    ``taken`` is what ``mix_sources`` returns for ``documents``. A document taken
+    1.4 times comes back whole and once more with its first words. Each row gets
+    its own words, also if it shares its id or has none; exact copies under one
+    id take turns. Keeps the columns of ``documents``.
     """
     columns = documents.columns
     space, word = r"[\x20\x09-\x0D]*+", r"[^\x20\x09-\x0D]++"
     cut = F.regexp_substr("text", F.concat(F.lit(f"^(?:{space}{word}){{"), F.col("_words"), F.lit("}+")))
-    share = F.floor(F.avg("taken")).cast("long")
-    amounts = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max("size").alias("_size"), share.alias("_taken")).filter("_taken > 0")
+    takes = F.sort_array(F.collect_list("taken"), asc=False)
+    amounts = taken.groupBy(F.col("row_key").alias("_key")).agg(F.max("size").alias("_size"), takes.alias("_takes")).filter("_takes[0] > 0")
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key")) - 1
     # Slots of one document: full copies, then what is left.
     slots = F.transform(
         F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1),
         lambda i: F.least(F.col("_size"), F.col("_taken") - i * F.col("_size")),
     )
     return (
-        documents.join(amounts, F.col("doc_id") == F.col("_id"))
-        .withColumn("_words", F.explode(slots))
+        documents.join(amounts, _row_key() == F.col("_key"))
+        .withColumn("_taken", F.get("_takes", copy))
+        .withColumn("_words", F.explode(F.when(F.col("_taken") > 0, slots)))
         .withColumn("text", F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(cut))
         .select(*columns)
     )

@@ -17,7 +17,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
-    return mixing.mix_sources(_documents(spark, data_dir))
+    return mixing.mix_sources(_documents(spark, data_dir)).drop("row_key")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

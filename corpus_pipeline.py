@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns what is left of ``docs``,
 with the same columns; the last returns the index of the token file. Rows that
-share a doc_id are one document and stay or go together; documents without an
-id pass the filters, but the source mix leaves them out.
+share a doc_id are one document and stay or go together, but each has its own
+share in the source mix; documents without an id pass the filters.
 """
 
 from __future__ import annotations

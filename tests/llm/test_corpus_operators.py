@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import brute
 import corpus_pipeline
@@ -117,6 +118,16 @@ def test_mix_meets_targets(spark, texts):
     assert sum(len(brute.words(r.text)) for r in again) == 2 * sum(r.taken for r in got)
 
 
+def test_mix_gives_each_row_its_own_words(spark, texts):
+    """Also rows that share an id or have none, and exact copies among them."""
+    documents = make(spark, texts).withColumn("doc_id", F.expr("if(doc_id % 3 = 0, null, doc_id % 4)"))
+    documents = documents.unionByName(documents.filter("doc_id is null or doc_id = 1"))
+    rows = mixing.mix_sources(documents, shard_words=2000).collect()
+    mixed = mixing.take_words(documents, spark.createDataFrame(rows)).collect()
+    expected = Counter(w for r in rows for w in [r.size] * (r.taken // r.size if r.size else 0) + [r.taken % r.size if r.size else 0] if w)
+    assert Counter(len(brute.words(r.text)) for r in mixed) == expected
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers; the card and account numbers are published test numbers.
     texts = {
