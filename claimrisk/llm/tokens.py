@@ -11,6 +11,7 @@ Spark commits the files, so a lost executor leaves no half-written chunk.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,12 +45,15 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        # Names of special tokens in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
+        # Texts are cut at these tokens before all else; the longest wins.
+        added = parts.get("added_tokens") or []
+        names = sorted((t["content"].encode() for t in added), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, names)) or rb"(?!)")
+        odd = any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added) or len({t["normalized"] for t in added}) > 1
         split = parts.get("pre_tokenizer") or {}
         self.by_piece = (
-            split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer")
+            not odd and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer")
         )
         vocabulary = self.tokenizer.get_vocab()
         self.id_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
@@ -93,6 +97,13 @@ class Encoder:
         # These first bytes may start a white-space character beyond ASCII.
         visible = (after > 32) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
         cut[: len(after)] = (data[:-1] == 32) & visible
+        whole = data.tobytes()
+        bounds = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+        marks = [m.span() for a, b in bounds for m in self.added.finditer(whole, a, b)]
+        for a, b in marks:
+            # White space before such a token ends a text, so it stays in one piece.
+            cut[max(a - 1, 0) : b] = False
+        cut[[x for mark in marks for x in mark]] = True
         cut[offsets] = True
         edge = np.flatnonzero(cut)
         start, end = edge[:-1], edge[1:]
@@ -104,7 +115,6 @@ class Encoder:
         if len(self.known):
             new = self.known[np.minimum(place, len(self.known) - 1)] != hashes
         if new.any():
-            whole = data.tobytes()
             self._learn([whole[start[i] : end[i]] for i in first[new]], hashes[new])
             place = np.searchsorted(self.known, hashes)
         place = place[piece]

@@ -212,6 +212,8 @@ def test_token_file_round_trip(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = Tokenizer.from_file(file)
     texts = texts | {60: "two  spaces   three \n word\n\n x y  ", 61: " lead", 62: "it's 12,5 %\tü z"}
+    # Made up: the name of a special token within texts, and cut in two by the end of one.
+    texts |= {63: "a  <|endoftext|>  b <|endoftext|><|endoftext|>it's\n <|endoftext|>", 64: "<|endof", 65: "text|> <|endoftext|", 66: "<|endoftext|>"}
     path = fresh_path(spark, "tokens-test")
     tokens.write_tokens(make(spark, texts), file, path)
     got = tokens.read_tokens(spark, path, with_ids=True).orderBy("doc_id").collect()
