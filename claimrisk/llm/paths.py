@@ -1,11 +1,10 @@
 """Remove passages that an earlier document already has.
 
-A De Bruijn graph over sampled k-mers of words: every window of
+Windows are grouped by sampled k-mers of words: every window of
 ``window_words`` words is represented by its least k-mer, and the windows of
 one k-mer in one place form a stretch of text. Stretches with equal content are
-unbranched: they are compacted to one row and their first document. Only
-k-mers that several different stretches share, where the graph branches, are
-compared window by window. Positions in the source documents then say which
+compacted to one row and their first document. Only k-mers that several
+different stretches share are compared window by window. Positions in the source documents then say which
 words are covered.
 """
 
