@@ -3,7 +3,7 @@
 What is usual differs: German words are longer, forum posts repeat more. So
 each measure is summed up in quantile sketches per language and source, which
 merge from any number of tasks, and a text must lie within the spread of its
-own group. Small groups use the merged sketch of their language.
+own group. The fewer texts a group has, the more its language counts.
 """
 
 from __future__ import annotations
@@ -87,15 +87,23 @@ def text_counts(documents: DataFrame) -> DataFrame:
     return textscan.map_batches(documents.select("doc_id", "lang", "source", "text"), scan, schema)
 
 
-def _limits(sketch: str, spread: float, reach: float) -> Column:
-    """(low, high): the middle half of a sketch, widened by ``reach`` spreads."""
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+def _limits(measure: str, spread: float, reach: float, weight: Column) -> Column:
+    """(low, high): the middle half of a group, widened by ``reach`` spreads.
+
+    ``weight`` is the share of the group's own quartiles; the rest is its language's.
+    """
+
+    def quartile(q: float) -> Column:
+        own, lang = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for sketch in (measure, f"lang_{measure}"))
+        return lang + weight * (own - lang)
+
+    low, high = quartile(0.25), quartile(0.75)
     margin = reach * F.greatest(high - low, F.lit(spread))
     return F.struct((low - margin).alias("low"), (high + margin).alias("high"))
 
 
 def quality_verdicts(
-    documents: DataFrame, least_words: int = 50, most_repeated: int = 50, least_group: int = 100, reach: float = 3.0
+    documents: DataFrame, least_words: int = 50, most_repeated: int = 50, even_group: int = 100, reach: float = 3.0
 ) -> DataFrame:
     """Counts of each text and whether it is kept.
 
@@ -105,8 +113,8 @@ def quality_verdicts(
     The others are kept if every measure in ``MEASURES`` lies within its limits:
     the quartiles of the group, widened by ``reach`` times their distance. The
     limits are learned from all texts that pass the first rules, per language
-    and source, or per language where that leaves fewer than ``least_group``
-    texts. Null languages and sources are groups of their own; null and empty
+    and source. A group's quartiles are blended with its language's: both count
+    the same at ``even_group`` texts, and its own count more as it grows. Null languages and sources are groups of their own; null and empty
     texts fail; repeated rows count each time.
     """
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
@@ -118,11 +126,11 @@ def quality_verdicts(
     )
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES])
     limits = by_source.withColumnRenamed("lang", "own_lang").join(by_lang, F.col("own_lang").eqNullSafe(F.col("lang")))
-    enough = F.col("n") >= least_group
+    weight = F.col("n") / (F.col("n") + F.lit(even_group))
     limits = limits.select(
         "own_lang",
         F.col("source").alias("own_source"),
-        *[F.when(enough, _limits(m, s, reach)).otherwise(_limits(f"lang_{m}", s, reach)).alias(f"{m}_limits") for m, (_, s) in MEASURES.items()],
+        *[_limits(m, s, reach, weight).alias(f"{m}_limits") for m, (_, s) in MEASURES.items()],
     )
     own = F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source"))
     usual = F.lit(True)

@@ -188,6 +188,14 @@ def test_quality_learns_limits_per_group(spark):
     assert got[203].n_repeat_words == 120 and got[201].n_words == 0
 
 
+def test_small_sources_have_a_say_in_their_limits(spark):
+    rng = random.Random(6)
+    # Words of seven letters in a small source, of five in a large one.
+    texts = {i: " ".join("".join(rng.choices("abcdefghij", k=7 if i < 90 else 5)) for _ in range(60)) for i in range(490)}
+    got = quality.quality_verdicts(make(spark, texts, sources={i: "b" for i in range(90)})).collect()
+    assert len(got) == 490 and all(r.kept for r in got)
+
+
 def test_languages_told_apart(spark):
     rng = random.Random(9)
     letters = {"xa": "abcdeo", "xb": "abcdeü", "xc": "bcdfgh"}
