@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.llm import decontamination, language, lines, mixing, paths, personal_data, quality, simhash, suffixes, tokens
+from claimrisk.llm import (
+    decontamination,
+    language,
+    lines,
+    minhash,
+    mixing,
+    paths,
+    personal_data,
+    quality,
+    simhash,
+    spelling,
+    suffixes,
+    tokens,
+    whitening,
+)
 from claimrisk.session import fresh_path
 
 
@@ -68,3 +82,18 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "tokens")
     tokens.write_tokens(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
     return tokens.read_tokens(spark, path)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual spelling of each word; one word in 97 per document loses a letter, as a typing error would."""
+    return spelling.spelling_variants(_documents(spark, data_dir), slip_every=97)
+
+
+def near_duplicate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of documents that share 85 of 100 three-word shingles."""
+    return minhash.near_duplicates(_documents(spark, data_dir), shingle_words=3, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened coordinates of all embeddings on the 16 leading components."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

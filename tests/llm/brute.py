@@ -106,3 +106,50 @@ def token_rows(texts, encode, end_id=0):
         out.append((d, start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))))
         start += len(ids)
     return out
+
+
+def shingle_groups(texts, k=3, percent=85):
+    """{doc_id: (shingles, smallest doc_id reachable)}, comparing all pairs."""
+    sets = {}
+    for d, t in texts.items():
+        w = words("".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
+        sets[d] = {" ".join(w[i : i + k]) for i in range(max(1, len(w) - k + 1))} if w else set()
+    group = {d: d for d in texts}
+    for a in sorted(texts):
+        for b in sorted(texts):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {d: low if g == high else g for d, g in group.items()}
+    return {d: (len(sets[d]), group[d]) for d in texts}
+
+
+def variants(texts, slip=97):
+    """{word: (form, root, n, n_near, form_n)} by comparing all words."""
+    counts = {}
+    for d, t in texts.items():
+        for run in re.findall("[A-Za-zÀ-ÿ]+", t or ""):
+            run = "".join(c.lower() if "A" <= c <= "Z" else c for c in run)
+            h = zlib.crc32(f"{d}:{run}".encode())
+            if h % slip == 0:
+                run = run[: h % len(run)] + run[h % len(run) + 1 :]
+            counts[run] = counts.get(run, 0) + 1
+    counts = {w: n for w, n in counts.items() if len(w) >= 5 and n >= 3}
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+        a, b = sorted((a, b), key=len)
+        return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    found = {}
+    for w, n in counts.items():
+        around = sorted((-counts[x], x) for x in counts if near(w, x))
+        usual = around[0][1] if around and -around[0][0] >= 2 * n else None
+        found[w] = (usual, n, len(around), counts.get(usual))
+    out = {}
+    for w, (form, n, n_near, form_n) in found.items():
+        root = w
+        while found[root][0]:
+            root = found[root][0]
+        out[w] = (form, root, n, n_near, form_n)
+    return out
