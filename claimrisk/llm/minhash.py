@@ -69,17 +69,21 @@ def sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
     return textscan.map_batches(documents.select("doc_id", "text"), scan, "doc_id long, n_shingles long, content long, sketch array<long>")
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """(value, content, docs): each distinct set under the rarer half of its sketch, as far as others share it."""
-    held = materialize(sets.select("content", "docs", F.explode("sketch").alias("value")), "sketch-values")
+def _rarest(sets: DataFrame, numbers: str, percent: int) -> DataFrame:
+    """(value, content) for the rarest of each set's ``numbers``, as far as others have them too.
+
+    Just as many that two sets with ``percent`` of either in common meet in one
+    of them: that is more than either can have for itself alone.
+    """
+    held = materialize(sets.select("content", F.explode(numbers).alias("value")), "set-values")
     shared = materialize(held.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1"), "shared-values")
     ranked = join_keys(held, shared.withColumn("sets", F.col("n")), ["value"])
-    by_set = ranked.groupBy("content", "docs").agg(F.sort_array(F.collect_list(F.struct("sets", "value"))).alias("shared"))
+    by_set = ranked.groupBy("content").agg(F.sort_array(F.collect_list(F.struct("sets", "value"))).alias("shared"))
     # Values of this set alone are the rarest and come first, so they use up places.
-    size = F.size("sketch")
-    places = F.floor(size / 2) + 1 - (size - F.size("shared"))
-    chosen = by_set.join(sets.select("content", "sketch"), "content").filter(places > 0)
-    return materialize(chosen.select("content", "docs", F.explode(F.slice("shared", F.lit(1), places.cast("int"))).alias("s")).select("s.value", "content", "docs"), "sketch-lists")
+    common = F.ceil(F.col("size") * percent / 100)
+    places = (F.size("shared") - common + 1).cast("int")
+    chosen = by_set.join(sets.select("content", F.size(numbers).alias("size")), "content").filter(places > 0)
+    return materialize(chosen.select("content", F.explode(F.slice("shared", F.lit(1), places)).alias("s")).select("s.value", "content"), "value-lists")
 
 
 def _likely(a: Column, b: Column) -> Column:
@@ -88,28 +92,26 @@ def _likely(a: Column, b: Column) -> Column:
     return 2 * F.size(F.array_intersect(union, F.array_intersect(a, b))) >= F.size(union)
 
 
-def _confirmed(documents: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets agree closely enough."""
-    known = sets.select("content", "sketch")
-    likely = pairs.join(known.select(F.col("content").alias("a"), F.col("sketch").alias("a_sketch")), "a")
-    likely = likely.join(known.select(F.col("content").alias("b"), F.col("sketch").alias("b_sketch")), "b")
-    likely = materialize(likely.filter(_likely(F.col("a_sketch"), F.col("b_sketch"))).select("a", "b"), "likely-links")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(sets.select("content", "first_doc"), "content")
-    wanted = materialize(wanted.select("content", F.col("first_doc").alias("doc_id")), "sets-to-compare")
+def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """(content, hashes) of the ``wanted`` sets (content, doc_id), from the texts."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, found = [], []
             for content, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
                 hashes = shingle_set(text.as_py() or b"", shingle_words)
                 # Rows that share a doc_id may have other texts.
                 if _content(hashes) == content:
-                    contents.append(content)
-                    found.append(hashes)
-            yield pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), _lists(found)], ["content", "hashes"])
+                    yield pa.RecordBatch.from_arrays([pa.array([content], pa.int64()), _lists([hashes])], ["content", "hashes"])
 
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("content", "text")
-    full = materialize(textscan.map_batches(texts, scan, "content long, hashes array<long>"), "full-sets")
+    return materialize(textscan.map_batches(texts, scan, "content long, hashes array<long>"), "full-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets agree closely enough; sketches rule most others out."""
+    likely = pairs.join(sets.select(F.col("content").alias("a"), F.col("sketch").alias("a_sketch")), "a")
+    likely = likely.join(sets.select(F.col("content").alias("b"), F.col("sketch").alias("b_sketch")), "b")
+    likely = materialize(likely.filter(_likely(F.col("a_sketch"), F.col("b_sketch"))).select("a", "b"), "likely-links")
     both = likely.join(full.select(F.col("content").alias("a"), F.col("hashes").alias("a_set")), "a")
     both = both.join(full.select(F.col("content").alias("b"), F.col("hashes").alias("b_set")), "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -134,27 +136,37 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     null and blank texts have no shingles and link to nothing. An empty table
     gives no rows.
 
-    In each list, members first meet only the most frequent one; those that
-    remain outside its group then meet the members of other groups. A likely
-    link is confirmed on the full sets, which are taken from the texts again.
+    In each list, members first meet only the most frequent one, which joins up
+    large groups. Where a list still holds several groups, the full sets of its
+    members are listed again under their rarest shingles. Now two documents can
+    only meet if neither has more text of its own than the limit allows.
     """
     found = materialize(sketches(documents, shingle_words), "sketches")
     sets = materialize(
         found.filter("n_shingles > 0").groupBy("content").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"), F.first("sketch").alias("sketch")), "distinct-sets"
     )
-    lists = _postings(sets)
-    centres = materialize(lists.groupBy("value").agg(F.max(F.struct("docs", "content")).getField("content").alias("centre"), F.count("*").alias("n")).filter("n > 1"), "list-centres")
-    stars = join_keys(lists, centres, ["value"]).filter("content <> centre").select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct()
-    groups = _merge(sets.withColumn("component", F.col("content")), _confirmed(documents, sets, stars, shingle_words, percent))
-
-    placed = lists.join(groups, "content")
-    main = centres.join(groups.withColumnRenamed("content", "centre"), "centre").select("value", F.col("component").alias("main"), "n")
-    placed = materialize(join_keys(placed, main, ["value"]), "placed-lists")
-    others = placed.select("value", F.col("content").alias("b"), F.col("component").alias("b_component"))
-    across = placed.filter("component <> main").withColumnRenamed("content", "a").join(others, "value").filter("component <> b_component")
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _confirmed(documents, sets, across, shingle_words, percent)
-    more = more.join(groups.select(F.col("content").alias("a"), F.col("component").alias("a_component")), "a").join(groups.select(F.col("content").alias("b"), F.col("component").alias("b_component")), "b")
+    lists = _rarest(sets, "sketch", 50).join(sets.select("content", "docs"), "content")
+    centres = lists.groupBy("value").agg(F.max(F.struct("docs", "content")).getField("content").alias("centre"), F.count("*").alias("n"))
+    lists, centres = materialize(lists, "sketch-lists"), materialize(centres.filter("n > 1"), "list-centres")
+    members = materialize(join_keys(lists, centres, ["value"]), "list-members")
+    wanted = members.select("content").distinct().join(sets.select("content", F.col("first_doc").alias("doc_id")), "content")
+    full = _full_sets(documents, materialize(wanted, "wanted-sets"), shingle_words)
+    stars = members.filter("content <> centre").select(F.col("content").alias("a"), F.col("centre").alias("b")).distinct()
+    groups = _merge(sets.select("content", F.col("content").alias("component")), _confirmed(stars, sets, full, percent))
+
+    placed = materialize(members.select("value", "content").join(groups, "content"), "placed-members")
+    mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
+    apart = join_keys(placed, materialize(mixed.select("value", "n"), "mixed-lists"), ["value"]).select("content", "component").distinct()
+    apart = materialize(full.join(apart, "content").withColumn("size", F.size("hashes")), "sets-apart")
+    near = _rarest(apart, "hashes", percent).join(apart.select("content", "component", "size"), "content")
+    near = materialize(near, "placed-lists")
+    other = near.select("value", F.col("content").alias("b"), F.col("component").alias("b_component"), F.col("size").alias("b_size"))
+    # The smaller set of a pair comes first; each pair is found once.
+    ordered = (F.col("size") < F.col("b_size")) | ((F.col("size") == F.col("b_size")) & (F.col("content") < F.col("b")))
+    across = near.join(other, "value").filter(ordered & (100 * F.col("size") >= percent * F.col("b_size")) & (F.col("component") != F.col("b_component")))
+    more = _confirmed(across.select(F.col("content").alias("a"), "b").distinct(), sets, full, percent)
+    more = more.join(groups.select(F.col("content").alias("a"), F.col("component").alias("a_component")), "a")
+    more = more.join(groups.select(F.col("content").alias("b"), F.col("component").alias("b_component")), "b")
     groups = _merge(groups, more.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")).distinct())
 
     named = groups.join(sets.select("content", "first_doc"), "content")
