@@ -332,6 +332,13 @@ def first_sightings(claims: DataFrame) -> DataFrame:
 
 SUMS_SCHEMA = "Provider string, " + ", ".join(f"{c} long" for c in SUM_COLUMNS) + ", amount_max long"
 SIGHTINGS_SCHEMA = "Provider string, kind string, n long"
+FEATURES_SCHEMA = (
+    "Provider string, total_claims long, total_reimbursement long, mean_reimbursement double, max_reimbursement long, "
+    "total_deductible long, inpatient_claims long, unique_patients long, unique_attending_physicians long, "
+    "unique_operating_physicians long, unique_other_physicians long, attending_is_operating_count long, "
+    "avg_patient_age double, avg_chronic_conditions double, avg_length_of_stay double, outpatient_claims long, "
+    "inpatient_ratio double, unique_total_physicians long"
+)
 
 
 def provider_sums(claims: DataFrame, patients: DataFrame) -> DataFrame:

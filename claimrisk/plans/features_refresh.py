@@ -3,17 +3,11 @@
 Every rollup quantity except the distinct counts is a sum of per-claim
 contributions (``operators.features.claim_contributions``), and distinct
 counts grow only when a patient or physician is seen with a provider for the
-first time. The store therefore keeps two append-only logs:
-
-* per-provider sums: a batch appends new totals for just the providers it
-  touches (their previous totals plus the batch's contributions), and
-* sightings: a batch appends the (provider, kind, value) sightings that were
-  not stored before.
-
-Providers without a batch row keep their rows untouched, and the feature
-table - assembled from the latest sums and the counted sightings - equals a
-full rebuild over every row received. Appending a batch id twice changes
-nothing, so a retried batch is safe.
+first time. The store therefore keeps per-provider sums and the sightings of
+patients and physicians, next to the finished features. All three are split
+into buckets by provider: a batch reads and replaces only the buckets of the
+providers it touches, and the result equals a full rebuild over every row
+received. Applying a batch id twice changes nothing.
 """
 
 from __future__ import annotations
@@ -22,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as feature_ops
-from ..session import fresh_path
-from ..sources.versioned import AppendLog
+from ..session import fresh_path, materialize
+from ..sources.batches import BatchTable
 
 SEEN_SCHEMA = "Provider string, kind string, value string"
 
@@ -31,40 +25,39 @@ SEEN_SCHEMA = "Provider string, kind string, value string"
 class ProviderFeatureStore:
     """Provider features plus the additive state needed to refresh them."""
 
-    def __init__(self, spark: SparkSession, path: str, beneficiaries: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, beneficiaries: DataFrame, buckets: int = 64):
         self.spark = spark
         self.patients = feature_ops.patient_totals(beneficiaries)
-        self.sums = AppendLog(spark, f"{path}/sums")
-        self.seen = AppendLog(spark, f"{path}/sightings")
+        self.seen, self.sums, self.finished = (
+            BatchTable(spark, f"{path}/{part}", ["Provider"], buckets) for part in ("sightings", "sums", "features")
+        )
 
     def features(self) -> DataFrame:
-        counts = self.seen.read(SEEN_SCHEMA).groupBy("Provider", "kind").agg(F.count(F.lit(1)).alias("n"))
-        return feature_ops.features_from_logs(self.sums.read(feature_ops.SUMS_SCHEMA), counts)
-
-    def initialize(self, inpatient: DataFrame, outpatient: DataFrame, batch_id: int = 0) -> None:
-        """Build the store from a first set of claim rows."""
-        claims = feature_ops.provider_claims(inpatient, outpatient)
-        self.seen.append(feature_ops.first_sightings(claims).distinct(), batch_id)
-        self.sums.append(feature_ops.provider_sums(claims, self.patients), batch_id)
+        """The stored feature table."""
+        return self.finished.current(feature_ops.FEATURES_SCHEMA)
 
     def apply_batch(self, inpatient: DataFrame, outpatient: DataFrame, batch_id: int) -> bool:
-        """Fold a claim batch into the store; False if that batch was already applied."""
-        if self.sums.committed(batch_id):
+        """Fold a claim batch into the store; False if that batch was already applied.
+
+        The features come last, so a batch that failed half way is finished by
+        applying it again.
+        """
+        if self.finished.has(batch_id):
             return False
         claims = feature_ops.provider_claims(inpatient, outpatient)
-        batch_sums = feature_ops.provider_sums(claims, self.patients)
-        stored = self.sums.read(feature_ops.SUMS_SCHEMA).where(F.col("batch") < batch_id)
-        cols = [c for c in batch_sums.columns if c != "Provider"]
-        previous = (
-            stored.join(batch_sums.select("Provider"), "Provider", "left_semi")
-            .groupBy("Provider")
-            .agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_s"))
-            .select("Provider", "_s.*")
-        )
-        known = self.seen.read(SEEN_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
-        fresh = feature_ops.first_sightings(claims).distinct().join(known, ["Provider", "kind", "value"], "left_anti")
-        self.seen.append(fresh, batch_id)
-        self.sums.append(feature_ops.add_provider_sums(previous, batch_sums), batch_id)
+        batch_sums = materialize(feature_ops.provider_sums(claims, self.patients), "batch_sums")
+        touched = self.sums.changed_buckets(batch_sums)
+
+        known = self.seen.read(SEEN_SCHEMA, touched).where(F.col("batch") < batch_id)
+        sighted = feature_ops.first_sightings(claims).distinct()
+        self.seen.append(sighted.join(known, ["Provider", "kind", "value"], "left_anti"), batch_id)
+
+        before = self.sums.current(feature_ops.SUMS_SCHEMA, touched)
+        self.sums.append(feature_ops.add_provider_sums(before, batch_sums), batch_id)
+
+        counts = self.seen.read(SEEN_SCHEMA, touched).groupBy("Provider", "kind").agg(F.count(F.lit(1)).alias("n"))
+        sums = self.sums.read(feature_ops.SUMS_SCHEMA, touched).where(F.col("batch") == batch_id).drop("bucket")
+        self.finished.append(feature_ops.features_from_logs(sums, counts), batch_id)
         return True
 
 
@@ -78,6 +71,6 @@ def refresh_after_batch(
 ) -> DataFrame:
     """Build a feature store from stored claims, apply one batch, return the features."""
     store = ProviderFeatureStore(spark, fresh_path(spark, "provider_feature_store"), beneficiaries)
-    store.initialize(stored_inpatient, stored_outpatient, batch_id=0)
+    store.apply_batch(stored_inpatient, stored_outpatient, batch_id=0)
     store.apply_batch(batch_inpatient, batch_outpatient, batch_id=1)
     return store.features()

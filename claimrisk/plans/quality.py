@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import quality, versions
 from ..sources.tables import load_feed, read_table, write_table
-from ..sources.versioned import VersionedTable
+from ..sources.batches import BatchTable
 
 
 def claims_latest_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,17 +16,22 @@ def claims_latest_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(versions.claims_latest_version(feed.inpatient, feed.outpatient), "claims_current")
 
 
-def merge_claim_batch(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of claim rows into a stored current-claims table.
+def current_claims_table(spark: SparkSession, path: str) -> BatchTable:
+    """A stored current-claims table, in buckets by claim."""
+    return BatchTable(spark, path, versions.KEY)
 
-    The batch is aligned to the table's columns, merged latest-received-wins
-    and committed as the table's next version. Rerunning the same batch
-    commits an identical state.
+
+def merge_claim_batch(table: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Upsert a batch of claim rows into a stored current-claims table; the latest received wins.
+
+    Only the buckets that the batch falls into are read and replaced. Merging a
+    batch again, under its own id or a new one, gives the same table. Returns
+    the table in the batch's columns.
     """
-    current = table.read()
-    aligned = batch.select(*current.columns)
-    table.commit(versions.upsert_claims(current, aligned), note="merge")
-    return table.read()
+    if not table.has(batch_id):
+        touched = table.changed_buckets(batch.where(F.col("ClaimID").isNotNull()))
+        table.append(versions.upsert_claims(table.current(batch.schema, touched), batch), batch_id)
+    return table.current(batch.schema)
 
 
 def claim_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

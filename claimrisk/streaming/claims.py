@@ -3,9 +3,9 @@
 The feed lands as files of claim records (both claim tables in one layout,
 with a ``source`` column). Each job reads them with Structured Streaming and
 a declared schema, and a ``foreachBatch`` sink folds every micro-batch into
-a versioned table. The batch id is stored with each commit: after a restart,
-Spark replays an unfinished batch from the checkpoint, and a batch that was
-already committed is skipped, so no row is lost or applied twice.
+a ``BatchTable`` under its batch id: after a restart, Spark replays an
+unfinished batch from the checkpoint, and a batch that is already there is
+skipped, so no row is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from .. import schemas
 from ..operators import features as feature_ops
 from ..operators import versions
 from ..session import materialize
-from ..sources.versioned import AppendLog, VersionedTable
+from ..sources.batches import BatchTable
 
 
 def claim_record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,14 +38,14 @@ class ClaimIngest:
     log, and records without a ClaimID to a quarantine log, so a batch costs
     its own size. The current table is the latest row per claim over all
     committed changes - the latest of the batches' latest rows is the latest
-    of all rows - and ``compact`` stores it as a snapshot to restart from.
+    of all rows. ``compact`` stores it, and later reads start from there.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.changes = AppendLog(spark, f"{path}/changes")
-        self.held = AppendLog(spark, f"{path}/quarantine")
-        self.snapshots = VersionedTable(spark, f"{path}/snapshots")
+        self.changes = BatchTable(spark, f"{path}/changes")
+        self.held = BatchTable(spark, f"{path}/quarantine")
+        self.snapshots = BatchTable(spark, f"{path}/snapshots")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*schemas.CLAIM_RECORDS.fieldNames())
@@ -59,21 +59,20 @@ class ClaimIngest:
         return writer.start()
 
     def current(self) -> DataFrame:
-        """Latest row per (source, ClaimID) over the snapshot and later changes."""
+        """Latest row per (source, ClaimID) over the newest snapshot and later changes."""
         names = schemas.CLAIM_RECORDS.fieldNames()
         changes = self.changes.read(schemas.CLAIM_RECORDS)
-        if self.snapshots.exists():
-            done = int(self.snapshots.last_note())
-            changes = self.snapshots.read().unionByName(changes.where(F.col("batch") > done))
+        snapshots = self.snapshots.read(schemas.CLAIM_RECORDS)
+        done = snapshots.agg(F.max("batch")).first()[0]
+        if done is not None:
+            changes = snapshots.where(F.col("batch") == done).unionByName(changes.where(F.col("batch") > done))
         return versions.latest_versions(changes.select(*names, "batch"), priority=F.col("batch")).select(*names)
 
     def compact(self) -> None:
-        """Store the current table as a snapshot covering every committed batch."""
-        changes = self.changes.read(schemas.CLAIM_RECORDS)
-        last = changes.agg(F.max("batch")).first()[0]
+        """Store the current table as a snapshot that covers every batch so far."""
+        last = self.changes.read(schemas.CLAIM_RECORDS).agg(F.max("batch")).first()[0]
         if last is not None:
-            snapshot = self.current().withColumn("batch", F.lit(last).cast("long"))
-            self.snapshots.commit(snapshot, note=str(last))
+            self.snapshots.append(self.current(), last)
 
     def quarantined(self) -> DataFrame:
         return self.held.read(schemas.CLAIM_RECORDS).drop("batch")
@@ -121,8 +120,8 @@ class StreamingProviderFeatures:
         self.spark = spark
         # Stored once; every micro-batch joins it.
         self.patients = materialize(feature_ops.patient_totals(beneficiaries), "patient_totals")
-        self.sums = AppendLog(spark, f"{path}/sums")
-        self.sightings = AppendLog(spark, f"{path}/sightings")
+        self.sums = BatchTable(spark, f"{path}/sums")
+        self.sightings = BatchTable(spark, f"{path}/sightings")
 
     def _sums(self, batch: DataFrame, batch_id: int) -> None:
         self.sums.append(batch, batch_id)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..sources.versioned import AppendLog
+from ..sources.batches import BatchTable
 
 SCORE_SCHEMA = (
     "Provider string, amount_sum long, Probability double, Predicted_Class int, "
@@ -63,7 +63,7 @@ class StreamingRiskScores:
     """Current score per roster provider plus the alerts raised so far.
 
     Each micro-batch appends the providers whose score changed to a score
-    log and the newly flagged ones to an alert log (see ``AppendLog``), so a
+    log and the newly flagged ones to an alert log (see ``BatchTable``), so a
     batch costs its own size; the current score is a provider's row from its
     latest batch.
     """
@@ -77,8 +77,8 @@ class StreamingRiskScores:
         threshold: float,
     ):
         self.spark = spark
-        self.score_log = AppendLog(spark, f"{path}/scores")
-        self.alert_log = AppendLog(spark, f"{path}/alerts")
+        self.score_log = BatchTable(spark, f"{path}/scores")
+        self.alert_log = BatchTable(spark, f"{path}/alerts")
         self.roster = roster.select("Provider").distinct()
         self.probability = probability
         self.threshold = threshold

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ordering import running_max_before
-from ..sources.versioned import AppendLog
+from ..sources.batches import BatchTable
 
 TOTALS_SCHEMA = "source string, month date, accepted_rows long, accepted_amount long, dropped_rows long"
 CLOCK_SCHEMA = "last_received timestamp, max_event date, max_event_before_last date"
@@ -30,8 +30,8 @@ CLOCK_SCHEMA = "last_received timestamp, max_event date, max_event_before_last d
 class MonthlyWatermarkTotals:
     def __init__(self, spark: SparkSession, path: str, delay_days: int = 30):
         self.spark = spark
-        self.totals_log = AppendLog(spark, f"{path}/totals")
-        self.clock_log = AppendLog(spark, f"{path}/clock")
+        self.totals_log = BatchTable(spark, f"{path}/totals")
+        self.clock_log = BatchTable(spark, f"{path}/clock")
         self.delay_days = delay_days
 
     def _clock_before(self, batch_id: int):
@@ -45,7 +45,7 @@ class MonthlyWatermarkTotals:
         return rows[0] if rows else None
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals_log.committed(batch_id):
+        if self.totals_log.has(batch_id):
             return
         clock = self._clock_before(batch_id)
         rows = batch.select(

@@ -10,9 +10,9 @@ from claimrisk import schemas
 from claimrisk.operators import features as feature_ops
 from claimrisk.operators import versions
 from claimrisk.plans.features_refresh import ProviderFeatureStore
+from claimrisk.plans.quality import current_claims_table, merge_claim_batch
 from claimrisk.session import fresh_path
 from claimrisk.sources.tables import load_feed
-from claimrisk.sources.versioned import VersionedTable
 from claimrisk.streaming.claims import ClaimIngest, claim_record_stream
 from claimrisk.streaming.risk import StreamingRiskScores
 from claimrisk.streaming.watermark import MonthlyWatermarkTotals
@@ -96,21 +96,34 @@ def test_upsert_is_idempotent(spark, small_dir):
     feed = load_feed(spark, small_dir)
     rows = versions.claim_rows(feed.inpatient, feed.outpatient)
     cut = F.lit(dt.datetime(2009, 7, 1))
-    table = VersionedTable(spark, fresh_path(spark, "test_claims"))
-    table.commit(versions.latest_versions(rows.where(F.col("ReceivedAt") < cut)))
+    table = current_claims_table(spark, fresh_path(spark, "test_claims"))
+    merge_claim_batch(table, rows.where(F.col("ReceivedAt") < cut), 0)
     batch = rows.where(F.col("ReceivedAt") >= cut)
-    table.commit(versions.upsert_claims(table.read(), batch))
-    once = table.read()
-    table.commit(versions.upsert_claims(once, batch))
-    assert once.exceptAll(table.read()).count() == 0
-    assert once.exceptAll(versions.latest_versions(rows)).count() == 0
+    once = merge_claim_batch(table, batch, 1).collect()
+    for again in (1, 2):
+        merged = merge_claim_batch(table, batch, again)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, once))
+    assert merged.exceptAll(versions.latest_versions(rows)).count() == 0
+    assert merged.count() == versions.latest_versions(rows).count()
+
+
+def test_merge_leaves_other_buckets_alone(spark):
+    """A batch of one claim adds files for that claim's bucket only."""
+    path = fresh_path(spark, "test_claims")
+    table = current_claims_table(spark, path)
+    merge_claim_batch(table, _record(spark, [r for rows in ARRIVALS for r in rows]), 0)
+    merge_claim_batch(table, _record(spark, [("outpatient", "C3", "P2", 11, dt.date(2008, 11, 1), T0 + dt.timedelta(days=9))]), 1)
+    stored = spark.read.parquet(path)
+    assert stored.where("batch = 1").select("bucket").distinct().count() == 1
+    current = {(r.source, r.ClaimID): r.InscClaimAmtReimbursed for r in table.current(schemas.CLAIM_RECORDS).collect()}
+    assert current == {("outpatient", "C1"): 150, ("inpatient", "C1"): 900, ("outpatient", "C2"): 80000, ("outpatient", "C3"): 11}
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
     feed = load_feed(spark, small_dir)
     cut = F.lit(dt.datetime(2009, 7, 1))
     store = ProviderFeatureStore(spark, fresh_path(spark, "test_store"), feed.beneficiaries)
-    store.initialize(feed.inpatient.where(F.col("ReceivedAt") < cut), feed.outpatient.where(F.col("ReceivedAt") < cut))
+    store.apply_batch(feed.inpatient.where(F.col("ReceivedAt") < cut), feed.outpatient.where(F.col("ReceivedAt") < cut), 0)
     assert store.apply_batch(feed.inpatient.where(F.col("ReceivedAt") >= cut), feed.outpatient.where(F.col("ReceivedAt") >= cut), 1)
     assert not store.apply_batch(feed.inpatient, feed.outpatient, 1)
     full = feature_ops.provider_features(feed.inpatient, feed.outpatient, feed.beneficiaries)
