@@ -70,7 +70,7 @@ def sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _rarest(sets: DataFrame, numbers: str, percent: int) -> DataFrame:
-    """(value, content) for the rarest of each set's ``numbers``, as far as others have them too.
+    """(value, content, rank) for the rarest of each set's ``numbers``, as far as others have them too.
 
     Just as many that two sets with ``percent`` of either in common meet in one
     of them: that is more than either can have for itself alone.
@@ -83,7 +83,9 @@ def _rarest(sets: DataFrame, numbers: str, percent: int) -> DataFrame:
     common = F.ceil(F.col("size") * percent / 100)
     places = (F.size("shared") - common + 1).cast("int")
     chosen = by_set.join(sets.select("content", F.size(numbers).alias("size")), "content").filter(places > 0)
-    return materialize(chosen.select("content", F.explode(F.slice("shared", F.lit(1), places)).alias("s")).select("s.value", "content"), "value-lists")
+    alone = F.col("size") - F.size("shared")
+    listed = chosen.select("content", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), places)).alias("at", "s"))
+    return materialize(listed.select("s.value", "content", (F.col("alone") + F.col("at") + 1).alias("rank")), "value-lists")
 
 
 def _likely(a: Column, b: Column) -> Column:
@@ -160,17 +162,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     apart = materialize(full.join(apart, "content").withColumn("size", F.size("hashes")), "sets-apart")
     near = _rarest(apart, "hashes", percent).join(apart.select("content", "component", "size"), "content")
     near = materialize(near, "placed-lists")
-    other = near.select("value", F.col("content").alias("b"), F.col("component").alias("b_component"), F.col("size").alias("b_size"))
-    # The smaller set of a pair comes first; each pair is found once.
-    ordered = (F.col("size") < F.col("b_size")) | ((F.col("size") == F.col("b_size")) & (F.col("content") < F.col("b")))
-    across = near.join(other, "value").filter(ordered & (100 * F.col("size") >= percent * F.col("b_size")) & (F.col("component") != F.col("b_component")))
+    other = near.select("value", F.col("content").alias("b"), F.col("component").alias("b_component"), F.col("size").alias("b_size"), F.col("rank").alias("b_rank"))
+    # What the two must have in common leaves either so few places before the first number that both have.
+    common = F.ceil(percent * (F.col("size") + F.col("b_size")) / (100 + percent))
+    early = (F.col("rank") + common <= F.col("size") + 1) & (F.col("b_rank") + common <= F.col("b_size") + 1)
+    across = near.join(other, "value").filter(early & (F.col("content") < F.col("b")) & (F.col("component") != F.col("b_component")))
     more = _confirmed(across.select(F.col("content").alias("a"), "b").distinct(), sets, full, percent)
     more = more.join(groups.select(F.col("content").alias("a"), F.col("component").alias("a_component")), "a")
     more = more.join(groups.select(F.col("content").alias("b"), F.col("component").alias("b_component")), "b")
     groups = _merge(groups, more.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")).distinct())
 
-    named = groups.join(sets.select("content", "first_doc"), "content")
-    least = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    by_content = named.join(least, "component").select("content", "component_id")
+    named = materialize(groups.join(sets.select("content", "first_doc"), "content"), "named-sets")
+    least = materialize(named.groupBy("component").agg(F.min("first_doc").alias("component_id"), F.count("*").alias("n")), "group-names")
+    by_content = join_keys(named, least, ["component"]).select("content", "component_id")
     component_id = F.coalesce("component_id", "doc_id")
     return found.join(by_content, "content", "left").select("doc_id", "n_shingles", component_id.alias("component_id"), (F.col("doc_id") == component_id).alias("kept"))

@@ -15,6 +15,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -85,28 +86,46 @@ def count_words(documents: DataFrame, slip_every: int | None = None) -> DataFram
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _letter(at: Column) -> Column:
-    """The letter of ``walker`` behind ``at`` letters."""
-    return F.substring("walker", at + 1, F.lit(1))
+def _state(walker: Column, pos: Column, node: Column, edited: Column) -> list[Column]:
+    """A row of the frontier, with the letters that its next step depends on."""
+    own, following = F.substring(walker, pos + 1, F.lit(1)), F.substring(walker, pos + 2, F.lit(1))
+    may_edit = ~edited & (pos >= F.floor((F.length(walker) - 1) / 2)) & (own != END)
+    parts = {"walker": walker, "pos": pos, "node": node, "edited": edited, "own": own, "following": following, "may_edit": may_edit}
+    return [c.alias(name) for name, c in parts.items()]
 
 
-def _moves() -> Column:
-    """What a state can do at its node: (pos, edited, letter, words below) for each child it may enter."""
-    kids, pos, edited = F.col("kids"), F.col("pos"), F.col("edited")
+def _children(states: DataFrame) -> DataFrame:
+    """One row per node: its children, the words below each, and how these go on where they are few."""
+    words = states.filter("not edited")
+    counts = materialize(words.groupBy("node", "own").agg(F.count("*").alias("n")), "trie-edges")
+    rest = words.select("node", "own", F.expr("substring(walker, pos + 2)").alias("rest"))
+    few = join_keys(rest, counts.withColumn("words", F.col("n")), ["node", "own"]).filter(F.col("words") <= LEAF_WORDS)
+    ends = few.groupBy("node", "own").agg(F.collect_list("rest").alias("rests"))
+    kids = counts.join(ends, ["node", "own"], "left").groupBy("node")
+    return materialize(kids.agg(F.collect_list(F.struct(F.col("own").alias("letter"), "n", "rests")).alias("kids"), F.sum("n").alias("n")), "trie-nodes")
 
-    def enter(wanted, new_pos: Column, now_edited: Column) -> Column:
-        return F.transform(
-            F.filter(kids, wanted),
-            lambda k: F.struct(new_pos.alias("pos"), now_edited.alias("edited"), k.letter.alias("letter"), k.n.alias("below")),
-        )
 
-    own, following = _letter(pos), _letter(pos + 1)
-    may_edit = ~edited & (pos >= F.floor((F.length("walker") - 1) / 2)) & (own != END)
+def _step(entered: DataFrame) -> DataFrame:
+    """The next frontier, from pairs of a state and a child ``k`` of its node.
+
+    Where few words are below the child, the state ends there: ``found`` lists
+    how the words near its own go on.
+    """
+    here = F.col("k.letter")
+    follows = here == F.col("own")
     # Of two words with a replaced letter, the one with the lesser letter finds the other.
-    replaced = enter(lambda k: may_edit & (k.letter > own), pos + 1, F.lit(True))
+    replaces = F.col("may_edit") & (here > F.col("own"))
     # In a run of equal letters, skipping the last stands for skipping any.
-    skipped = enter(lambda k: may_edit & (own != following) & (k.letter == following), pos + 2, F.lit(True))
-    return F.concat(enter(lambda k: k.letter == own, pos + 1, edited), replaced, skipped)
+    skips = F.col("may_edit") & (F.col("own") != F.col("following")) & (here == F.col("following"))
+    one = F.when(follows | replaces, F.struct((F.col("pos") + 1).alias("pos"), (F.col("edited") | ~follows).alias("edited")))
+    two = F.when(skips, F.struct((F.col("pos") + 2).alias("pos"), F.lit(True).alias("edited")))
+    moved = entered.filter(follows | replaces | skips).select("walker", F.concat("node", here).alias("node"), "k.n", "k.rests", F.explode(F.array_compact(F.array(one, two))).alias("m"))
+    rest = F.expr("substring(walker, m.pos + 1)")
+    same = F.when(F.array_contains("rests", rest), F.array(rest))
+    close = F.filter("rests", lambda r: (r > rest) & (F.levenshtein(r, rest, 1) == 1))
+    found = F.when(F.col("n") <= LEAF_WORDS, F.when(F.col("m.edited"), same).otherwise(close))
+    moved = moved.withColumn("found", found).filter((F.col("n") > LEAF_WORDS) | (F.size("found") > 0))
+    return moved.select(*_state(F.col("walker"), F.col("m.pos"), F.col("node"), F.col("m.edited")), "found")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -116,34 +135,26 @@ def near_words(words: DataFrame) -> DataFrame:
     levels is the longest beginning or end that more than ``LEAF_WORDS`` words
     share; each level is one join over the states still on their way.
     """
-    both = words.select(F.explode(F.array(F.struct(F.lit("<").alias("node"), F.col("word").alias("w")), F.struct(F.lit(">").alias("node"), F.reverse("word").alias("w")))).alias("s"))
-    states = both.select(F.concat("s.w", F.lit(END)).alias("walker"), F.lit(0).alias("pos"), "s.node", F.lit(False).alias("edited"), F.lit(LEAF_WORDS + 1).cast("long").alias("below"))
-    states = materialize(states, "trie-frontier")
-    levels = []
-    while not states.filter(f"below > {LEAF_WORDS}").isEmpty():
-        inner = states.filter(f"below > {LEAF_WORDS}").drop("below")
-        edges = inner.filter("not edited").groupBy("node", _letter(F.col("pos")).alias("letter")).agg(F.count("*").alias("n"))
-        nodes = materialize(edges.groupBy("node").agg(F.collect_list(F.struct("letter", "n")).alias("kids"), F.sum("n").alias("n")), "trie-nodes")
-        moved = join_keys(inner, nodes, ["node"]).select("walker", "node", F.explode(_moves()).alias("m"))
-        states = materialize(moved.select("walker", "m.pos", F.concat("node", "m.letter").alias("node"), "m.edited", "m.below"), "trie-frontier")
-        levels.append(states.filter(f"below <= {LEAF_WORDS}"))
+    forwards = words.select(F.lit("<").alias("node"), F.concat("word", F.lit(END)).alias("walker"))
+    backwards = words.select(F.lit(">").alias("node"), F.concat(F.reverse("word"), F.lit(END)).alias("walker"))
+    # Up to half of the shortest word nobody may edit, so all start there.
+    start = (words.agg(F.min(F.length("word"))).first()[0] or 0) // 2
+    states = forwards.unionByName(backwards).withColumn("node", F.concat("node", F.substring("walker", 1, start)))
+    states = states.select(*_state(F.col("walker"), F.lit(start), F.col("node"), F.lit(False)))
+    states, levels = materialize(states, "trie-frontier"), []
+    while not states.isEmpty():
+        moved = join_keys(states, _children(states), ["node"]).withColumn("k", F.explode("kids"))
+        stepped = materialize(_step(moved), "trie-frontier")
+        levels.append(stepped.filter("found is not null").select("node", "walker", F.explode("found").alias("rest")))
+        states = stepped.filter("found is null").drop("found")
     if not levels:
         return words.select("word", F.col("word").alias("near")).limit(0)
-    ended = levels[0]
-    for level in levels[1:]:
-        ended = ended.unionByName(level)
-    ended = ended.select("node", "walker", "edited", F.expr("substring(walker, pos + 1)").alias("rest"))
-    leaves = ended.filter("not edited").drop("edited")
-    other = leaves.withColumnRenamed("walker", "other")
-    after_edit = ended.filter("edited").join(other, ["node", "rest"]).select("node", "walker", "other")
-    same_leaf = leaves.join(other.drop("rest"), "node").filter((F.col("walker") < F.col("other")) & (F.levenshtein("walker", "other", 1) == 1))
-    pairs = after_edit.unionByName(same_leaf.select("node", "walker", "other"))
-
-    def plain(name: str) -> Column:
-        spelled = F.expr(f"left({name}, length({name}) - 1)")
-        return F.when(F.col("node").startswith(">"), F.reverse(spelled)).otherwise(spelled)
-
-    found = pairs.select(plain("walker").alias("a"), plain("other").alias("b"))
+
+    def plain(spelled: Column) -> Column:
+        inner = F.regexp_replace(spelled, "[<>.]", "")
+        return F.when(F.col("node").startswith(">"), F.reverse(inner)).otherwise(inner)
+
+    found = reduce(DataFrame.unionByName, levels).select(plain(F.col("walker")).alias("a"), plain(F.concat("node", "rest")).alias("b"))
     found = found.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("p"))
     return found.select("p.*").distinct()
 
