@@ -1,8 +1,8 @@
-"""Leads for investigators: costs against peers, shared physicians, impossible claims."""
+"""Leads for investigators: costs against peers, shared physicians, impossible and double claims, readmissions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .claims import union_claims
@@ -113,3 +113,84 @@ def impossible_claims(inpatient: DataFrame, outpatient: DataFrame, beneficiaries
         .groupBy(*_CLAIM, "after_death")
         .agg(F.count("hospital").alias("other_stays"))
     )
+
+
+def hospital_readmissions(inpatient: DataFrame, within_days: int = 30) -> DataFrame:
+    """How often each provider's hospital patients return within ``within_days``.
+
+    Stays of a patient that share a day, directly or through further stays,
+    are one episode. It counts for the provider that discharged the patient
+    last. A readmission is an episode whose patient begins another one, at any
+    provider, within the limit; ``elsewhere`` counts those at another provider.
+    Stays without provider, or that end before they begin or not at all, are
+    left out. The windows are per patient, who has few distinct stays.
+    """
+    stays = (
+        inpatient.where(F.col("Provider").isNotNull() & (F.col("DischargeDt") >= F.col("AdmissionDt")))
+        .select("BeneID", "Provider", "AdmissionDt", "DischargeDt")
+        .distinct()
+    )
+    in_order = Window.partitionBy("BeneID").orderBy("AdmissionDt", "DischargeDt", "Provider")
+    left_by = F.max("DischargeDt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("AdmissionDt") > left_by, F.lit(True)).cast("int")
+    numbered = stays.withColumn("begins", begins).withColumn(
+        "episode", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    last = F.struct((-F.unix_date("DischargeDt")).alias("left"), (-F.unix_date("AdmissionDt")).alias("came"), "Provider")
+    episodes = numbered.groupBy("BeneID", "episode").agg(
+        F.min("AdmissionDt").alias("begun"), F.max("DischargeDt").alias("ended"), F.min(last).getField("Provider").alias("Provider")
+    )
+    following = Window.partitionBy("BeneID").orderBy("episode")
+    returned = F.datediff(F.lead("begun").over(following), "ended") <= within_days
+    judged = episodes.select(
+        "Provider",
+        F.coalesce(returned, F.lit(False)).alias("returned"),
+        (F.lead("Provider").over(following) != F.col("Provider")).alias("moved"),
+    )
+    return judged.groupBy("Provider").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count_if("returned").alias("readmissions"),
+        F.count_if(F.col("returned") & F.col("moved")).alias("elsewhere"),
+        (F.count_if("returned") / F.count(F.lit(1))).alias("readmission_rate"),
+    )
+
+
+def _code_set(rows: DataFrame, prefix: str):
+    """The distinct codes of a row's columns that start with ``prefix``, in order."""
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.col(c) for c in rows.columns if c.startswith(prefix)]))))
+
+
+def double_billed_services(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
+    """Services billed under several claim IDs, by one provider or more, and the money at stake.
+
+    Rows are for the same service if patient, dates and the sets of diagnosis
+    and procedure codes agree. Only the rows of a claim that were received last
+    count, so corrections and re-sent records are no double billing. Rows
+    without ClaimID or without any diagnosis are left out. ``billed`` adds up
+    the claims' amounts; ``excess`` is what exceeds the largest of them.
+    """
+    service = ["BeneID", "ClaimStartDt", "ClaimEndDt", "diagnoses", "procedures"]
+    claim = ["source", "ClaimID"]
+    sides = [
+        rows.where(F.col("ClaimID").isNotNull()).select(
+            F.lit(name).alias("source"), "ClaimID", "ReceivedAt", *service[:3], "Provider",
+            F.coalesce("InscClaimAmtReimbursed", F.lit(0)).alias("amount"),
+            _code_set(rows, "ClmDiagnosisCode_").alias("diagnoses"), _code_set(rows, "ClmProcedureCode_").alias("procedures"),
+        )
+        for name, rows in (("inpatient", inpatient), ("outpatient", outpatient))
+    ]
+    rows = sides[0].unionByName(sides[1])
+    newest = rows.groupBy(*claim).agg(F.max("ReceivedAt").alias("ReceivedAt"))
+    current = rows.join(newest, [*claim, "ReceivedAt"]).where(F.size("diagnoses") > 0)
+    claims = current.groupBy(*service, *claim).agg(F.max("amount").alias("amount"), F.collect_set("Provider").alias("by"))
+    return (
+        claims.groupBy(*service)
+        .agg(
+            F.array_sort(F.collect_list("ClaimID")).alias("claim_ids"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("by")))).cast("long").alias("providers"),
+            F.sum("amount").alias("billed"),
+            (F.sum("amount") - F.max("amount")).alias("excess"),
+        )
+        .where(F.size("claim_ids") > 1)
+        .select(*service[:3], "claim_ids", "providers", "billed", "excess")
+    )

@@ -27,6 +27,17 @@ def impossible_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.impossible_claims(feed.inpatient, feed.outpatient, feed.beneficiaries)
 
 
+def hospital_readmissions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital patients who return within 30 days, per provider."""
+    return investigation.hospital_readmissions(read_table(spark, data_dir, "inpatient_claims"))
+
+
+def double_billed_services_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services billed under more than one claim ID."""
+    feed = load_feed(spark, data_dir)
+    return investigation.double_billed_services(feed.inpatient, feed.outpatient)
+
+
 def feature_drift_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features per provider and month, with the change since the month before."""
     feed = load_feed(spark, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import features as feature_ops
-from ..operators import metrics, models, reports, sampling
+from ..operators import explain, metrics, models, reports, sampling
 from ..session import fresh_path, materialize
 from ..sources.tables import UNSEEN, ClaimsFeed, load_feed
 from .exports import read_score_file, write_score_file
@@ -117,6 +117,12 @@ def unseen_feed_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_unseen_feed(load_feed(spark, data_dir), load_feed(spark, data_dir, UNSEEN))
 
 
+def score_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to every roster provider's probability, by the forest that scores the roster's own feed."""
+    inputs = scoring_inputs(load_feed(spark, data_dir), load_feed(spark, data_dir, UNSEEN))
+    return explain.score_reasons(balanced_forest(inputs.items, inputs.names), inputs.roster, inputs.names)
+
+
 @dataclass
 class RiskReport:
     table: DataFrame  # roster rows with kept features, scores, risk text and band

@@ -7,17 +7,19 @@ them several times.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as feature_ops
-from ..operators import metrics, models, sampling
-from ..session import materialize
+from ..operators import boosting, metrics, models, reports, sampling
+from ..session import fresh_path, materialize
 from ..sources.tables import load_feed, read_table
 
 FEATURES = sampling.FEATURES
+log = logging.getLogger(__name__)
 
 
 def training_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +138,19 @@ def validation_roc_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     curve = materialize(metrics.roc_curve(scores, score="probability"))
     auc = metrics.trapezoid_auc(curve).withColumn("_k", F.lit(0))
     return curve.withColumn("_k", F.lit(0)).join(F.broadcast(auc), "_k").select("point", "fpr", "tpr", "roc_auc")
+
+
+def boosted_tree_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit second-order boosted trees on all labelled providers, save them, and score the roster from the saved model.
+
+    Returns the saved model, one row per tree node.
+    """
+    items = training_items(spark, data_dir)
+    ratio = sampling.positive_class_weight(items).first()["weight"] or 1.0
+    path = fresh_path(spark, "boosted_trees")
+    boosting.fit_second_order(items, FEATURES, ratio).write.parquet(path)
+    saved = spark.read.parquet(path)
+    scores = reports.score_table(boosting.predict_second_order(saved, scoring_matrix_job(spark, data_dir), FEATURES))
+    summary = reports.prediction_summary(materialize(scores, "scores")).first()
+    log.info("boosted trees scored %d providers and flagged %d", summary["scored"], summary["flagged"])
+    return saved

@@ -34,6 +34,8 @@ JOBS = {
     "case_mix_cost_ratio": monitoring.case_mix_cost_ratio_job,
     "fraud_exposure": monitoring.fraud_exposure_job,
     "impossible_claims": monitoring.impossible_claims_job,
+    "hospital_readmissions": monitoring.hospital_readmissions_job,
+    "double_billed_services": monitoring.double_billed_services_job,
     "feature_drift_by_month": monitoring.feature_drift_by_month_job,
     "unseen_feature_shift": monitoring.unseen_feature_shift_job,
 }
