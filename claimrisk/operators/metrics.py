@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..session import materialize
-from .ordering import positions, running_sums, score_band
+from .ordering import positions, running_sums
+from .stats import QUANTILE_BINS, binned_values
 
 SCORE, LABEL = "score", "label"
 _ALL = "_all"
@@ -41,6 +42,13 @@ def score_counts(df: DataFrame, score: str = SCORE, label: str = LABEL, groups:
     )
 
 
+def _banded(df: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    """Adds ``_band``, which falls as ``score`` rises; each band has about as many rows, however crowded the scores are."""
+    binned = binned_values(df.withColumn("value", F.col(score).cast("double")), groups)
+    first = F.col("value").isNull()
+    return binned.withColumn("_band", F.when(first, -QUANTILE_BINS).otherwise(-F.col("_bin"))).drop("value", "_bin")
+
+
 def _walk(df: DataFrame, score: str, label: str, groups: list[str]) -> DataFrame:
     """Distinct scores from high to low with cumulative counts and class totals.
 
@@ -49,13 +57,7 @@ def _walk(df: DataFrame, score: str, label: str, groups: list[str]) -> DataFrame
     re-deriving it from the scored items.
     """
     counts = materialize(score_counts(df, score, label, groups), "score_counts")
-    walked = running_sums(
-        counts,
-        groups,
-        score_band(F.col("score"), descending=True),
-        [F.col("score").desc()],
-        ["pos", "neg"],
-    )
+    walked = running_sums(_banded(counts, groups, "score"), groups, F.col("_band"), [F.col("score").desc()], ["pos", "neg"]).drop("_band")
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     # One row per group of items (a model, a fold).
     return walked.join(F.broadcast(totals), on=groups, how="inner")
@@ -115,7 +117,7 @@ def roc_curve(df: DataFrame, score: str = SCORE, label: str = LABEL, groups: Seq
     keyed, keys = _keyed(df, groups)
     out_groups, groups = groups, keys
     walked = materialize(_walk(keyed, score, label, groups), "score_walk")
-    ranked = positions(walked, groups, score_band(F.col("score"), descending=True), [F.col("score").desc()], "idx")
+    ranked = positions(_banded(walked, groups, "score"), groups, F.col("_band"), [F.col("score").desc()], "idx").drop("_band")
     nxt = ranked.select(
         *groups,
         (F.col("idx") - F.lit(1)).alias("idx"),
@@ -148,9 +150,8 @@ def roc_curve(df: DataFrame, score: str = SCORE, label: str = LABEL, groups: Seq
         "N",
     )
     points = kept.unionByName(origin)
-    # Renumber the kept points; the band keeps the origin (NULL threshold) first.
-    band = F.when(F.col("threshold").isNull(), F.lit(-1)).otherwise(score_band(F.col("threshold"), descending=True))
-    numbered = positions(points, groups, band, [F.col("walk")], "point")
+    # Renumber the kept points; the origin (NULL threshold) is in the first band.
+    numbered = positions(_banded(points, groups, "threshold"), groups, F.col("_band"), [F.col("walk")], "point")
     return _unkeyed(
         numbered.select(
             *groups,

@@ -2,7 +2,7 @@
 
 A window ordered over a whole table (or over a two-valued label) runs in one
 or two tasks. These helpers instead take a *bucket* column that is monotone
-in the ordering (a hash prefix, a score band, an approximate-quantile bin):
+in the ordering (a hash prefix, an approximate-quantile bin):
 
 1. total each (partition, bucket),
 2. turn the totals into offsets with a window over that small table,
@@ -29,12 +29,6 @@ def hash_bucket(draw: Column, bits: int = HASH_BUCKET_BITS) -> Column:
     return F.shiftright(draw, 32 - bits)
 
 
-def score_band(score: Column, bands: int = 1024, descending: bool = True) -> Column:
-    """Bucket of a score in [0, 1]; ascending band = descending score when asked."""
-    band = F.least(F.greatest(F.floor(score * F.lit(bands)), F.lit(0)), F.lit(bands - 1))
-    return (F.lit(bands - 1) - band) if descending else band
-
-
 def running_sums(
     df: DataFrame,
     partition_cols: Sequence[str],

@@ -19,16 +19,18 @@ from claimrisk.session import fresh_path, materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without a letter.
+    """Drop documents without a language, and name the language of those that have no label.
 
-    Short texts stay even when their score is low, and so do texts of a corpus
-    without labels.
+    Null texts and those without a letter go. Short texts stay even when their
+    score is low. In a corpus without any labels, languages stay unnamed.
     """
     prototypes = language.learn_languages(docs.filter(F.col("lang") != language.UNKNOWN))
     # Without labels, one stand-in for all languages still tells texts with letters from others.
-    prototypes = prototypes or {"any": np.ones(1)}
-    predicted = language.predict_languages(docs, prototypes)
-    return docs.join(predicted.filter(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    predicted = language.predict_languages(docs, prototypes or {"any": np.ones(1)})
+    surest = predicted.groupBy("doc_id").agg(F.max_by("lang_pred", F.struct("score", "lang_pred")).alias("lang_pred"))
+    named = docs.join(surest, "doc_id", "left").filter(F.coalesce("lang_pred", F.lit("")) != language.UNKNOWN)
+    lang = F.coalesce(F.nullif("lang", F.lit(language.UNKNOWN)), "lang_pred") if prototypes else F.col("lang")
+    return named.withColumn("lang", lang).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

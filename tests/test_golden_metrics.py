@@ -106,3 +106,17 @@ def test_half_even_rounding(spark):
 def test_seeded_hash_value(spark):
     df = spark.createDataFrame([("PRV1",)], "p string")
     assert df.select(C.seeded_hash(42, F.col("p"))).first()[0] == 4143478242
+
+
+def test_crowded_scores_spread_over_bands(spark):
+    """Made-up scores that all lie near 0: results stay exact, and no band gets much more than its share."""
+    rows = [(i / 1e9, int(i % 7 == 0)) for i in range(5000)]
+    items = spark.createDataFrame(rows, "score double, label int")
+    above, pairs, positives = 0, 0, 0
+    for _, label in sorted(rows, reverse=True):
+        positives += label
+        pairs += 0 if label else positives
+        above += not label
+    assert metrics.roc_auc(items).first()["roc_auc"] == pytest.approx(pairs / (positives * above))
+    bands = metrics._banded(items.withColumn("g", F.lit(0)), ["g"], "score").groupBy("_band").count().toPandas()
+    assert len(bands) > 200 and bands["count"].max() < 100
