@@ -21,6 +21,7 @@ from claimrisk.llm import textscan
 RUN = 3
 UNKNOWN = "und"
 _BLOCK_BYTES = 1 << 19
+_KINDS_AT_ONCE = 1 << 12
 
 
 @cache
@@ -37,7 +38,7 @@ def _letters() -> np.ndarray:
 
 @cache
 def _letter_vector(letter: int, size: int, seed: int) -> np.ndarray:
-    return np.random.default_rng([seed, letter]).choice(np.array([-1, 1], np.float32), size)
+    return np.random.default_rng([seed, letter]).choice(np.array([-1, 1], np.int8), size)
 
 
 def text_vectors(block: textscan.Block, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,17 +63,23 @@ def text_vectors(block: textscan.Block, size: int, seed: int) -> tuple[np.ndarra
     for place in range(RUN):
         run = run * n + symbol[at + place]
     kinds, run = np.unique(run, return_inverse=True) if n**RUN > 1 << 24 else _compact(run, n**RUN)
-    vectors = np.ones((len(kinds), size), np.float32)
-    table = np.array([_letter_vector(int(letter), size, seed) for letter in letters], np.float32).reshape(n, size)
-    for place in range(RUN):
-        vectors *= np.roll(table, RUN - 1 - place, axis=1)[kinds // n ** (RUN - 1 - place) % n]
-    out = np.zeros((rows, size), np.float32)
-    step = max(1, (1 << 23) // max(1, len(kinds)))
-    edges = np.searchsorted(doc[at], np.arange(0, rows + step, step))
-    for i, first in enumerate(range(0, rows, step)):
-        part, m = slice(edges[i], edges[i + 1]), min(step, rows - first)
-        counts = np.bincount((doc[at[part]] - first) * len(kinds) + run[part], minlength=m * len(kinds))
-        out[first : first + m] = counts.reshape(m, len(kinds)).astype(np.float32) @ vectors
+    table = np.array([_letter_vector(int(letter), size, seed) for letter in letters], np.int8).reshape(n, size)
+    turned = [np.roll(table, RUN - 1 - place, axis=1) for place in range(RUN)]
+    out, doc = np.zeros((rows, size), np.float32), doc[at]
+    # Scripts with many letters have very many kinds of runs, so only some have their vectors at a time.
+    for low in range(0, len(kinds), _KINDS_AT_ONCE):
+        some = kinds[low : low + _KINDS_AT_ONCE]
+        vectors = np.ones((len(some), size), np.float32)
+        for place in range(RUN):
+            vectors *= turned[place][some // n ** (RUN - 1 - place) % n]
+        mine = slice(None) if len(some) == len(kinds) else (run >= low) & (run < low + len(some))
+        own_doc, own_run = doc[mine], run[mine] - low
+        step = max(1, (1 << 23) // len(some))
+        edges = np.searchsorted(own_doc, np.arange(0, rows + step, step))
+        for i, first in enumerate(range(0, rows, step)):
+            part, m = slice(edges[i], edges[i + 1]), min(step, rows - first)
+            counts = np.bincount((own_doc[part] - first) * len(some) + own_run[part], minlength=m * len(some))
+            out[first : first + m] += counts.reshape(m, len(some)).astype(np.float32) @ vectors
     return out, with_letters
 
 

@@ -7,11 +7,12 @@ from collections import Counter
 import brute
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimrisk.llm import decontamination, language, lines, mixing, paths, personal_data, quality, simhash, suffixes, tokens
+from claimrisk.llm import decontamination, language, lines, mixing, paths, personal_data, quality, simhash, suffixes, textscan, tokens
 from claimrisk.llm.skew import join_keys
 from claimrisk.session import fresh_path
 
@@ -216,6 +217,22 @@ def test_language_stage_keeps_texts_without_labels(spark):
         assert {r.doc_id for r in left.collect()} == {1, 2, 3, 8}
 
 
+def test_language_stage_names_unlabelled_texts(spark):
+    texts = {i: ("abc bca cab " if i % 2 else "xyz zyx yxz ") * 5 for i in range(20)}
+    langs = {i: None if i > 15 else "und" if i > 13 else ("aa", "zz")[i % 2 == 0] for i in texts}
+    left = corpus_pipeline.known_language(spark, make(spark, texts, langs), "")
+    assert {r.doc_id: r.lang for r in left.collect()} == {i: ("aa", "zz")[i % 2 == 0] for i in texts}
+
+
+def test_long_text_of_many_letters_in_parts(monkeypatch):
+    """Adding up few kinds of runs at a time gives the same vectors."""
+    rng = np.random.default_rng(2)
+    column = pa.array(["".join(map(chr, rng.integers(0x4E00, 0x5000, 3000))), "one two", None])
+    whole = [language.text_vectors(b, 64, 1)[0] for b in textscan.blocks(column)]
+    monkeypatch.setattr(language, "_KINDS_AT_ONCE", 50)
+    assert all(np.array_equal(a, language.text_vectors(b, 64, 1)[0]) for a, b in zip(whole, textscan.blocks(column), strict=True))
+
+
 def test_token_file_round_trip(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = Tokenizer.from_file(file)
