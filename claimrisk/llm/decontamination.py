@@ -3,7 +3,8 @@
 By the q-gram lemma, a passage within k edits of an item of m characters shares
 at least m + 1 - q * (k + 1) of its q-grams, at places that shift by at most k.
 Shared q-grams are counted in overlapping bands of diagonals (place in the
-document minus place in the item); only bands that reach the bound are aligned.
+document minus place in the item); only bands that reach the bound are aligned. Items too short
+for that bound have shorter q-grams.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ _FILTER_BITS = 22
 
 
 class Items(NamedTuple):
-    """Benchmark items, and their q-grams in order of hash."""
+    """Benchmark items whose q-grams have ``gram`` characters, and these q-grams in order of hash."""
 
+    gram: int
     ids: list[int]
     texts: list[str]
     edits: np.ndarray
@@ -54,25 +56,34 @@ def _text(characters: np.ndarray) -> str:
     return characters.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
 
-def _grams(characters: np.ndarray) -> np.ndarray:
-    at = np.arange(max(0, len(characters) - GRAM + 1))
-    return textscan.range_hashes(characters, at, at + GRAM)
+def _grams(characters: np.ndarray, gram: int) -> np.ndarray:
+    at = np.arange(max(0, len(characters) - gram + 1))
+    return textscan.range_hashes(characters, at, at + gram)
 
 
-def index_items(rows: list[tuple[int, str]], edit_rate: float) -> Items:
-    """Index items for ``passages``; k is ``edit_rate`` times the length, less for items too short for it."""
-    texts = [_characters(np.frombuffer(text.strip().encode(), np.uint8)) for _, text in rows]
+def index_items(rows: list[tuple[int, str]], edit_rate: float) -> list[Items]:
+    """Index items for ``passages``, by the longest q-grams (up to ``GRAM``) of which k edits must leave one."""
+    by_gram: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for item_id, text in rows:
+        characters = _characters(np.frombuffer(text.strip().encode(), np.uint8))
+        gram = min(GRAM, len(characters) // (int(len(characters) * edit_rate) + 1))
+        by_gram.setdefault(gram, []).append((item_id, characters))
+    return [_index(gram, by_gram[gram], edit_rate) for gram in sorted(by_gram)]
+
+
+def _index(gram: int, rows: list[tuple[int, np.ndarray]], edit_rate: float) -> Items:
+    texts = [characters for _, characters in rows]
     length = np.array([len(t) for t in texts], np.int64)
-    edits = np.minimum((length * edit_rate).astype(np.int64), (length - GRAM) // GRAM)
-    grams = [_grams(t) for t in texts]
+    edits = (length * edit_rate).astype(np.int64)
+    grams = [_grams(t, gram) for t in texts]
     flat = np.concatenate(grams)
     order = np.argsort(flat, kind="stable")
     seen = np.zeros(1 << _FILTER_BITS, bool)
     seen[flat >> np.uint64(64 - _FILTER_BITS)] = True
     item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
     place = np.concatenate([np.arange(len(g)) for g in grams])
-    least = length + 1 - GRAM * (edits + 1)
-    return Items([i for i, _ in rows], [_text(t) for t in texts], edits, least, flat[order], item[order], place[order], seen)
+    least = length + 1 - gram * (edits + 1)
+    return Items(gram, [i for i, _ in rows], [_text(t) for t in texts], edits, least, flat[order], item[order], place[order], seen)
 
 
 def best_alignment(pattern: str, text: str) -> tuple[int, int]:
@@ -99,13 +110,18 @@ def best_alignment(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _joined(pair: str) -> bool:
+    """Whether two neighbouring characters belong to one word; scripts from U+2E80 on put no space between words."""
+    return len(pair) == 2 and pair.isalnum() and max(pair) < "\u2e80"
+
+
 def passages(characters: np.ndarray, starts: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int, int]]:
-    """(document, item, start, end, edits) in documents laid end to end, which begin at ``starts``."""
-    grams = _grams(characters)
+    """(document, item id, start, end, edits) in documents laid end to end, which begin at ``starts``."""
+    grams = _grams(characters, items.gram)
     hit = np.flatnonzero(items.seen[grams >> np.uint64(64 - _FILTER_BITS)])
     low, high = (np.searchsorted(items.grams, grams[hit], side) for side in ("left", "right"))
     doc = np.searchsorted(starts, hit, "right") - 1
-    inside = hit + GRAM <= starts[doc + 1]
+    inside = hit + items.gram <= starts[doc + 1]
     hit, low, high, doc = hit[inside], low[inside], high[inside], doc[inside]
     entry = textscan.ranges(low, high - low)
     hit, doc, item = np.repeat(hit, high - low), np.repeat(doc, high - low), items.item[entry]
@@ -134,10 +150,15 @@ def passages(characters: np.ndarray, starts: np.ndarray, items: Items) -> Iterat
         else:
             used, end = best_alignment(pattern, region)
             start = end - best_alignment(pattern[::-1], region[:end][::-1])[1]
+        if len(pattern) < GRAM:
+            first, last = begin + start, begin + end
+            if _joined(_text(characters[max(first - 1, int(starts[doc])) : first + 1])) or _joined(_text(characters[last - 1 : min(last + 1, int(starts[doc + 1]))])):
+                continue
         if used <= edits:
             offset = begin - int(starts[doc])
             found.add((doc, item, offset + start, offset + end, used))
-    yield from sorted(found)
+    for doc, item, *passage in sorted(found):
+        yield doc, items.ids[item], *passage
 
 
 def benchmark_passages(
@@ -148,20 +169,21 @@ def benchmark_passages(
     ``documents`` needs doc_id (long) and text, ``benchmark`` item_id (long) and
     text; other columns are ignored. Case and the kind of white space don't
     count. Returns one row per passage: doc_id, item_id, start_char, end_char
-    (exclusive), edits. Null texts and items under 10 characters match nothing;
+    (exclusive), edits. Null and blank texts match nothing. Items under 10
+    characters match whole words only, so that "art" is not found in "start";
     repeated rows repeat their passages; either table may be empty. The
     benchmark is indexed in blocks of about ``block_characters``, and each block
     is searched for in all documents, so no index outgrows a task.
     """
     spark = documents.sparkSession
     schema = "doc_id long, item_id long, start_char long, end_char long, edits int"
-    usable = benchmark.select("item_id", "text").filter(F.length(F.trim("text")) >= GRAM).distinct()
+    usable = benchmark.select("item_id", "text").filter(F.length(F.trim("text")) > 0).distinct()
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = -(-total // block_characters)
     result = spark.createDataFrame([], schema)
     for number in range(n_blocks):
         rows = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).collect()
-        rows = sorted((tuple(r) for r in rows if len(r.text.strip()) >= GRAM), key=repr)
+        rows = sorted((tuple(r) for r in rows if r.text.strip()), key=repr)
         if not rows:
             continue
         shared = spark.sparkContext.broadcast(index_items(rows, edit_rate))
@@ -172,9 +194,10 @@ def benchmark_passages(
                 for block in textscan.blocks(batch.column(1)):
                     # Continuation bytes are no characters of their own.
                     before = np.r_[0, np.cumsum((block.data & 0xC0) != 0x80)]
-                    found = list(passages(_characters(block.data), before[block.offsets], items))
+                    characters = _characters(block.data)
+                    found = [f for part in items for f in passages(characters, before[block.offsets], part)]
                     ids = batch.column(0).take(pa.array([block.first + f[0] for f in found], pa.int64()))
-                    columns = [ids, pa.array([items.ids[f[1]] for f in found], pa.int64())]
+                    columns = [ids, pa.array([f[1] for f in found], pa.int64())]
                     columns += [pa.array([f[i] for f in found], t) for i, t in ((2, pa.int64()), (3, pa.int64()), (4, pa.int32()))]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start_char", "end_char", "edits"])
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 class Kind(NamedTuple):
     """``needs`` is a string that every match contains, or none.
 
+    ``worth`` is the score of a match that passes its checks, before context.
+
     With ``head``, the pattern takes that many characters and looks ahead to the
     match, its group 1: the next match may start within one that its check fails.
     """
@@ -24,6 +26,7 @@ class Kind(NamedTuple):
     needs: str
     base: bool
     context: str
+    worth: float
     head: int = 0
 
 
@@ -62,22 +65,24 @@ def _account(length: int, countries: str) -> str:
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 KINDS = (
     Kind(
-        "email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", True, r"mail|contact|write"
+        "email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", True, r"mail|contact|write", 0.9
     ),
-    Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", True, r"\bip\b|address|server|host"),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", True, r"card|visa|pay|credit"),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", True, r"phone|call|tel|mobile|fax"),
+    Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", True, r"\bip\b|address|server|host", 0.6),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", True, r"card|visa|pay|credit", 0.7),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", True, r"phone|call|tel|mobile|fax", 0.6),
     Kind(
         "iban",
         rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=({'|'.join(_account(*x) for x in _ACCOUNT_LENGTHS.items())})).{{4}}",
         "",
         False,
         r"iban|bank|account|konto|transfer",
+        0.9,
         head=4,
     ),
-    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", False, r"\bssn\b|social|security|tax"),
+    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", False, r"\bssn\b|social|security|tax", 0.3),
 )
 CONTEXT_CHARACTERS = 40
+CONTEXT_WORTH = 0.3
 LEAST_SCORE = 0.5
 _BLOCK_MATCHES = 256
 
@@ -98,32 +103,31 @@ def _mod_97(match: Column) -> Column:
     return F.aggregate(moved, F.lit(0), add)
 
 
-def _score(kind: str, match: Column) -> Column:
-    """What the match itself is worth: 1 if a check confirms it, 0 if one fails."""
+def _passes(kind: str, match: Column) -> Column:
+    """Whether a match passes the checks of its kind."""
     n = F.length(_digits(match))
     if kind == "ip":
-        return match.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$").cast("double")
+        return match.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$")
     if kind == "card":
-        return F.when(n.between(12, 19), F.call_function("luhn_check", _digits(match)).cast("double")).otherwise(0.0)
+        return F.when(n.between(12, 19), F.call_function("luhn_check", _digits(match))).otherwise(False)
     if kind == "phone":
-        return n.between(9, 15).cast("double")
+        return n.between(9, 15)
     if kind == "iban":
-        return (_mod_97(match) == 1).cast("double")
-    # No check digits: a number like this counts only beside a fitting word.
-    return F.lit(0.3 if kind == "national_id" else 1.0)
+        return _mod_97(match) == 1
+    return F.lit(True)
 
 
 def _spans(kind: Kind, order: int) -> Column:
     """Array of (start, order, end, kind, score) of the confirmed matches in ``text``."""
     text, pattern = F.col("text"), F.lit(kind.pattern)
     matches, gaps = F.regexp_extract_all(text, pattern, F.lit(1 if kind.head else 0)), F.split(text, kind.pattern, -1)
-    none = F.array().cast("array<struct<start:int,match:string,own:double>>")
+    none = F.array().cast("array<struct<start:int,match:string>>")
 
     def step(s: Column, x: Column) -> Column:
         """Move past a gap and a match, and keep the match unless its check fails."""
-        start, own = s.at + F.length(x.gap), _score(kind.name, x.match)
-        match = F.struct(start.alias("start"), x.match.alias("match"), own.alias("own"))
-        return F.struct((start + (F.lit(kind.head) if kind.head else F.length(x.match))).alias("at"), F.when(own > 0, F.array_append(s.found, match)).otherwise(s.found).alias("found"))
+        start = s.at + F.length(x.gap)
+        match = F.struct(start.alias("start"), x.match.alias("match"))
+        return F.struct((start + (F.lit(kind.head) if kind.head else F.length(x.match))).alias("at"), F.when(_passes(kind.name, x.match), F.array_append(s.found, match)).otherwise(s.found).alias("found"))
 
     def walk(parts: Column, number: Column) -> Column:
         """Length and confirmed matches of one block of gaps and matches."""
@@ -140,14 +144,13 @@ def _spans(kind: Kind, order: int) -> Column:
     numbers = F.sequence(F.lit(0), F.floor(F.size(matches) / _BLOCK_MATCHES).cast("int"))
     # The outer array holds the parts once for all blocks.
     blocks = F.flatten(F.transform(F.array(parts), lambda p: F.transform(numbers, lambda i: walk(p, i))))
-    no_blocks = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,match:string,own:double>>>").alias("found"))
+    no_blocks = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,match:string>>>").alias("found"))
     confirmed = F.aggregate(blocks, no_blocks, shift, lambda s: F.flatten(s.found))
 
     def scored(x: Column) -> Column:
         first = F.greatest(x.start - CONTEXT_CHARACTERS, F.lit(0))
         around = F.substr(text, first + 1, x.start - first + F.length(x.match) + CONTEXT_CHARACTERS)
-        # A match that its check makes certain needs no context.
-        score = F.when(x.own >= 1, x.own).when(F.lower(around).rlike(kind.context), F.least(x.own + 0.3, F.lit(1.0))).otherwise(x.own)
+        score = F.when(F.lower(around).rlike(kind.context), min(1.0, round(kind.worth + CONTEXT_WORTH, 2))).otherwise(kind.worth)
         return F.struct(
             x.start.alias("start"),
             F.lit(order).alias("order"),
@@ -165,8 +168,10 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
     per row of ``documents``: doc_id and ``spans``, an array of (start, order,
-    end, kind, score) by start, in code points, end exclusive. Email, ip, card
-    and phone spans stand whatever their context; card numbers need 12 to 19
+    end, kind, score) by start, in code points, end exclusive. The score, up to 1,
+    says how far a kind's pattern and checks can be trusted, and rises beside a
+    fitting word such as "card" or "call". Email, ip, card and phone spans stand
+    whatever their context; card numbers need 12 to 19
     digits and a right Luhn digit, phone numbers 9 to 15 digits. Bank accounts
     need their country's length and right mod-97 digits; nine-digit national ids need a word like
     "social security" within 40 characters. Null and empty texts have none.
@@ -182,9 +187,15 @@ def _digest(spans: Column) -> Column:
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
-    """Counts of each basic kind, a digest of the basic spans, and all spans as text."""
+    """Counts of each basic kind, a digest of the basic spans, all spans as text, and their scores."""
     basic = [k.name for k in KINDS if k.base]
     kinds = F.transform("spans", lambda s: s.kind)
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in basic]
     base = F.filter("spans", lambda s: s.kind.isin(basic))
-    return personal_data(documents).select("doc_id", *counts, F.sha2(_digest(base), 256).alias("base_sha256"), _digest(F.col("spans")).alias("spans"))
+    return personal_data(documents).select(
+        "doc_id",
+        *counts,
+        F.sha2(_digest(base), 256).alias("base_sha256"),
+        _digest(F.col("spans")).alias("spans"),
+        F.transform("spans", lambda s: s.score).alias("scores"),
+    )

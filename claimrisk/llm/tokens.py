@@ -38,7 +38,9 @@ class Encoder:
 
     A byte-level tokenizer never merges across a space that precedes a visible
     character. So the ids of each distinct piece are found once and looked up
-    by the piece's hash afterwards. Other tokenizers get whole texts.
+    by the piece's hash afterwards. Their bytes are compared, and where different
+    pieces share a hash, the texts are encoded whole. So are all texts of other
+    tokenizers.
     """
 
     most_pieces = 1_500_000
@@ -63,6 +65,7 @@ class Encoder:
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.start, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.text_start, self.text_size, self.text = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -85,13 +88,20 @@ class Encoder:
         self.known = np.insert(self.known, at, hashes[order][sort])
         self.start, self.count = np.insert(self.start, at, start[sort]), np.insert(self.count, at, count[sort])
         self.ids = np.r_[self.ids, ids]
+        text_start = len(self.text) + np.cumsum(lengths) - lengths
+        self.text_start, self.text_size = np.insert(self.text_start, at, text_start[sort]), np.insert(self.text_size, at, lengths[sort])
+        self.text = np.r_[self.text, np.frombuffer(b"".join(pieces[i] for i in order), np.uint8)]
+
+    def _encode_whole(self, block: textscan.Block) -> tuple[np.ndarray, np.ndarray]:
+        bounds = zip(block.offsets[:-1], block.offsets[1:], strict=True)
+        found = self._encode([block.data[a:b].tobytes().decode() for a, b in bounds])
+        return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found], np.int64)
 
     def encode(self, block: textscan.Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's documents, and how many each has."""
         data, offsets = block.data, block.offsets
         if not self.by_piece:
-            found = self._encode([data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
-            return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found], np.int64)
+            return self._encode_whole(block)
         cut = np.zeros(len(data) + 1, bool)
         after = data[1:]
         # These first bytes may start a white-space character beyond ASCII.
@@ -118,6 +128,8 @@ class Encoder:
             self._learn([whole[start[i] : end[i]] for i in first[new]], hashes[new])
             place = np.searchsorted(self.known, hashes)
         place = place[piece]
+        if not np.array_equal(self.text[textscan.ranges(self.text_start[place], self.text_size[place])], data):
+            return self._encode_whole(block)
         count = self.count[place]
         before = np.r_[0, np.cumsum(count)]
         return self.ids[textscan.ranges(self.start[place], count)], np.diff(before[np.searchsorted(start, offsets)])

@@ -153,3 +153,18 @@ def variants(texts, slip=97):
             root = found[root][0]
         out[w] = (form, root, n, n_near, form_n)
     return out
+
+
+def holds_item(text, item, edit_rate):
+    """Whether some part of ``text`` is within the edits that ``item`` allows; short items must be whole words."""
+    text, item = text.lower(), item.strip().lower()
+    if len(item) < 10:
+        edge = "" if ord(item[0]) >= 0x2E80 else r"(?:(?<![^\W_])|(?![^\W_]))"
+        end = "" if not edge else r"(?:(?![^\W_])|(?<![^\W_]))"
+        return re.search(edge + re.escape(item) + end, text) is not None
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        above, row = row, [i]
+        for j, d in enumerate(text, 1):
+            row.append(min(above[j - 1] + (c != d), above[j] + 1, row[j - 1] + 1))
+    return min(row) <= int(len(item) * edit_rate)

@@ -150,6 +150,14 @@ def test_personal_data(spark):
     assert rows[3].spans == "iban:5:32" and rows[4].spans == "national_id:16:27" and rows[5].spans == ""
 
 
+def test_context_words_raise_scores(spark):
+    # Invented numbers; the card number is a published test number.
+    texts = {1: "call +49 30 1234567", 2: "it is +49 30 1234567", 3: "visa 4111111111111111", 4: "part 4111111111111111", 5: "host 10.0.0.1", 6: "see 10.0.0.1"}
+    rows = {r.doc_id: r for r in personal_data.personal_data_report(make(spark, texts)).collect()}
+    assert all(len(r.scores) == 1 for r in rows.values())
+    assert all(rows[i].scores[0] > rows[i + 1].scores[0] >= personal_data.LEAST_SCORE for i in (1, 3, 5))
+
+
 def test_bank_accounts_before_other_words(spark):
     # Published example accounts of several countries, in made-up sentences.
     accounts = ["ES9121000418450200051332", "AT611904300234573201", "BE68539007547034", "SE4550000000058398257466", "NO9386011117947"]
@@ -180,6 +188,24 @@ def test_benchmark_items_with_edits(spark):
     assert got[1, 0] == (items[0].upper(), 0) and got[2, 1][0] == edited and 0 < got[2, 1][1] <= 4
 
 
+def test_benchmark_items_match_all_places(spark):
+    """Items of all lengths are found where comparing them with every part of every text finds them."""
+    rng = random.Random(11)
+    items = {i: "".join(rng.choices("abcdefgh ", k=n)).strip() for i, n in enumerate([3, 7, 9, 10, 12, 17, 18, 19, 20, 33, 34, 50, 67, 90] * 3)}
+    texts = {}
+    for i, item in items.items():
+        changed = list(item)
+        for at in rng.sample(range(len(item)), min(len(item), int(len(item) * 0.06) + i % 2)):
+            changed[at] = rng.choice(["", "#", item[at] + "#"])
+        texts[i] = f"{sentence(rng, 5)} {''.join(changed)} {sentence(rng, 5)}"
+    texts |= {100: "start", 101: "the art of it", 102: "art", 103: "他住在北京的城里"}
+    items |= {100: "art", 101: "北京", 102: " "}
+    got = decontamination.benchmark_passages(make(spark, texts), spark.createDataFrame([*items.items()], "item_id long, text string"))
+    expected = {(d, i) for d, text in texts.items() for i, item in items.items() if item.strip() and brute.holds_item(text, item, 0.06)}
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
+    assert {(101, 100), (102, 100), (103, 101)} <= expected and (100, 100) not in expected and len(expected) > 25
+
+
 def test_quality_learns_limits_per_group(spark):
     rng = random.Random(5)
     texts = {i: sentence(rng, 80) for i in range(120)} | {200: "### " * 3 + sentence(rng, 60).replace(" ", " ##"), 201: None, 202: "few", 203: "a b c " * 40}
@@ -247,6 +273,22 @@ def test_token_file_round_trip(spark, texts):
     assert encoder.decode(next(r.ids for r in got if r.doc_id == 60)[:-1]) == texts[60]
 
 
+def test_pieces_with_equal_hashes_have_their_own_ids():
+    """Words of a and b in Thue-Morse order and their mirror images share a polynomial hash."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = word.translate(str.maketrans("ab", "ba"))
+    both = np.frombuffer((word + other).encode(), np.uint8)
+    assert len(set(textscan.range_hashes(both, np.array([0, 4096]), np.array([4096, 8192])).tolist())) == 1
+    encoder, plain = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    for texts in ([word], [other, "it is"], [f"x {word} {other}", word], ["it is"]):
+        (block,) = textscan.blocks(pa.array(texts))
+        ids, counts = encoder.encode(block)
+        expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(x) for x in expected]
+
+
 def test_empty_tables(spark, texts):
     none = make(spark, texts).filter(F.lit(False))
     benchmark = spark.createDataFrame([], "item_id long, text string")
