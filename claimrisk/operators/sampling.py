@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import columns as C
 from ..session import materialize
+from .neighbours import cell_pairs, distance
 from .ordering import hash_bucket, positions
 
 log = logging.getLogger(__name__)
@@ -213,8 +214,7 @@ def with_positive_weight(df: DataFrame, weight: float, label: str = "label") ->
 # SMOTE ----------------------------------------------------------------------
 
 NEIGHBOURS = 5
-# Points on each side of a query, in projection order, whose distances bound
-# the query's neighbour distance before the exact band search.
+# Points on each side of a query, in projection order, that the approximate search compares.
 WINDOW = 12
 
 
@@ -222,11 +222,6 @@ def _vector(features: Sequence[str]) -> Column:
     return F.array(*[F.col(c).cast("double") for c in features])
 
 
-def _distance(a: Column, b: Column) -> Column:
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
-
-
 def _projection(dim: int, seed: int, salt: int = 0) -> list[float]:
     """A fixed unit direction derived from the seed (repeatable across runs)."""
     import random
@@ -286,46 +281,7 @@ def _window_pairs(queries: DataFrame, candidates: DataFrame, direction: Sequence
         F.explode(F.sequence(F.col("qpos") - F.lit(WINDOW), F.col("qpos") + F.lit(WINDOW))).alias("pos"),
     )
     near = reach.join(ordered.select("pos", "cProvider", "cvid", "cvec"), "pos")
-    return near.where(F.col("cvid") != F.col("vid")).withColumn("dist", _distance(F.col("vec"), F.col("cvec"))).select(*_PAIR)
-
-
-def _band_pairs(queries: DataFrame, candidates: DataFrame, window: DataFrame, k: int, direction: Sequence[float]) -> DataFrame:
-    """Every candidate that can be among a query's nearest: an exact band search.
-
-    The window's (k - same)-th distance r bounds the query's true neighbour
-    distance, and |key(a) - key(b)| <= |a - b| for a unit direction, so all
-    true neighbours lie within r on the projection. Queries and candidates
-    meet through projection bins (an equi-join). Bins double in width from level
-    to level, and a query uses the level where a bin is as wide as its r, so even
-    a point far from all others looks into three bins at most. The levels in use
-    are a few dozen numbers at most. A query whose window held too few candidates
-    already saw every candidate.
-    """
-    ranked = window.withColumn("_r", F.row_number().over(Window.partitionBy("Provider").orderBy("dist", "cProvider")))
-    bound = ranked.where(F.col("_r") == F.lit(k) - F.col("same")).select("Provider", F.col("dist").alias("r"))
-    q = queries.join(bound, "Provider", "inner").withColumn("key", _key("vec", direction))
-    complete = window.join(bound, "Provider", "left_anti")
-    width = q.agg(F.percentile_approx("r", 0.5)).first()[0] or 1.0
-    width = max(float(width), 1e-9)
-    slack = F.col("r") * F.lit(1 + 1e-9) + F.lit(1e-12)
-    level = F.greatest(F.lit(0), F.ceil(F.log2(slack / F.lit(width)))).cast("int")
-    q = materialize(q.withColumn("level", level))
-    levels = [int(row.level) for row in q.select("level").distinct().collect()]
-    size = F.lit(width) * F.pow(F.lit(2.0), F.col("level"))
-    lo, hi = (F.floor((F.col("key") + way * slack) / size).cast("long") for way in (-1, 1))
-    banded = q.select("Provider", "vid", "vec", "same", "key", "r", "level", F.explode(F.sequence(lo, hi)).alias("bin"))
-    cand = (
-        candidates.withColumn("ckey", _key("cvec", direction))
-        .withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
-        .withColumn("bin", F.floor(F.col("ckey") / size).cast("long"))
-    )
-    hits = (
-        banded.join(cand, ["level", "bin"])
-        .where((F.col("cvid") != F.col("vid")) & (F.abs(F.col("ckey") - F.col("key")) <= slack))
-        .withColumn("dist", _distance(F.col("vec"), F.col("cvec")))
-        .where(F.col("dist") <= slack)
-    )
-    return hits.select(*_PAIR).unionByName(complete.select(*_PAIR))
+    return near.where(F.col("cvid") != F.col("vid")).withColumn("dist", distance(F.col("vec"), F.col("cvec"))).select(*_PAIR)
 
 
 def nearest_neighbours(
@@ -336,8 +292,7 @@ def nearest_neighbours(
     Neighbours are ordered by (distance, Provider). Copies of the point's own
     vector come first at distance 0, so a vector with more than k copies
     needs no search at all. The others are found among candidates (at most k
-    copies per distinct vector) by a band search on a 1-D projection, which
-    is exact. With ``exact=False`` only the windows of several random
+    copies per distinct vector) in cells around pivots, which is exact. With ``exact=False`` only the windows of several random
     projections are searched: bounded work per point, approximate result.
     """
     own = points.withColumn("same", F.least(F.col("copies") - F.lit(1), F.lit(k)))
@@ -347,9 +302,7 @@ def nearest_neighbours(
     queries = own.where(F.col("same") < F.lit(k)).select("Provider", "vid", "vec", "same")
     candidates = materialize(_candidates(points, k))
     if exact:
-        direction = _projection(dim, seed, 0)
-        window = materialize(_window_pairs(queries, candidates, direction))
-        pairs = _band_pairs(queries, candidates, window, k, direction)
+        pairs = cell_pairs(queries, candidates, k, seed)
     else:
         pairs = None
         for p in range(projections):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimrisk.operators import features as feature_ops
-from claimrisk.operators import sampling
+from claimrisk.operators import neighbours, sampling
 from claimrisk.sources.tables import load_feed
 
 
@@ -95,6 +95,41 @@ def test_exact_neighbours_match_brute_force_with_copies(spark):
         assert [got[p][s] for s in range(5)] == nbrs, p
 
 
+def _points(spark, vectors):
+    columns = [f"f{i}" for i in range(len(vectors[0]))]
+    rows = [(f"P{i:04d}", *map(float, v), 1) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, f"Provider string, {', '.join(c + ' double' for c in columns)}, label int")
+    return [(r[0], list(r[1:-1])) for r in rows], sampling.minority_points(df, columns, 1)
+
+
+@pytest.mark.parametrize("shape", ["clusters", "one line", "grid with ties", "few"])
+def test_exact_neighbours_match_brute_force(spark, shape):
+    rng = np.random.default_rng(4)
+    vectors = {
+        "clusters": np.concatenate([rng.normal(c, s, (90, 3)) for c, s in ((0, 1), (5, 0.01), (1e6, 1000))] + [[[1e9, 0, 0]]]),
+        "one line": np.c_[np.ones(300), rng.permutation(300) ** 2, np.zeros(300)],
+        "grid with ties": rng.integers(0, 6, (300, 3)),
+        "few": rng.normal(0, 1, (6, 3)),
+    }[shape]
+    rows, points = _points(spark, vectors)
+    got = {}
+    for r in sampling.nearest_neighbours(points, 3).collect():
+        got.setdefault(r.Provider, {})[r.slot] = list(r.nvec)
+    expected = _brute(rows)
+    assert {p: [got[p][s] for s in range(5)] for p in got} == expected
+
+
+def test_exact_search_compares_few_points(spark):
+    """Points that agree in all but one feature still spread over many small cells."""
+    n = 2500
+    _, points = _points(spark, np.c_[np.ones(n), np.random.default_rng(2).uniform(0, 1e6, n)])
+    queries = points.select("Provider", "vid", "vec", F.lit(0).alias("same"))
+    candidates = points.select(F.col("Provider").alias("cProvider"), F.col("vid").alias("cvid"), F.col("vec").alias("cvec"))
+    cells = neighbours.place(candidates, "cvec", neighbours.choose_pivots(candidates, 1)).groupBy("cell").count()
+    assert cells.agg(F.sum(F.col("count") ** 2)).first()[0] < 0.1 * n * n
+    assert 5 * n <= neighbours.cell_pairs(queries, candidates, 5, 1).count() < 10 * n
+
+
 def test_smote_laws(items):
     out = sampling.smote(items).cache()
     counts = {(r.label, r.synthetic): r["count"] for r in out.groupBy("label", "synthetic").count().collect()}
@@ -105,10 +140,11 @@ def test_smote_laws(items):
     synth = out.where("synthetic").collect()
     assert all(r.Provider is None for r in synth)
     pts = np.array([[r[c] for c in sampling.FEATURES] for r in items.where(F.col("label") == minority).collect()])
-    lo, hi = pts.min(axis=0) - 1e-6, pts.max(axis=0) + 1e-6
+    near = {tuple(p): sorted(pts.tolist(), key=lambda q: np.linalg.norm(p - q))[1:6] for p in pts}
     for r in synth:
         v = np.array([r[c] for c in sampling.FEATURES])
-        assert np.all(v >= lo) and np.all(v <= hi)
+        # On the way from a point to one of its five nearest.
+        assert any(abs(np.linalg.norm(v - x) + np.linalg.norm(v - y) - np.linalg.norm(np.subtract(x, y))) < 1e-5 for x, ys in near.items() for y in ys)
 
 
 def test_smote_needs_six_minority_rows(spark):
