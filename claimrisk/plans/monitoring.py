@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import drift, investigation
+from ..operators import drift, investigation, proximity
 from ..operators import features as feature_ops
 from ..sources.tables import UNSEEN, load_feed, read_table
 
@@ -21,6 +21,12 @@ def fraud_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.fraud_exposure(feed.inpatient, feed.outpatient, feed.labels)
 
 
+def fraud_network_proximity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closeness to known fraud through chains of shared physicians."""
+    feed = load_feed(spark, data_dir)
+    return proximity.fraud_network_proximity(feed.inpatient, feed.outpatient, feed.labels)
+
+
 def impossible_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims after the patient's death or during a hospital stay elsewhere."""
     feed = load_feed(spark, data_dir)
