@@ -1,11 +1,13 @@
 """Remove passages that an earlier document already has.
 
-Windows are grouped by sampled k-mers of words: every window of
-``window_words`` words is represented by its least k-mer, and the windows of
-one k-mer in one place form a stretch of text. Stretches with equal content are
-compacted to one row and their first document. Only k-mers that several
-different stretches share are compared window by window. Positions in the source documents then say which
-words are covered.
+The windows of the texts are the edges of a De Bruijn graph: each leads from its
+first words to its last ones, and the next window of the text goes on from there.
+A scan joins neighbouring windows that share their least inner k-mer to one
+stretch, so the graph that Spark handles has one edge per stretch. Stretches
+that always follow each other, in every text, form a nonbranching path and are
+compacted to one row. A path's later occurrences are found by joining its first
+stretch with the texts' stretches. Where one k-mer stands for several different
+stretches the graph branches, and these stretches are compared window by window.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.llm import textscan
@@ -27,9 +29,10 @@ KMER_WORDS = 16
 
 
 def stretches(documents: DataFrame, window_words: int, kmer_words: int = KMER_WORDS) -> DataFrame:
-    """(kmer, stretch, doc_id, start, windows): the windows that each k-mer stands for.
+    """(kmer, stretch, next, doc_id, start, windows): the windows that each k-mer stands for.
 
-    ``start`` is the first window's first word in its document.
+    ``start`` is the first window's first word in its document. ``next`` is the
+    stretch that follows in the text, null for the last one.
     """
     per_window = window_words - kmer_words + 1
 
@@ -47,18 +50,20 @@ def stretches(documents: DataFrame, window_words: int, kmer_words: int = KMER_WO
                 new = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
                 first, last = inside[new], inside[np.r_[new[1:], len(inside)] - 1]
                 doc = words.doc[first]
+                stretch = textscan.range_hashes(words.hash, first, last + window_words).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(kmers[least[new]].view(np.int64)),
-                        pa.array(textscan.range_hashes(words.hash, first, last + window_words).view(np.int64)),
+                        pa.array(stretch),
+                        pa.array(np.r_[stretch[1:], 0], mask=np.r_[doc[1:] != doc[:-1], True]),
                         pa.array(ids[block.first + doc]),
                         pa.array((first - textscan.first_words(words, block)[doc]).astype(np.int32)),
                         pa.array((last - first + 1).astype(np.int32)),
                     ],
-                    ["kmer", "stretch", "doc_id", "start", "windows"],
+                    ["kmer", "stretch", "next", "doc_id", "start", "windows"],
                 )
 
-    schema = "kmer long, stretch long, doc_id long, start int, windows int"
+    schema = "kmer long, stretch long, next long, doc_id long, start int, windows int"
     return textscan.map_batches(documents.filter("doc_id is not null").select("doc_id", "text"), scan, schema)
 
 
@@ -94,24 +99,61 @@ def stretch_windows(documents: DataFrame, heads: DataFrame, window_words: int) -
     return textscan.map_batches(marked, scan, "kmer long, window long, doc_id long, start int")
 
 
+def nonbranching_paths(repeated: DataFrame) -> DataFrame:
+    """Compact stretches that always follow each other to paths.
+
+    Takes the stretches of k-mers that several documents have, with a flag
+    ``branches`` for k-mers with several different stretches. Returns one row
+    per path of several documents and per other stretch that branches: kmer and
+    stretch (a path's first one), first_doc, n (its occurrences), path_windows
+    (null if it begins no path) and branches.
+
+    If every occurrence of a stretch is followed by the same one, and both occur
+    equally often, no other text leads into or out of the place between them.
+    Their first occurrences are then neighbours in one document, so a path is a
+    run of rows in the order of that document.
+    """
+    edges = repeated.groupBy("kmer", "stretch", "branches").agg(
+        F.min(F.struct("doc_id", "start", "windows")).alias("first"),
+        F.max("doc_id").alias("last_doc"),
+        F.count("*").alias("n"),
+        F.when((F.min("next") == F.max("next")) & (F.count("next") == F.count("*")), F.min("next")).alias("next"),
+    )
+    in_text = Window.partitionBy("doc_id").orderBy("start", "stretch")
+    goes_on = (
+        (F.lag("next").over(in_text) == F.col("stretch"))
+        & (F.lag("n").over(in_text) == F.col("n"))
+        & (F.lag(F.col("start") + F.col("windows")).over(in_text) == F.col("start"))
+    )
+    begins = edges.select("kmer", "stretch", "branches", "last_doc", "n", "next", "first.*").withColumn("begins", ~F.coalesce(goes_on, F.lit(False)))
+    numbered = begins.withColumn("path", F.count_if("begins").over(in_text))
+    length = F.sum("windows").over(Window.partitionBy("doc_id", "path"))
+    return (
+        numbered.withColumn("path_windows", F.when(F.col("begins") & (F.col("last_doc") > F.col("doc_id")), length))
+        .filter("path_windows is not null or branches")
+        .select("kmer", "stretch", F.col("doc_id").alias("first_doc"), "n", "path_windows", "branches")
+    )
+
+
 def covered_windows(documents: DataFrame, window_words: int) -> DataFrame:
     """(doc_id, start, windows): windows whose words also stand in a document with a smaller id."""
     found = materialize(stretches(documents, window_words), "text-stretches")
-    per_kmer = found.groupBy("kmer").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
-    shared = materialize(per_kmer.filter("a < b").select("kmer", "n"), "shared-kmers")
+    per_kmer = found.groupBy("kmer").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"), (F.min("stretch") < F.max("stretch")).alias("branches")
+    )
+    shared = materialize(per_kmer.filter("a < b").select("kmer", "n", "branches"), "shared-kmers")
     repeated = materialize(join_keys(found, shared, ["kmer"]), "repeated-stretches")
-    compact = materialize(
-        repeated.groupBy("kmer", "stretch").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")), "distinct-stretches"
+    paths = materialize(nonbranching_paths(repeated), "text-paths")
+    placed = materialize(
+        join_keys(repeated.select("kmer", "stretch", "doc_id", "start", "windows"), paths, ["kmer", "stretch"]), "placed-paths"
     )
-    branching = compact.groupBy("kmer").agg(F.count("*").alias("n")).filter("n > 1").select("kmer")
-    placed = join_keys(repeated, compact, ["kmer", "stretch"])
-    heads = placed.filter("doc_id = first_doc").join(branching, "kmer")
-    windows = materialize(stretch_windows(documents, heads, window_words), "branch-windows")
-    earliest = windows.groupBy("kmer", "window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    later = windows.join(earliest, ["kmer", "window"]).filter("doc_id > a")
+    windows = materialize(stretch_windows(documents, placed.filter("branches and doc_id = first_doc"), window_words), "branch-windows")
+    per_window = windows.groupBy("kmer", "window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+    earliest = materialize(per_window.filter("a < b").select("kmer", "window", "a", "n"), "repeated-windows")
+    later = join_keys(windows, earliest, ["kmer", "window"]).filter("doc_id > a")
     return (
-        placed.filter("doc_id > first_doc")
-        .select("doc_id", "start", "windows")
+        placed.filter("doc_id > first_doc and path_windows is not null")
+        .select("doc_id", "start", F.col("path_windows").cast("int").alias("windows"))
         .unionByName(later.select("doc_id", "start", F.lit(1).alias("windows")))
     )
 

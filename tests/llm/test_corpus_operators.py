@@ -67,6 +67,32 @@ def test_repeated_passages_match_all_windows(spark, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == brute.without_repeats(texts)
 
 
+def test_repeated_passages_that_branch(spark):
+    """Texts made of the same blocks in changing order, also within one text, cut at any word."""
+    rng = random.Random(29)
+    blocks = [sentence(rng, rng.randint(20, 160)).split() for _ in range(12)]
+    texts = {}
+    for i in range(80):
+        words = [w for _ in range(rng.randint(1, 6)) for w in rng.choice(blocks)]
+        texts[i * 3] = " ".join(words[rng.randint(0, 30) : len(words) - rng.randint(0, 30)])
+    got = paths.remove_repeated_passages(make(spark, texts)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == brute.without_repeats(texts)
+
+
+def test_long_repeats_become_one_path(spark):
+    """A passage takes one row, however long it is, and two where another text leads into its middle."""
+    passage = sentence(random.Random(31), 3000)
+
+    def found(texts):
+        edges = paths.stretches(make(spark, texts), 50).withColumn("branches", F.lit(False))
+        return sorted((r.first_doc, r.n, r.path_windows) for r in paths.nonbranching_paths(edges).collect())
+
+    assert found({1: passage, 2: passage, 3: passage}) == [(1, 3, 2951)]
+    (_, rare, before), (_, often, after) = found({1: passage, 2: passage, 3: " ".join(passage.split()[1000:])})
+    assert (rare, often) == (2, 3)
+    assert before + after == 2951 and 1000 <= before < 1050
+
+
 def test_shared_passages_cover_all_common_windows(spark, texts):
     rng = random.Random(11)
     for i in range(0, 60, 20):
