@@ -110,12 +110,15 @@ def nonbranching_paths(repeated: DataFrame) -> DataFrame:
 
     If every occurrence of a stretch is followed by the same one, and both occur
     equally often, no other text leads into or out of the place between them.
-    Their first occurrences are then neighbours in one document, so a path is a
-    run of rows in the order of that document.
+    They then lie side by side in the first document that has them, so a path is a
+    run of rows in the order of that document. Paths that occur twice there may
+    come in several parts.
     """
     edges = repeated.groupBy("kmer", "stretch", "branches").agg(
-        F.min(F.struct("doc_id", "start", "windows")).alias("first"),
+        F.min("doc_id").alias("doc_id"),
         F.max("doc_id").alias("last_doc"),
+        F.min_by("start", "doc_id").alias("start"),
+        F.min("windows").alias("windows"),
         F.count("*").alias("n"),
         F.when((F.min("next") == F.max("next")) & (F.count("next") == F.count("*")), F.min("next")).alias("next"),
     )
@@ -125,7 +128,7 @@ def nonbranching_paths(repeated: DataFrame) -> DataFrame:
         & (F.lag("n").over(in_text) == F.col("n"))
         & (F.lag(F.col("start") + F.col("windows")).over(in_text) == F.col("start"))
     )
-    begins = edges.select("kmer", "stretch", "branches", "last_doc", "n", "next", "first.*").withColumn("begins", ~F.coalesce(goes_on, F.lit(False)))
+    begins = edges.withColumn("begins", ~F.coalesce(goes_on, F.lit(False)))
     numbered = begins.withColumn("path", F.count_if("begins").over(in_text))
     length = F.sum("windows").over(Window.partitionBy("doc_id", "path"))
     return (
