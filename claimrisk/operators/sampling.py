@@ -284,26 +284,69 @@ def _window_pairs(queries: DataFrame, candidates: DataFrame, direction: Sequence
     return near.where(F.col("cvid") != F.col("vid")).withColumn("dist", distance(F.col("vec"), F.col("cvec"))).select(*_PAIR)
 
 
+def wide_neighbours(df: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED, k: int = NEIGHBOURS) -> DataFrame:
+    """(Provider, cProvider, cvid, cvec, dist): the nearest minority points of each minority point, 3k with its copies.
+
+    Searched once for all rows, the lists serve every subset that keeps most of
+    them, such as the training parts of cross-validation. Copies of the point
+    itself count but are not listed.
+    """
+    counts = class_counts(df)
+    minority = min((0, 1), key=lambda c: (counts.get(c, 0), c))
+    wide = min(3 * k, counts.get(minority, 0) - 1)
+    if wide < 1:
+        raise ValueError("a neighbour search needs at least two minority rows")
+    points = materialize(minority_points(df, features, minority))
+    queries = points.withColumn("same", F.col("copies") - F.lit(1)).where(F.col("same") < F.lit(wide)).drop("copies")
+    pairs = cell_pairs(queries, materialize(_candidates(points, wide)), wide, seed)
+    order = F.row_number().over(Window.partitionBy("Provider").orderBy("dist", "cProvider"))
+    near = pairs.withColumn("_r", order).where(F.col("_r") <= F.lit(wide) - F.col("same"))
+    return materialize(near.select("Provider", "cProvider", "cvid", "cvec", "dist"), "wide-neighbours")
+
+
+def _known_pairs(queries: DataFrame, points: DataFrame, known: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs from wider lists whose points are both there, and the queries that these leave with too few."""
+    there = points.select(F.col("Provider").alias("cProvider"))
+    kept = materialize(queries.join(known, "Provider").join(there, "cProvider", "left_semi").select(*_PAIR), "kept-neighbours")
+    found = kept.groupBy("Provider").agg(F.count("*").alias("found"))
+    short = queries.join(found, "Provider", "left").where(F.coalesce("found", F.lit(0)) < F.lit(k) - F.col("same"))
+    short = materialize(short.drop("found"), "short-lists")
+    return kept.join(short.select("Provider"), "Provider", "left_anti").select(*_PAIR), short
+
+
 def nearest_neighbours(
-    points: DataFrame, dim: int, seed: int = SEED, k: int = NEIGHBOURS, exact: bool = True, projections: int = 4
+    points: DataFrame,
+    dim: int,
+    seed: int = SEED,
+    k: int = NEIGHBOURS,
+    exact: bool = True,
+    projections: int = 4,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """(Provider, slot 0..k-1, nvec): each point's k nearest other points, nearest first.
 
     Neighbours are ordered by (distance, Provider). Copies of the point's own
     vector come first at distance 0, so a vector with more than k copies
     needs no search at all. The others are found among candidates (at most k
-    copies per distinct vector) in cells around pivots, which is exact. With ``exact=False`` only the windows of several random
-    projections are searched: bounded work per point, approximate result.
+    copies per distinct vector) in cells around pivots, which is exact. With
+    ``known``, the ``wide_neighbours`` of a larger set, only points that keep too
+    few of their listed neighbours are searched for; the result is the same. With
+    ``exact=False`` only the windows of several random projections are searched:
+    bounded work per point, approximate result.
     """
     own = points.withColumn("same", F.least(F.col("copies") - F.lit(1), F.lit(k)))
     same_slots = own.where(F.col("same") > 0).select(
         "Provider", F.explode(F.sequence(F.lit(0), F.col("same") - F.lit(1))).alias("slot"), F.col("vec").alias("nvec")
     )
     queries = own.where(F.col("same") < F.lit(k)).select("Provider", "vid", "vec", "same")
-    candidates = materialize(_candidates(points, k))
-    if exact:
-        pairs = cell_pairs(queries, candidates, k, seed)
+    if exact and known is not None:
+        pairs, short = _known_pairs(queries, points, known, k)
+        if not short.isEmpty():
+            pairs = pairs.unionByName(cell_pairs(short, materialize(_candidates(points, k)), k, seed))
+    elif exact:
+        pairs = cell_pairs(queries, materialize(_candidates(points, k)), k, seed)
     else:
+        candidates = materialize(_candidates(points, k))
         pairs = None
         for p in range(projections):
             w = _window_pairs(queries, candidates, _projection(dim, seed, p))
@@ -322,6 +365,7 @@ def smote(
     seed: int = SEED,
     k: int = NEIGHBOURS,
     exact: bool = True,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Grow the minority class to the majority's size with interpolated rows.
 
@@ -329,7 +373,8 @@ def smote(
     of the minority label with NULL Provider. Synthetic row j starts from
     the minority item at seeded rank j mod m, picks one of its k nearest
     minority neighbours y and a step u in [0, 1) from seeded draws of j, and
-    equals x + u * (y - x). Needs at least k + 1 minority rows.
+    equals x + u * (y - x). Needs at least k + 1 minority rows. ``known`` may hold
+    the ``wide_neighbours`` of a larger set with the same features.
     """
     base = materialize(df.select("Provider", F.col("label").cast("int"), *[F.col(c).cast("double") for c in features]))
     counts = class_counts(base)
@@ -342,7 +387,7 @@ def smote(
     if need == 0:
         return out
     points = materialize(minority_points(base, features, minority))
-    neighbours = nearest_neighbours(points, len(features), seed, k, exact)
+    neighbours = nearest_neighbours(points, len(features), seed, k, exact, known=known)
     drawn = points.withColumn("_draw", C.seeded_hash(seed, F.col("Provider")))
     ranked = positions(drawn, [], hash_bucket(F.col("_draw")), [F.col("_draw"), F.col("Provider")], "rank")
     # Base rank r serves rows j = r, r + m, r + 2m, ... below M - m.

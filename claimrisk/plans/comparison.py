@@ -4,7 +4,8 @@ inside each training part only.
 
 Per fold, the four training folds are oversampled once for both tree models
 (raw features) and once for logistic regression (features z-scored with a
-scaler fitted on those folds). The held-out fold is never scaled with its
+scaler fitted on those folds). The tree models' neighbours are searched once for
+all folds. The held-out fold is never scaled with its
 own statistics, oversampled or fitted on. The fits are independent MLlib
 jobs and run concurrently from a small thread pool.
 """
@@ -28,18 +29,26 @@ FEATURES = models.FEATURES
 FIT_THREADS = 4
 
 
-def prepare_rows(name: str, train: DataFrame, features: Sequence[str] = FEATURES, seed: int = 42) -> tuple[DataFrame, dict | None]:
-    """Oversampled training rows for a model, and the scaler if it is logistic regression."""
+def prepare_rows(
+    name: str, train: DataFrame, features: Sequence[str] = FEATURES, seed: int = 42, known: DataFrame | None = None
+) -> tuple[DataFrame, dict | None]:
+    """Oversampled training rows for a model, and the scaler if it is logistic regression.
+
+    ``known`` may hold neighbours found among more rows. They hold for unscaled
+    features, so logistic regression makes no use of them.
+    """
     if name == "logistic_regression":
         scaler = sampling.fit_scaler(train, features)
         return materialize(sampling.smote(sampling.apply_scaler(train, scaler), features, seed)), scaler
     ratio = sampling.positive_class_weight(train).first()["weight"] or 1.0
-    return materialize(sampling.with_positive_weight(sampling.smote(train, features, seed), ratio)), None
+    return materialize(sampling.with_positive_weight(sampling.smote(train, features, seed, known=known), ratio)), None
 
 
-def _prepared(train: DataFrame, seed: int, features: Sequence[str] = FEATURES) -> dict[str, tuple[DataFrame, dict | None]]:
+def _prepared(
+    train: DataFrame, seed: int, features: Sequence[str] = FEATURES, known: DataFrame | None = None
+) -> dict[str, tuple[DataFrame, dict | None]]:
     """Training rows and scaler per model; both tree models share theirs."""
-    trees = prepare_rows("random_forest", train, features, seed)
+    trees = prepare_rows("random_forest", train, features, seed, known)
     linear = prepare_rows("logistic_regression", train, features, seed)
     return {"logistic_regression": linear, "random_forest": trees, "boosted_trees": trees}
 
@@ -67,9 +76,10 @@ def _run(jobs: list[tuple]) -> list:
 def cross_validation_scores(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Held-out probabilities of every model in every fold (model, fold, Provider, label, probability)."""
     folded = materialize(sampling.stratified_folds(train, k=k, seed=seed))
+    known = sampling.wide_neighbours(folded, FEATURES, seed)
 
     def prepare(f: int):
-        return _prepared(folded.where(F.col("fold") != f).drop("fold"), seed), folded.where(F.col("fold") == f).drop("fold")
+        return _prepared(folded.where(F.col("fold") != f).drop("fold"), seed, known=known), folded.where(F.col("fold") == f).drop("fold")
 
     prepared = dict(zip(range(k), _run([(prepare, f) for f in range(k)])))
 

@@ -119,6 +119,36 @@ def test_exact_neighbours_match_brute_force(spark, shape):
     assert {p: [got[p][s] for s in range(5)] for p in got} == expected
 
 
+def test_one_neighbour_search_serves_all_folds(spark, monkeypatch):
+    """Filtered lists give the neighbours that a search of each part finds, copies and ties included."""
+    rng = np.random.default_rng(8)
+    vectors = np.concatenate([rng.normal(0, 1, (150, 2)), rng.integers(0, 4, (60, 2)), np.full((30, 2), 9.0), [[50.0, 50.0]] * 4])
+    rows = [(f"P{i:04d}", float(a), float(b), 1, i % 5) for i, (a, b) in enumerate(vectors)]
+    rows += [(f"N{i:04d}", 0.0, float(i), 0, i % 5) for i in range(300)]
+    df = spark.createDataFrame(rows, "Provider string, a double, b double, label int, fold int")
+    known = sampling.wide_neighbours(df, ["a", "b"])
+    searched = []
+    search = sampling.cell_pairs
+    monkeypatch.setattr(sampling, "cell_pairs", lambda queries, *rest: searched.append(queries.count()) or search(queries, *rest))
+    for part, most in ((df.where("fold != 0"), 10), (df.where("fold != 3"), 10), (df.where("fold = 1"), 50)):
+        searched.clear()
+        left = [(r.Provider, [r.a, r.b]) for r in part.where("label = 1").collect()]
+        got = {}
+        for r in sampling.nearest_neighbours(sampling.minority_points(part, ["a", "b"], 1), 2, known=known).collect():
+            got.setdefault(r.Provider, {})[r.slot] = list(r.nvec)
+        assert {p: [near[s] for s in range(5)] for p, near in got.items()} == _brute(left)
+        assert sum(searched) <= most
+
+
+def test_oversampling_with_known_neighbours_is_the_same(items):
+    part = sampling.stratified_folds(items, k=3)
+    known = sampling.wide_neighbours(part)
+    part = part.where("fold != 1").drop("fold")
+    a, b = sampling.smote(part, known=known), sampling.smote(part)
+    assert a.where("synthetic").count() > 0
+    assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+
+
 def test_exact_search_compares_few_points(spark):
     """Points that agree in all but one feature still spread over many small cells."""
     n = 2500
