@@ -77,3 +77,36 @@ def test_validation_rows_do_not_leak_into_preparation(items):
     for name in ("logistic_regression", "random_forest"):
         assert a[name][0].exceptAll(b[name][0]).count() == 0
     assert a["logistic_regression"][1] == b["logistic_regression"][1]
+
+
+def test_cross_validation_scores_and_means(spark, monkeypatch):
+    """Every item is scored once, by models that did not see it, and the report holds plain fold means."""
+    rng = np.random.default_rng(3)
+    labels = [int(i % 4 == 0) for i in range(120)]
+    rows = [(f"PRV{i:04d}", *map(float, rng.normal(y, 1.0, len(sampling.FEATURES))), y) for i, y in enumerate(labels)]
+    schema = "Provider string, " + ", ".join(f"{c} double" for c in sampling.FEATURES) + ", label int"
+    train = spark.createDataFrame(rows, schema)
+    # Two of the three models keep the test short; boosted trees share the forest's rows.
+    monkeypatch.setattr(comparison, "MODEL_ORDER", ("logistic_regression", "random_forest"))
+    seen = []
+    fit = comparison.fit_model
+    monkeypatch.setattr(comparison, "fit_model", lambda name, part, **kw: seen.append((name, {r[0] for r in part.select("Provider").collect()})) or fit(name, part, **kw))
+    scores = comparison.cross_validation_scores(train, k=3)
+    found = scores.collect()
+    assert sorted((r.model, r.Provider) for r in found) == sorted((m, r[0]) for m in comparison.MODEL_ORDER for r in rows)
+    parts = {(r.model, r.fold): {x.Provider for x in found if (x.model, x.fold) == (r.model, r.fold)} for r in found}
+    everyone = {r[0] for r in rows}
+    assert sorted((m, sorted(everyone - held)) for (m, _), held in parts.items()) == sorted((m, sorted(p - {None})) for m, p in seen)
+
+    monkeypatch.setattr(comparison, "cross_validation_scores", lambda *_: scores)
+    for r in comparison.cross_validate(train, k=3).collect():
+        auc, f1 = [], []
+        for fold in range(3):
+            part = [(x.probability, x.label) for x in found if (x.model, x.fold) == (r.model, fold)]
+            good, bad = [p for p, y in part if y], [p for p, y in part if not y]
+            auc.append(sum((g > b) + 0.5 * (g == b) for g in good for b in bad) / len(good) / len(bad))
+            hits, alarms = sum(p > 0.5 for p in good), sum(p > 0.5 for p, _ in part)
+            f1.append(2 * hits / (alarms + len(good)))
+        assert r.roc_auc == pytest.approx(np.mean(auc), abs=6e-5)
+        assert r.f1 == pytest.approx(np.mean(f1), abs=6e-5)
+        assert r.roc_auc > 0.9
