@@ -21,7 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def _row_key() -> Column:
     """The same for exact copies under one id, or without any, and only for them."""
-    return F.xxhash64("doc_id", "source", "text")
+    parts = ["doc_id", "source", "text"]
+    # The hash passes over nulls, so it also gets which parts are null.
+    return F.xxhash64(*parts, *[F.col(c).isNull() for c in parts])
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:

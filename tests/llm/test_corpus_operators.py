@@ -325,6 +325,14 @@ def test_empty_tables(spark, texts):
     assert {r.lang_pred for r in language.predict_languages(make(spark, texts), language.learn_languages(none)).collect()} == {"und"}
 
 
+def test_mixed_rows_that_differ_in_which_part_is_null(spark):
+    """One id, with the same value once as source and once as text."""
+    rows = [(1, "a b c", None), (1, None, "a b c"), (None, "a b c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert docs.select(mixing._row_key()).distinct().count() == 3
+    assert sorted(r["size"] for r in mixing.mix_sources(docs).collect()) == [0, 3, 3]
+
+
 def test_join_with_a_hot_key(spark):
     """Hot, rare, unmatched and null keys join as in a plain join."""
     rows = spark.range(20000).selectExpr("if(id % 3 = 0, 1, id) AS k", "id AS v")
