@@ -2,17 +2,20 @@
 
 Every level of a tree is one pass over the items: tasks add up gradients and
 curvatures per node, feature and value range, and Spark merges the sums. The
-driver sees only these sums (at most 16 nodes x features x 256 ranges) and picks
-the splits. A saved model is a plain table with one row per tree node.
+items stay packed with the executors between passes. The driver sees only these
+sums (at most 16 nodes x features x 256 ranges) and picks the splits. A saved
+model is a plain table with one row per tree node.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +77,20 @@ def _walker() -> Callable[[Tree, np.ndarray], np.ndarray]:
     return walk
 
 
+def _in_ranges(items: DataFrame, features: Sequence[str], cuts: list[np.ndarray], names: list[str], positive_weight: float) -> DataFrame:
+    """The items as passes read them: each feature's range (how many thresholds are not above it), label, weight and margin."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = [pa.array(np.searchsorted(c, x.to_numpy(), side="right").astype(np.int32)) for c, x in zip(cuts, batch.columns[3:], strict=True)]
+            yield pa.RecordBatch.from_arrays([*ranges, *batch.columns[:3]], [*names, "label", "weight", "margin"])
+
+    weight = F.when(F.col("label") == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
+    plain = items.select(F.col("label").cast("double"), weight.alias("weight"), F.lit(0.0).alias("margin"), *[F.col(f).cast("double") for f in features])
+    schema = ", ".join([*[f"{n} int" for n in names], "label double, weight double, margin double"])
+    return materialize(plain.mapInArrow(place, schema), "boosting_rows")
+
+
 def _with_margins(rows: DataFrame, trees: list[Tree], names: list[str]) -> DataFrame:
     """``rows`` (names, label, weight, margin) with the values of ``trees`` added to the margin."""
     walk, plain = _walker(), [(t.feature, t.cut, t.value) for t in trees]
@@ -87,31 +104,45 @@ def _with_margins(rows: DataFrame, trees: list[Tree], names: list[str]) -> DataF
     return rows.mapInArrow(add, rows.schema)
 
 
-def _sums(rows: DataFrame, recent: list[Tree], tree: Tree, level: int, names: list[str]) -> np.ndarray:
-    """Gradient and curvature sums [2, node of the level, feature, range]."""
-    walk, plain, first, count = _walker(), [(t.feature, t.cut, t.value) for t in recent], 2**level, len(names)
-    now, ranges = (tree.feature, tree.cut), RANGES
+def _blocks(rows: DataFrame, names: list[str]) -> RDD:
+    """``rows`` as packed blocks of many rows, which stay with the executors from one pass to the next."""
+    kind = _kind(len(names))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = first * count * ranges
-        total = np.zeros((2, size))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.stack([batch.column(c).to_numpy() for c in names], axis=1)
-            margin = batch.column("margin").to_numpy() + sum(value[walk(feature, cut, x)] for feature, cut, value in plain)
-            weight, p = batch.column("weight").to_numpy(), 1 / (1 + np.exp(-margin))
-            node = walk(*now, x) - first
-            # Rows in leaves of higher levels are done.
-            open_rows = node >= 0
-            slot = ((node[:, None] * count + np.arange(count)) * ranges + x)[open_rows].ravel()
-            for kind, part in enumerate((weight * (p - batch.column("label").to_numpy()), weight * p * (1 - p))):
-                total[kind] += np.bincount(slot, np.repeat(part[open_rows], count), size)
-        used = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])], ["slot", "g", "h"])
-
-    found = rows.mapInArrow(add, "slot long, g double, h double").groupBy("slot").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toPandas()
-    out = np.zeros((2, first * count * RANGES))
-    out[:, found.slot.to_numpy()] = found[["g", "h"]].to_numpy().T
-    return out.reshape(2, first, count, RANGES)
+            packed = np.empty(batch.num_rows, kind)
+            packed["x"] = np.stack([batch.column(c).to_numpy() for c in names], axis=1)
+            for c in ("label", "weight", "margin"):
+                packed[c] = batch.column(c).to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array([packed.tobytes()], pa.binary())], ["packed"])
+
+    return rows.mapInArrow(pack, "packed binary").rdd.map(lambda row: bytes(row.packed)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _kind(count: int) -> np.dtype:
+    """A packed row with ``count`` features."""
+    return np.dtype([("x", "u1", (count,)), ("label", "f8"), ("weight", "f8"), ("margin", "f8")])
+
+
+def _sums(blocks: RDD, recent: list[Tree], tree: Tree, level: int, count: int) -> np.ndarray:
+    """Gradient and curvature sums [2, node of the level, feature, range]."""
+    walk, plain, first, kind = _walker(), [(t.feature, t.cut, t.value) for t in recent], 2**level, _kind(count)
+    now, ranges, size = (tree.feature, tree.cut), RANGES, 2**level * count * RANGES
+
+    def add(total: np.ndarray | float, packed: bytes) -> np.ndarray:
+        own = np.frombuffer(packed, kind)
+        x = own["x"].astype(np.int64)
+        margin = own["margin"] + sum(value[walk(feature, cut, x)] for feature, cut, value in plain)
+        weight, p = own["weight"], 1 / (1 + np.exp(-margin))
+        node = walk(*now, x) - first
+        # Rows in leaves of higher levels are done.
+        open_rows = node >= 0
+        slot = ((node[:, None] * count + np.arange(count)) * ranges + x)[open_rows].ravel()
+        parts = weight * (p - own["label"]), weight * p * (1 - p)
+        return total + np.stack([np.bincount(slot, np.repeat(part[open_rows], count), size) for part in parts])
+
+    # Partial sums meet in a few tasks first, so the driver adds up few of them however many partitions there are.
+    return blocks.treeAggregate(0.0, add, operator.add).reshape(2, first, count, RANGES)
 
 
 def best_split(g: np.ndarray, h: np.ndarray, cuts: list[np.ndarray]) -> tuple[float, int, int] | None:
@@ -142,20 +173,17 @@ def fit_second_order(items: DataFrame, features: Sequence[str], positive_weight:
         raise ValueError(f"training needs items of both labels, found {sorted(labels)}")
     cuts, names = cut_points(items, features), [f"x{i}" for i in range(len(features))]
 
-    def ranges(i: int, feature: str):
-        points = F.array(*[F.lit(float(c)) for c in cuts[i]]).cast("array<double>")
-        return F.size(F.filter(points, lambda c: c <= F.col(feature))).alias(names[i])
-
-    weight = F.when(F.col("label") == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
-    rows = items.select(*[ranges(i, f) for i, f in enumerate(features)], F.col("label").cast("double").alias("label"), weight.alias("weight"), F.lit(0.0).alias("margin"))
-    rows, recent, out = materialize(rows, "boosting_rows"), [], []
+    rows, recent, out = _in_ranges(items, features, cuts, names, positive_weight), [], []
+    blocks = _blocks(rows, names)
     for number in range(trees):
         if len(recent) == TREES_PER_PASS:
+            blocks.unpersist()
             rows, recent = materialize(_with_margins(rows, recent, names), "boosting_rows"), []
+            blocks = _blocks(rows, names)
         tree, open_nodes = Tree.empty(), {1}
         sums_of: dict[int, tuple[float, float]] = {}
         for level in range(LEVELS):
-            sums = _sums(rows, recent, tree, level, names)
+            sums = _sums(blocks, recent, tree, level, len(names))
             split = set()
             for node in sorted(open_nodes):
                 g, h = sums[:, node - 2**level]
@@ -177,6 +205,7 @@ def fit_second_order(items: DataFrame, features: Sequence[str], positive_weight:
                 tree.value[node] = -STEP * g / (h + 1)
                 out.append((number, node, None, None, None, h, float(tree.value[node])))
         recent.append(tree)
+    blocks.unpersist()
     return items.sparkSession.createDataFrame(out, MODEL_SCHEMA)
 
 

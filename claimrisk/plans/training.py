@@ -42,6 +42,14 @@ def training_items(spark: SparkSession, data_dir: str, strict_labels: bool = Fal
     return materialize(sampling.items(training_matrix_job(spark, data_dir)))
 
 
+def items_and_roster(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training items and scoring matrix of one feed, both from the same stored provider features."""
+    feed = load_feed(spark, data_dir)
+    sampling.check_labels(feed.labels)
+    table = materialize(feature_ops.provider_features(feed.inpatient, feed.outpatient, feed.beneficiaries))
+    return materialize(sampling.items(sampling.training_matrix(table, feed.labels))), sampling.scoring_matrix(feed.roster, table)
+
+
 def split_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training items with their stratified 80/20 split, checkpointed."""
     return materialize(sampling.stratified_split(training_items(spark, data_dir)))
@@ -145,12 +153,12 @@ def boosted_tree_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the saved model, one row per tree node.
     """
-    items = training_items(spark, data_dir)
+    items, roster = items_and_roster(spark, data_dir)
     ratio = sampling.positive_class_weight(items).first()["weight"] or 1.0
     path = fresh_path(spark, "boosted_trees")
     boosting.fit_second_order(items, FEATURES, ratio).write.parquet(path)
     saved = spark.read.parquet(path)
-    scores = reports.score_table(boosting.predict_second_order(saved, scoring_matrix_job(spark, data_dir), FEATURES))
+    scores = reports.score_table(boosting.predict_second_order(saved, roster, FEATURES))
     summary = reports.prediction_summary(materialize(scores, "scores")).first()
     log.info("boosted trees scored %d providers and flagged %d", summary["scored"], summary["flagged"])
     return saved

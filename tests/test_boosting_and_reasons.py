@@ -87,3 +87,9 @@ def test_reasons_add_up_to_the_models_probability(spark):
         assert own.base.iloc[0] + own.contribution.sum() == pytest.approx(model[provider], abs=1e-9)
         ranked = own.sort_values("rank")
         assert ranked["rank"].tolist() == [1, 2] and ranked.contribution.is_monotonic_decreasing
+
+
+def test_ranges_count_the_thresholds_that_are_not_above_a_value(spark):
+    items = spark.createDataFrame([(0, 0.5), (0, 1.5), (1, 2.0), (1, 9.0)], "label int, x double")
+    rows = boosting._in_ranges(items, ["x"], [np.array([1.5, 3.0])], ["x0"], 4.0)
+    assert sorted((r.x0, r.label, r.weight, r.margin) for r in rows.collect()) == [(0, 0.0, 1.0, 0.0), (1, 0.0, 1.0, 0.0), (1, 1.0, 4.0, 0.0), (2, 1.0, 4.0, 0.0)]
