@@ -10,6 +10,8 @@ choice repeatable (any tied row is a correct answer).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,22 +58,24 @@ def claim_rows(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
     return claims.select(*CURRENT_HEAD, *rest)
 
 
-def latest_versions(rows: DataFrame, priority: Column | None = None) -> DataFrame:
+def latest_versions(rows: DataFrame, priority: Column | None = None, within: Sequence[str] = ()) -> DataFrame:
     """One row per (source, ClaimID) with a ClaimID: the one received last.
 
     ``priority`` (optional) ranks rows that tie on ``ReceivedAt`` before the
-    digest does; merges use it so that an incoming row wins a tie.
+    digest does; merges use it so that an incoming row wins a tie. ``within``
+    names columns that follow from the key; rows that already lie together by
+    them are not moved again.
     """
-    cols = rows.columns
+    cols = [c for c in rows.columns if c not in within]
     keyed = rows.where(F.col("ClaimID").isNotNull())
     order = [F.col("ReceivedAt")]
     if priority is not None:
         order.append(priority)
     order.append(F.xxhash64(*[F.col(c) for c in cols]))
-    best = keyed.groupBy(*KEY).agg(
+    best = keyed.groupBy(*within, *KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_row")
     )
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return best.select(*within, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def claims_latest_version(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
@@ -79,16 +83,38 @@ def claims_latest_version(inpatient: DataFrame, outpatient: DataFrame) -> DataFr
     return latest_versions(claim_rows(inpatient, outpatient))
 
 
-def upsert_claims(current: DataFrame, batch: DataFrame) -> DataFrame:
+def changed_claims(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keys of the claims that ``upsert_claims`` would add or change.
+
+    Only keys, times and fingerprints are moved, not whole rows.
+    """
+    cols = current.columns
+    content, time = row_digest(cols), F.struct("ReceivedAt")
+    # Of rows received at the same time, the one that a merge takes.
+    rank = F.struct("ReceivedAt", F.xxhash64(*cols, F.lit(1)))
+    best = batch.where(F.col("ClaimID").isNotNull()).groupBy(*KEY).agg(F.max(F.struct(rank.alias("rank"), time.alias("time"), content.alias("content"))).alias("new"))
+    stored = current.select(*KEY, F.struct(time.alias("time"), content.alias("content")).alias("old"))
+    differs = F.col("old").isNull() | ((F.col("new.time") >= F.col("old.time")) & (F.col("new.content") != F.col("old.content")))
+    return best.join(stored, KEY, "left").where(differs).select(*KEY)
+
+
+def upsert_claims(current: DataFrame, batch: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Merge a batch of claim rows into a current-claims table.
 
     Unseen keys are inserted; a stored row is replaced when a batch row for
     its key was received at the same time or later. Rows without a ClaimID
-    are not merged. Applying the same batch twice gives the same table.
+    are not merged. Applying the same batch twice gives the same table. With
+    ``bucket``, an expression of the key, the result has that column too and
+    its rows lie together by it; rows are then moved once, before versions of a
+    claim are combined.
     """
     cols = current.columns
     tagged = current.select(*cols, F.lit(0).alias("_incoming")).unionByName(
         batch.select(*cols, F.lit(1).alias("_incoming"))
     )
-    merged = latest_versions(tagged, priority=F.col("_incoming"))
+    within = []
+    if bucket is not None:
+        within = ["bucket"]
+        tagged = tagged.where(F.col("ClaimID").isNotNull()).withColumn("bucket", bucket).repartition("bucket")
+    merged = latest_versions(tagged, priority=F.col("_incoming"), within=within)
     return merged.drop("_incoming")

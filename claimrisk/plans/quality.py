@@ -24,13 +24,16 @@ def current_claims_table(spark: SparkSession, path: str) -> BatchTable:
 def merge_claim_batch(table: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Upsert a batch of claim rows into a stored current-claims table; the latest received wins.
 
-    Only the buckets that the batch falls into are read and replaced. Merging a
-    batch again, under its own id or a new one, gives the same table. Returns
-    the table in the batch's columns.
+    Only the buckets with claims that the batch changes are replaced. Merging a
+    batch again, under its own id or a new one, gives the same table and writes
+    nothing. Returns the table in the batch's columns.
     """
     if not table.has(batch_id):
-        touched = table.changed_buckets(batch.where(F.col("ClaimID").isNotNull()))
-        table.append(versions.upsert_claims(table.current(batch.schema, touched), batch), batch_id)
+        touched = table.changed_buckets(versions.changed_claims(table.current(batch.schema), batch))
+        if touched:
+            part = batch.where(table.bucket().isin(touched))
+            merged = versions.upsert_claims(table.current(batch.schema, touched), part, table.bucket())
+            table.append(merged, batch_id, placed=True)
     return table.current(batch.schema)
 
 

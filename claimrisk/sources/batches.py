@@ -44,15 +44,19 @@ class BatchTable:
         """Buckets that ``rows`` fall into (at most ``buckets`` numbers)."""
         return [r[0] for r in rows.select(self.bucket()).distinct().collect()]
 
-    def append(self, rows: DataFrame, batch: int) -> bool:
-        """Write one batch; False if it was there already."""
+    def append(self, rows: DataFrame, batch: int, placed: bool = False) -> bool:
+        """Write one batch; False if it was there already.
+
+        ``placed`` rows have their ``bucket`` and lie together by it.
+        """
         if self.has(batch):
             return False
         parts = ["batch"]
         tagged = rows.withColumn("batch", F.lit(batch).cast("long"))
         if self.key:
             parts.append("bucket")
-            tagged = tagged.withColumn("bucket", self.bucket()).repartition("bucket")
+            if not placed:
+                tagged = tagged.withColumn("bucket", self.bucket()).repartition("bucket")
         writer = tagged.write.partitionBy(*parts).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
         return True

@@ -119,6 +119,22 @@ def test_merge_leaves_other_buckets_alone(spark):
     assert current == {("outpatient", "C1"): 150, ("inpatient", "C1"): 900, ("outpatient", "C2"): 80000, ("outpatient", "C3"): 11}
 
 
+def test_merging_a_batch_again_writes_nothing(spark):
+    """Only claims that change are written; of rows received at the same time, the incoming one wins."""
+    path = fresh_path(spark, "test_claims")
+    table = current_claims_table(spark, path)
+    day, late = dt.date(2008, 11, 1), T0 + dt.timedelta(days=9)
+    merge_claim_batch(table, _record(spark, [("outpatient", "C1", "P1", 1, day, late), ("outpatient", "C2", "P1", 2, day, late), (None, None, "P1", 3, day, late)]), 0)
+    old = ("outpatient", "C2", "P1", 7, day, T0)
+    batch = _record(spark, [("outpatient", "C1", "P1", 5, day, late), ("outpatient", "C1", "P1", 6, day, late), old])
+    merge_claim_batch(table, batch, 1)
+    once = {(r.ClaimID, r.InscClaimAmtReimbursed) for r in table.current(schemas.CLAIM_RECORDS).collect()}
+    assert once in ({("C1", 5), ("C2", 2)}, {("C1", 6), ("C2", 2)})
+    again = merge_claim_batch(table, batch, 2)
+    assert {(r.ClaimID, r.InscClaimAmtReimbursed) for r in again.collect()} == once
+    assert {r.batch for r in spark.read.parquet(path).select("batch").distinct().collect()} == {0, 1}
+
+
 def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
     feed = load_feed(spark, small_dir)
     cut = F.lit(dt.datetime(2009, 7, 1))
