@@ -13,6 +13,7 @@ Fits run as distributed MLlib jobs; only model parameters reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -28,6 +29,8 @@ FEATURES = schemas.MODEL_FEATURES
 MODEL_ORDER = ["logistic_regression", "random_forest", "boosted_trees"]
 # MLlib's own fit gets slow where full-grown trees have many deep nodes; with more rows, branches grow in tasks.
 MLLIB_FOREST_ROWS = 10_000
+# A boosting pass over so many rows takes a task less time than Spark takes to start more tasks.
+BOOSTING_ROWS_PER_TASK = 50_000
 
 
 def assemble(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -79,6 +82,12 @@ def fit_forest(
     return rf.fit(assemble(train, features))
 
 
+def in_large_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` in even partitions of about ``BOOSTING_ROWS_PER_TASK``; a table of fewer rows is left as it lies."""
+    parts = math.ceil(rows.count() / BOOSTING_ROWS_PER_TASK)
+    return rows.repartition(parts) if parts > 1 else rows
+
+
 def fit_boosted(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -101,7 +110,7 @@ def fit_boosted(
     )
     if weight_col:
         gbt.setWeightCol(weight_col)
-    return gbt.fit(assemble(train, features))
+    return gbt.fit(assemble(in_large_parts(train), features))
 
 
 def predict(model, df: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()) -> DataFrame:

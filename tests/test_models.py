@@ -110,3 +110,9 @@ def test_cross_validation_scores_and_means(spark, monkeypatch):
         assert r.roc_auc == pytest.approx(np.mean(auc), abs=6e-5)
         assert r.f1 == pytest.approx(np.mean(f1), abs=6e-5)
         assert r.roc_auc > 0.9
+
+
+def test_boosting_rows_lie_in_few_even_partitions(spark):
+    many = models.in_large_parts(spark.range(0, 120_000, 1, 40))
+    assert many.count() == 120_000 and many.rdd.getNumPartitions() == 3
+    assert models.in_large_parts(spark.range(0, 100, 1, 4)).rdd.getNumPartitions() == 4
