@@ -1,5 +1,7 @@
 """Model fits: the logistic optimum, tree importances, probabilities, leakage."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +114,25 @@ def test_cross_validation_scores_and_means(spark, monkeypatch):
         assert r.roc_auc > 0.9
 
 
+def test_chains_of_short_jobs_run_side_by_side_after_the_forests(spark, monkeypatch):
+    """No fold's boosted trees wait for another fold's, and no forest competes with them."""
+    rows = [(f"PRV{i:04d}", i % 2, 0.5) for i in range(20)]
+    train = spark.createDataFrame(rows, "Provider string, label int, probability double")
+    together, order = threading.Barrier(10, timeout=60), []
+
+    def fit(name, part, **_):
+        order.append(name)
+        if name != "random_forest":
+            together.wait()
+
+    monkeypatch.setattr(comparison.sampling, "wide_neighbours", lambda *_: None)
+    monkeypatch.setattr(comparison, "prepare_rows", lambda name, part, *_, **__: (part, None))
+    monkeypatch.setattr(comparison, "fit_model", fit)
+    monkeypatch.setattr(comparison, "score_rows", lambda name, model, held, scaler: held.withColumn("model", F.lit(name)))
+    assert comparison.cross_validation_scores(train).count() == 3 * len(rows)
+    assert order[:5] == ["random_forest"] * 5
+
+
 def test_boosting_rows_lie_in_few_even_partitions(spark):
     many = models.in_large_parts(spark.range(0, 120_000, 1, 40))
     assert many.count() == 120_000 and many.rdd.getNumPartitions() == 3
